@@ -31,7 +31,7 @@ FILES = [
     ("dbfs:/Volumes/c/s/v/a/data.csv", b"a,b,c\n1,2,3\n"),
     ("dbfs:/Volumes/c/s/v/a/data.json", b'{"k": [1, 2]}'),
     ("dbfs:/Volumes/c/s/v/a/empty.txt", b""),
-    ("dbfs:/Volumes/c/s/v/a/plain.txt", "hello world\r\nline two end".encode("utf-8")),
+    ("dbfs:/Volumes/c/s/v/a/plain.txt", "hello world\r\nline two\u00a0end".encode("utf-8")),
     ("dbfs:/Volumes/c/s/v/a/latin.txt", "caf\xe9".encode("latin-1")),
 ]
 

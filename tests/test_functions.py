@@ -29,7 +29,7 @@ def test_clean_text_cases(spark):
         "": None,
         " \t\n": None,
         "  a  ": "a",
-        " a　": "a",
+        "\u00a0a\u3000": "a",
         "a \nb": "a\nb",
         "a\r\nb": "a\nb",
         "a\n\nb": "a\nb",
@@ -53,7 +53,7 @@ def _py_clean(s):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.text(alphabet=st.sampled_from(list("ab \t\r\n 　​\x1c")), max_size=30), min_size=1, max_size=20))
+@given(st.lists(st.text(alphabet=st.sampled_from(list("ab \t\r\n\u00a0\u3000\u200b\x1c")), max_size=30), min_size=1, max_size=20))
 def test_clean_text_matches_python_rule_and_is_idempotent(spark, texts):
     got = _one(spark, clean_text, texts)
     assert got == [_py_clean(t) for t in texts]
