@@ -83,31 +83,11 @@ def change_summary(changes: DataFrame) -> DataFrame:
 
 def net_changes(changes: DataFrame, from_version: int, to_version: int) -> DataFrame:
     """What the index must apply to go from ``from_version`` to ``to_version``."""
-    a = index_as_of(changes, from_version).alias("a")
-    b = index_as_of(changes, to_version).alias("b")
-    joined = a.join(b, F.col("a.search_id") == F.col("b.search_id"), "full_outer")
-    same = (
-        F.col("a.id").eqNullSafe(F.col("b.id"))
-        & F.col("a.text").eqNullSafe(F.col("b.text"))
-        & F.col("a.path").eqNullSafe(F.col("b.path"))
-        & F.col("a.content_hash").eqNullSafe(F.col("b.content_hash"))
+    old = index_as_of(changes, from_version)
+    new = index_as_of(changes, to_version)
+    return change_feed(old, new, "search_id").select(
+        "search_id", F.col("change_type").alias("change"), "id", "text", "path", "content_hash"
     )
-    change = (
-        F.when(F.col("a.search_id").isNull(), F.lit("insert"))
-        .when(F.col("b.search_id").isNull(), F.lit("delete"))
-        .when(~same, F.lit("update"))
-    )
-    def side(c: str):
-        return F.when(F.col("b.search_id").isNull(), F.col(f"a.{c}")).otherwise(F.col(f"b.{c}"))
-
-    return joined.select(
-        F.coalesce(F.col("b.search_id"), F.col("a.search_id")).alias("search_id"),
-        change.alias("change"),
-        side("id").alias("id"),
-        side("text").alias("text"),
-        side("path").alias("path"),
-        side("content_hash").alias("content_hash"),
-    ).where(F.col("change").isNotNull())
 
 
 GOLD_AS_OF_VERSION_SQL = """
@@ -160,3 +140,27 @@ WHERE a.search_id IS NULL OR b.search_id IS NULL
    OR a.id IS DISTINCT FROM b.id OR a.text IS DISTINCT FROM b.text
    OR a.path IS DISTINCT FROM b.path OR a.content_hash IS DISTINCT FROM b.content_hash
 """
+
+
+def change_feed(old: DataFrame, new: DataFrame, key: str | list[str]) -> DataFrame:
+    """Rows inserted, updated or deleted between two snapshots keyed by ``key``.
+
+    Each snapshot must hold one row per key.  Values compare NULL-safely;
+    ``change_type`` is ``insert``, ``update`` or ``delete``, and the row
+    carries the new values (the old ones for deletes).
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    values = [c for c in new.columns if c not in keys]
+    o = old.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(True).alias("_in_old"))
+    n = new.select(*keys, *values, F.lit(True).alias("_in_new"))
+    joined = o.join(n, keys, "full_outer")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    change = (
+        F.when(F.col("_in_old").isNull(), F.lit("insert"))
+        .when(F.col("_in_new").isNull(), F.lit("delete"))
+        .when(~same, F.lit("update"))
+    )
+    picked = [F.when(F.col("_in_new").isNull(), F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) for c in values]
+    return joined.select(*keys, *picked, change.alias("change_type")).where(F.col("change_type").isNotNull())

@@ -43,7 +43,8 @@ def passages(doc_words: Column, max_words: int = MAX_WORDS, overlap: int = OVERL
     """``array<struct<passage_index, text, n_words>>`` of overlapping word windows.
 
     Passage ``i`` holds words ``i*step`` up to ``i*step + max_words - 1``;
-    the last passage is the first that reaches the final word.
+    the last passage is the first that reaches the final word.  Pass a column
+    reference, not an expression: the lambda reads it once per passage.
     """
     step = max_words - overlap
     n = F.size(doc_words)
@@ -78,9 +79,9 @@ def file_passages(files: DataFrame, max_words: int = MAX_WORDS, overlap: int = O
         bounded_broadcast(current, 2_000_000), ["path", "modificationTime", "content_hash"], "left_semi"
     )
     decoded = chosen.select("path", F.col("content").cast("string").alias("text")).where(F.is_valid_utf8("text"))
-    one_per_path = decoded.dropDuplicates(["path"])
+    one_per_path = decoded.dropDuplicates(["path"]).select("path", words(F.col("text")).alias("w"))
     return (
-        one_per_path.select("path", F.explode(passages(words(F.col("text")), max_words, overlap)).alias("p"))
+        one_per_path.select("path", F.explode(passages(F.col("w"), max_words, overlap)).alias("p"))
         .select(F.col("path").alias("doc_uri"), "p.passage_index", "p.text", "p.n_words")
     )
 
@@ -265,7 +266,7 @@ def retrieval_hit_rate(documents: DataFrame, benchmark: DataFrame, k: int = 10,
                 lambda i: F.xxhash64(F.array_join(F.slice("w", i, shingle), " ")),
             )
         ).alias("h"),
-    ).distinct()
+    )
     bench_keys = bench.select(
         "item_id", "bw", F.xxhash64(F.array_join(F.slice("bw", 1, shingle), " ")).alias("h")
     )

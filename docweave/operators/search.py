@@ -20,16 +20,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.text import is_blank
 from docweave.functions.vectors import vector_issue
-from docweave.plans.joins import bounded_broadcast
 from docweave.session import ship_package
 
 # Upper bounds on what one scoring task holds in memory.
-ITEMS_PER_SHARD = 50_000
+ITEMS_PER_SHARD = 20_000
 QUERIES_PER_BLOCK = 4_096
 # At most this many doubles in one chunk of the score matrix (32 MiB).
 SCORE_CHUNK = 1 << 22
@@ -115,8 +115,13 @@ def blocked_top_k(
     1..k by score descending, ties by smaller item id.
     """
     ship_package(items.sparkSession)
+    # Both inputs are read once for the per-group counts and once for scoring.
+    items = items.persist(StorageLevel.MEMORY_AND_DISK)
+    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = items.sparkSession
     group_cols = list(group_cols)
-    if not group_cols:
+    keyed = bool(group_cols)
+    if not keyed:
         items = items.withColumn("_g", F.lit(0))
         queries = queries.withColumn("_g", F.lit(0))
         group_cols = ["_g"]
@@ -127,17 +132,28 @@ def blocked_top_k(
         F.greatest(F.lit(1), F.ceil(F.col("_ni") / F.lit(items_per_shard))).cast("int").alias("_p"),
         F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(queries_per_block))).cast("int").alias("_b"),
     )
-    plan = bounded_broadcast(plan, 200_000)
+    # One row per group (a single row, or one per cell or volume), so the
+    # plan itself is small; it is collected and sent back as a broadcast.
+    plan_rows = plan.collect()
+    schema = plan.schema
+    if not plan_rows:
+        return spark.createDataFrame([], "query_id long, rank int, item_id string, score double")
+    if not keyed:
+        p, b = plan_rows[0]["_p"], plan_rows[0]["_b"]
+        items = items.withColumn("_p", F.lit(p)).withColumn("_b", F.lit(b))
+        queries = queries.withColumn("_p", F.lit(p)).withColumn("_b", F.lit(b))
+    else:
+        small = F.broadcast(spark.createDataFrame(plan_rows, schema))
+        items = items.join(small, group_cols)
+        queries = queries.join(small, group_cols)
     keys = group_cols + ["_shard", "_block"]
     sharded = (
-        items.join(plan, group_cols)
-        .withColumn("_shard", F.pmod(F.xxhash64("item_id"), F.col("_p")).cast("int"))
+        items.withColumn("_shard", F.pmod(F.xxhash64("item_id"), F.col("_p")).cast("int"))
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
         .select(*keys, "item_id", "vec")
     )
     blocked = (
-        queries.join(plan, group_cols)
-        .withColumn("_block", F.pmod(F.xxhash64("query_id"), F.col("_b")).cast("int"))
+        queries.withColumn("_block", F.pmod(F.xxhash64("query_id"), F.col("_b")).cast("int"))
         .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_p") - 1)))
         .select(*keys, "query_id", "vec")
     )

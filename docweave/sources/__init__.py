@@ -1,5 +1,6 @@
 """Sources and sinks: service tables, file folders, and layer tables."""
 
+from docweave.sources.files import scan_files, stream_files
 from docweave.sources.tables import TABLES, read_table, stream_table, table_path
 
-__all__ = ["TABLES", "read_table", "stream_table", "table_path"]
+__all__ = ["TABLES", "read_table", "scan_files", "stream_files", "stream_table", "table_path"]
