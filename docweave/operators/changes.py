@@ -90,6 +90,15 @@ def net_changes(changes: DataFrame, from_version: int, to_version: int) -> DataF
     )
 
 
+LIVE_ROWS_SQL = """
+WITH c AS (
+  SELECT DISTINCT * FROM gold_changes WHERE _change_type <> 'update_preimage' AND _commit_version <= {version}
+), t AS (
+  SELECT *, max(_commit_version) OVER (PARTITION BY search_id, path) AS top FROM c
+)
+SELECT * EXCLUDE (top) FROM t WHERE _commit_version = top AND _change_type IN ('insert', 'update_postimage')
+"""
+
 GOLD_AS_OF_VERSION_SQL = """
 WITH c AS (
   SELECT DISTINCT * FROM gold_changes WHERE _change_type <> 'update_preimage' AND _commit_version <= {version}
@@ -164,3 +173,8 @@ def change_feed(old: DataFrame, new: DataFrame, key: str | list[str]) -> DataFra
     )
     picked = [F.when(F.col("_in_new").isNull(), F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c) for c in values]
     return joined.select(*keys, *picked, change.alias("change_type")).where(F.col("change_type").isNotNull())
+
+
+def live_rows_sql(version: int | None = None) -> str:
+    v = "(SELECT max(_commit_version) FROM gold_changes)" if version is None else str(version)
+    return LIVE_ROWS_SQL.format(version=v)

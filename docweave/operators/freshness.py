@@ -249,3 +249,35 @@ WITH p AS (
 SELECT collection_id, n_sources, n_updated, n_failed, n_unknown_state, n_no_time, oldest_files_ms, newest_files_ms
 FROM r WHERE rn = 1
 """
+
+
+def _snake_case_sql(expr: str) -> str:
+    """snake_case in DuckDB: the two split rules as capture-group replacements."""
+    spaced = f"regexp_replace({expr}, '[^0-9A-Za-z]+', ' ', 'g')"
+    lower_upper = f"regexp_replace({spaced}, '([a-z0-9])([A-Z])', '\\1 \\2', 'g')"
+    acronym = f"regexp_replace({lower_upper}, '([A-Z])([A-Z][a-z])', '\\1 \\2', 'g')"
+    return f"lower(regexp_replace(trim({acronym}), ' +', '_', 'g'))"
+
+
+RESOURCE_NAMES_SQL = f"""
+SELECT collection_id,
+       catalog_name || '.' || schema_name || '.file_index' AS source_table,
+       catalog_name || '.' || schema_name || '.file_index_search_index' AS index_name,
+       {_snake_case_sql("catalog_name || '.' || schema_name || '.file_index'")} || '_search' AS endpoint_name,
+       {_snake_case_sql("catalog_name || '_' || schema_name || '_knowledge_assistant'")} AS assistant_name,
+       {_snake_case_sql("name")} AS name_slug
+FROM assistants
+"""
+
+
+def assistant_sync_sql(now_ms: int, interval_ms: int = DEFAULT_INTERVAL_MS) -> str:
+    return f"""
+WITH d AS ({sync_decision_sql(now_ms, interval_ms)})
+SELECT a.collection_id,
+       {_snake_case_sql("a.catalog_name || '_' || a.schema_name || '_knowledge_assistant'")} AS assistant_name,
+       '/Volumes/' || a.catalog_name || '/' || a.schema_name || '/' || a.volume_name AS files_path,
+       a.catalog_name || '.' || a.schema_name || '.file_index_search_index' AS index_name,
+       d.freshness_ms, d.decision,
+       CASE d.decision WHEN 'create' THEN 'create' WHEN 'sync' THEN 'sync' END AS request
+FROM assistants a JOIN d ON a.collection_id = d.collection_id
+"""

@@ -183,3 +183,135 @@ __all__ = [
     "parsed_items",
     "tagged_items",
 ]
+
+
+# ---------------------------------------------------------------------------
+# The same results in DuckDB SQL, over a view named parsed_files.
+# ---------------------------------------------------------------------------
+
+_WS_RE = r"[\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# The whitespace set as DuckDB characters, for trim.
+_WS_SQL_CHARS = "||".join(
+    f"chr({c})"
+    for c in [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+)
+_SCALAR_JSON = "('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN', 'VARCHAR')"
+
+# Items of every row of {source}: row number, array (0 elements, 1 pages),
+# 1-based position, typed fields and raw content, following the JSON rules of
+# the reader above.
+_ITEMS_SQL = """
+WITH src AS (
+  SELECT row_number() OVER () AS rid, content_hash, path, converted_content, parsed FROM {source}
+), doc AS (
+  SELECT *, CASE WHEN json_valid(parsed) THEN json_extract(parsed, '$.document') END AS d FROM src
+), parts AS (
+  SELECT rid, content_hash, path, converted_content, 0 AS part, json_extract(d, '$.elements') AS a FROM doc
+  UNION ALL
+  SELECT rid, content_hash, path, converted_content, 1 AS part, json_extract(d, '$.pages') AS a FROM doc
+), arrays AS (
+  SELECT *, CASE json_type(a)
+      WHEN 'ARRAY' THEN CASE WHEN json_array_length(a) = 0
+                               OR list_bool_and(list_transform(json_extract(a, '$[*]'), lambda e: json_type(e) = 'OBJECT'))
+                             THEN json_extract(a, '$[*]') END
+      WHEN 'OBJECT' THEN [a]
+    END AS members
+  FROM parts
+), items AS (
+  SELECT rid, content_hash, path, converted_content, part, u.e, u.pos
+  FROM arrays, unnest(members) WITH ORDINALITY AS u(e, pos)
+)
+SELECT rid, content_hash, path, converted_content, part, pos,
+  CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(e, '$.id') AS BIGINT) END AS id,
+  CASE WHEN json_type(e, '$.type') IN {scalar} THEN json_extract_string(e, '$.type') END AS type,
+  CASE WHEN json_type(e, '$.page_id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(e, '$.page_id') AS BIGINT) END AS page_id,
+  CASE WHEN json_type(e, '$.page_number') IN ('BIGINT', 'UBIGINT')
+       THEN TRY_CAST(json_extract(e, '$.page_number') AS INTEGER) END AS page_number,
+  CASE WHEN json_type(e, '$.content') IN {scalar} THEN json_extract_string(e, '$.content') END AS content
+FROM items
+"""
+
+_GOLD_SQL = """
+WITH typed AS ({items}), cleaned AS (
+  SELECT *, nullif(trim(regexp_replace(content, '{ws}+\\n', chr(10), 'g'), {chars}), '') AS text FROM typed
+)
+SELECT rid, part, content_hash, path, converted_content, id, type, page_id, page_number,
+       lower(sha256(concat_ws('|', content_hash, coalesce(CAST(id AS VARCHAR), '_'), coalesce(type, '_'),
+              coalesce(CAST(page_id AS VARCHAR), '_'), coalesce(CAST(page_number AS VARCHAR), '_')))) AS search_id,
+       text
+FROM cleaned WHERE text IS NOT NULL
+"""
+
+
+def _items_sql(source: str = "parsed_files") -> str:
+    return _ITEMS_SQL.format(source=source, scalar=_SCALAR_JSON)
+
+
+def _gold_sql(source: str = "parsed_files") -> str:
+    return _GOLD_SQL.format(items=_items_sql(source), ws=_WS_RE, chars=_WS_SQL_CHARS)
+
+
+FILE_INDEX_SQL = f"""
+SELECT content_hash, path, converted_content, id, type, page_id, page_number, search_id, text
+FROM ({_gold_sql()})
+"""
+
+PARSED_ITEMS_SQL = f"""
+SELECT content_hash, path, CASE part WHEN 0 THEN 'elements' ELSE 'pages' END AS array,
+       CAST(pos - 1 AS INTEGER) AS position, id, type, page_id, page_number, content
+FROM ({_items_sql()})
+"""
+
+INDEX_BUILD_SQL = f"""
+WITH g AS ({_gold_sql()}),
+r AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY path, text) AS rn FROM g)
+SELECT search_id, id, text, path, content_hash FROM r WHERE rn = 1
+"""
+
+ITEM_KEY_COLLISIONS_SQL = f"""
+WITH g AS ({_gold_sql()}),
+k AS (SELECT search_id, count(*) AS n_rows, count(DISTINCT path) AS n_paths, count(DISTINCT text) AS n_texts,
+             min(path) AS kept_path
+      FROM g GROUP BY search_id HAVING count(*) >= 2)
+SELECT k.search_id, n_rows, n_paths, n_texts, kept_path,
+       (SELECT min(text) FROM g WHERE g.search_id = k.search_id AND g.path = k.kept_path) AS kept_text
+FROM k
+"""
+
+DOCUMENT_STATS_SQL = f"""
+WITH g AS ({_gold_sql("(SELECT DISTINCT * FROM parsed_files)")}),
+per AS (SELECT content_hash, path, count(*) AS n_items,
+               count(*) FILTER (WHERE part = 0) AS n_element_items,
+               count(*) FILTER (WHERE part = 1) AS n_page_items,
+               sum(length(text)) AS n_chars, count(DISTINCT search_id) AS n_search_ids
+        FROM g GROUP BY content_hash, path),
+keys AS (SELECT DISTINCT content_hash, path FROM parsed_files)
+SELECT keys.content_hash, keys.path,
+       coalesce(n_items, 0) AS n_items, coalesce(n_element_items, 0) AS n_element_items,
+       coalesce(n_page_items, 0) AS n_page_items, coalesce(n_chars, 0) AS n_chars,
+       coalesce(n_search_ids, 0) AS n_search_ids
+FROM keys LEFT JOIN per ON keys.content_hash = per.content_hash AND keys.path = per.path
+"""
+
+PARSE_OUTCOMES_SQL = f"""
+WITH src AS (SELECT row_number() OVER () AS rid, content_hash, path, parsed FROM parsed_files),
+it AS ({_items_sql()}),
+g AS ({_gold_sql()}),
+counts AS (SELECT rid, count(*) FILTER (WHERE part = 0) AS n_el, count(*) FILTER (WHERE part = 1) AS n_pg
+           FROM it GROUP BY rid),
+kept AS (SELECT rid, count(*) AS n_items FROM g GROUP BY rid),
+st AS (
+  SELECT src.rid, src.content_hash, src.path,
+    CASE WHEN parsed IS NULL OR NOT json_valid(parsed) THEN 'null_parse'
+         WHEN coalesce(json_type(parsed, '$.document'), '') <> 'OBJECT' THEN 'no_document'
+         WHEN coalesce(kept.n_items, 0) = 0 THEN 'empty' ELSE 'ok' END AS status,
+    coalesce(counts.n_el, 0) AS n_el, coalesce(counts.n_pg, 0) AS n_pg, coalesce(kept.n_items, 0) AS n_it
+  FROM src LEFT JOIN counts ON src.rid = counts.rid LEFT JOIN kept ON src.rid = kept.rid
+)
+SELECT content_hash, path,
+  CAST(CASE WHEN status IN ('ok', 'empty') THEN n_el ELSE 0 END AS INTEGER) AS n_elements,
+  CAST(CASE WHEN status IN ('ok', 'empty') THEN n_pg ELSE 0 END AS INTEGER) AS n_pages,
+  CAST(CASE WHEN status IN ('ok', 'empty') THEN n_it ELSE 0 END AS INTEGER) AS n_items,
+  status
+FROM st
+"""

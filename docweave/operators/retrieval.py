@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -256,19 +257,24 @@ def retrieval_hit_rate(documents: DataFrame, benchmark: DataFrame, k: int = 10,
     document) and confirmed by substring match on whitespace-normalised text,
     so no document is compared with every benchmark item.
     """
-    docs = documents.select(F.col("doc_id").cast("string").alias("doc_uri"), words(F.col("text")).alias("w"))
+    docs = (
+        documents.select(F.col("doc_id").cast("string").alias("doc_uri"), words(F.col("text")).alias("w"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     bench = benchmark.select("item_id", words(F.col("text")).alias("bw")).where(F.size("bw") > 0)
-    doc_shingles = docs.select(
+    # A shingle key hashes the hashes of its words, so each word is hashed once.
+    hashed = docs.select("doc_uri", F.transform("w", lambda x: F.xxhash64(x)).alias("wh"))
+    doc_shingles = hashed.select(
         "doc_uri",
         F.explode(
             F.transform(
-                F.sequence(F.lit(1), F.greatest(F.size("w") - shingle + 1, F.lit(1))),
-                lambda i: F.xxhash64(F.array_join(F.slice("w", i, shingle), " ")),
+                F.sequence(F.lit(1), F.greatest(F.size("wh") - shingle + 1, F.lit(1))),
+                lambda i: F.xxhash64(F.slice("wh", i, shingle)),
             )
         ).alias("h"),
     )
     bench_keys = bench.select(
-        "item_id", "bw", F.xxhash64(F.array_join(F.slice("bw", 1, shingle), " ")).alias("h")
+        "item_id", "bw", F.xxhash64(F.slice(F.transform("bw", lambda x: F.xxhash64(x)), 1, shingle)).alias("h")
     )
     matched = bench_keys.join(doc_shingles, "h").join(docs, "doc_uri").where(
         F.instr(F.array_join("w", " "), F.array_join("bw", " ")) > 0
@@ -283,8 +289,7 @@ def retrieval_hit_rate(documents: DataFrame, benchmark: DataFrame, k: int = 10,
     )
     top = blocked_top_k(doc_passages.select("item_id", "vec"), asked.select("query_id", "vec"), k)
     found = (
-        top.join(doc_passages.select("item_id", "doc_uri"), "item_id")
-        .select(F.col("query_id").alias("item_id"), "doc_uri")
+        top.select(F.col("query_id").alias("item_id"), F.substring_index("item_id", "#", 1).alias("doc_uri"))
         .join(matched, ["item_id", "doc_uri"])
         .select("item_id")
         .distinct()

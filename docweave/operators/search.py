@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -384,35 +385,73 @@ def probe_recall(
     return list(np.cumsum(per_rank) / expected)
 
 
-def vector_search_ann(
-    questions: DataFrame,
+@dataclass
+class IvfIndex:
+    """A partitioned vector index: items with their cell, the cell centroids,
+    how many cells a question probes, and the recall measured when choosing it."""
+
+    cells: DataFrame
+    centroids: np.ndarray
+    n_probe: int
+    estimated_recall: float | None
+
+
+def build_ivf_index(
     items: DataFrame,
+    calibration_questions: DataFrame | None = None,
     k: int = 10,
     n_cells: int | None = None,
     n_probe: int | None = None,
     target_recall: float = 0.95,
-) -> DataFrame:
-    """Approximate top ``k`` items per question from an inverted-file index.
+) -> IvfIndex:
+    """Train cells and choose the probe count.
 
-    Each question is scored only against the items of its ``n_probe`` most
-    similar cells.  When ``n_probe`` is not given it is the smallest count
-    whose recall, measured against exact search on a held-out sample of
-    questions, reaches ``target_recall``.  Scores of returned pairs are exact.
+    Without ``n_probe`` the count is the smallest whose recall, measured
+    against exact search on a held-out sample of ``calibration_questions``,
+    reaches ``target_recall``.
     """
     cells, centroids = train_ivf(items, n_cells)
+    estimate = None
     if n_probe is None:
-        curve = probe_recall(questions, cells, centroids, k)
-        n_probe = next((i + 1 for i, r in enumerate(curve) if r >= target_recall), len(centroids))
+        if calibration_questions is None:
+            n_probe = len(centroids)
+        else:
+            curve = probe_recall(calibration_questions, cells, centroids, k)
+            n_probe = next((i + 1 for i, r in enumerate(curve) if r >= target_recall), len(centroids))
+            estimate = float(curve[n_probe - 1])
+    return IvfIndex(cells, centroids, n_probe, estimate)
+
+
+def search_ivf(index: IvfIndex, questions: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` items per question among the items of its ``n_probe`` nearest cells."""
     spark = questions.sparkSession
     probes = questions.select(F.col("question_id").alias("query_id"), F.col("embedding").alias("vec")).mapInPandas(
-        _cells_udf(centroids, n_probe, spark), "query_id long, vec array<float>, cell int"
+        _cells_udf(index.centroids, index.n_probe, spark), "query_id long, vec array<float>, cell int"
     )
-    res = blocked_top_k(cells.select(F.col("search_id").alias("item_id"), "vec", "cell"), probes, k, ["cell"])
+    res = blocked_top_k(index.cells.select(F.col("search_id").alias("item_id"), "vec", "cell"), probes, k, ["cell"])
     return res.select(
         F.col("query_id").alias("question_id"), F.col("rank").cast("int"), F.col("item_id").alias("search_id"), "score"
     )
 
 
+def vector_search_ann(
+    questions: DataFrame,
+    items: DataFrame,
+    k: int = 10,
+    n_cells: int | None = None,
+    n_probe: int | None = None,
+    target_recall: float = 0.95,
+) -> DataFrame:
+    """Approximate top ``k`` items per question from an inverted-file index.
+
+    Each question is scored only against the items of the cells it probes;
+    scores of returned pairs are exact cosines.  See :func:`build_ivf_index`
+    for how the probe count is chosen.
+    """
+    index = build_ivf_index(items, questions, k, n_cells, n_probe, target_recall)
+    return search_ivf(index, questions, k)
+
+
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
     """Mean over questions of the share of the exact result found by the approximate one."""
     e = exact.select("question_id", "search_id").withColumn("_e", F.lit(1))
@@ -540,3 +579,105 @@ def question_triage(questions: DataFrame, assistants: DataFrame, coverage: DataF
         .when(F.coalesce(F.col("n_searchable"), F.lit(0)) == 0, F.lit("empty_collection"))
     )
     return joined.select("question_id", "collection_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+# ---------------------------------------------------------------------------
+# The same results in DuckDB SQL (views: questions, item_vectors, assistants,
+# gold_changes), used to check the jobs.
+# ---------------------------------------------------------------------------
+
+
+def _valid_sql(col: str) -> str:
+    return (
+        f"({col} IS NOT NULL AND len({col}) = 64 "
+        f"AND NOT list_bool_or(list_transform({col}, lambda x: x IS NULL OR isnan(x) OR isinf(x))) "
+        f"AND list_bool_or(list_transform({col}, lambda x: x <> 0)))"
+    )
+
+
+def _cosine_sql(a: str, b: str) -> str:
+    da, db = f"CAST({a} AS DOUBLE[])", f"CAST({b} AS DOUBLE[])"
+    return (
+        f"list_sum(list_transform(list_zip({da}, {db}), lambda p: p[1] * p[2])) / "
+        f"(sqrt(list_sum(list_transform({da}, lambda x: x * x))) * sqrt(list_sum(list_transform({db}, lambda x: x * x))))"
+    )
+
+
+LATEST_QUESTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY asked_at DESC, collection_id ASC) AS rn FROM questions
+) WHERE rn = 1
+"""
+
+USABLE_QUESTIONS_SQL = f"SELECT * FROM ({LATEST_QUESTIONS_SQL}) WHERE {_valid_sql('embedding')}"
+
+MODEL_VECTORS_SQL = f"""
+SELECT search_id, embedding, embedded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY embedded_at DESC, embedding ASC) AS rn
+  FROM item_vectors WHERE model = 'text-embed-small-v2' AND {_valid_sql('embedding')}
+) WHERE rn = 1
+"""
+
+VECTOR_SEARCH_SQL = f"""
+WITH q AS ({USABLE_QUESTIONS_SQL}), i AS ({MODEL_VECTORS_SQL}),
+s AS (SELECT q.question_id, i.search_id, {_cosine_sql('q.embedding', 'i.embedding')} AS score FROM q CROSS JOIN i),
+r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, search_id) AS rank FROM s)
+SELECT question_id, CAST(rank AS INTEGER) AS rank, search_id, score FROM r WHERE rank <= 10
+"""
+
+_SCOPE_SQL = "'dbfs:/Volumes/' || catalog_name || '/' || schema_name || '/' || volume_name || '/'"
+
+
+def scoped_search_sql(index_sql: str, k: int = 10) -> str:
+    return f"""
+WITH q AS (SELECT u.question_id, u.collection_id, u.embedding, {_SCOPE_SQL} AS scope
+           FROM ({USABLE_QUESTIONS_SQL}) u JOIN assistants a ON u.collection_id = a.collection_id),
+c AS (SELECT x.search_id, x.path, x.text, v.embedding FROM ({index_sql}) x JOIN ({MODEL_VECTORS_SQL}) v
+      ON x.search_id = v.search_id),
+s AS (SELECT q.question_id, q.collection_id, c.search_id, c.path, c.text,
+             {_cosine_sql('q.embedding', 'c.embedding')} AS score
+      FROM q JOIN c ON q.scope IS NOT NULL AND starts_with(c.path, q.scope)),
+r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, search_id) AS rank FROM s)
+SELECT question_id, collection_id, CAST(rank AS INTEGER) AS rank, search_id, path, text, score FROM r WHERE rank <= {k}
+"""
+
+
+def scoped_search_only_sql(index_sql: str, k: int = 10) -> str:
+    """:func:`scoped_search_sql` with the columns of the scoped search job."""
+    return f"SELECT question_id, rank, search_id, path, score FROM ({scoped_search_sql(index_sql, k)})"
+
+
+def question_context_sql(index_sql: str) -> str:
+    return f"""
+SELECT question_id, collection_id, CAST(count(*) AS INTEGER) AS n_passages,
+       list(path ORDER BY rank) AS sources, string_agg(text, chr(10) || chr(10) ORDER BY rank) AS context
+FROM ({scoped_search_sql(index_sql, 5)}) GROUP BY question_id, collection_id
+"""
+
+
+def collection_coverage_sql(index_sql: str) -> str:
+    return f"""
+WITH x AS (SELECT i.search_id, i.path, v.search_id IS NOT NULL AS searchable
+           FROM ({index_sql}) i LEFT JOIN ({MODEL_VECTORS_SQL}) v ON i.search_id = v.search_id),
+a AS (SELECT collection_id, {_SCOPE_SQL} AS scope FROM assistants)
+SELECT a.collection_id,
+       count(x.search_id) AS n_items, count(DISTINCT x.path) AS n_paths,
+       count(x.search_id) FILTER (WHERE x.searchable) AS n_searchable
+FROM a LEFT JOIN x ON a.scope IS NOT NULL AND starts_with(x.path, a.scope)
+GROUP BY a.collection_id
+"""
+
+
+def question_triage_sql(index_sql: str) -> str:
+    from docweave.operators.items import _WS_SQL_CHARS
+
+    return f"""
+WITH q AS ({LATEST_QUESTIONS_SQL}), cov AS ({collection_coverage_sql(index_sql)})
+SELECT q.question_id, q.collection_id,
+  CASE WHEN q.text IS NULL OR trim(q.text, {_WS_SQL_CHARS}) = '' THEN 'no_text'
+       WHEN NOT coalesce({_valid_sql('q.embedding')}, false) THEN 'no_vector'
+       WHEN q.collection_id NOT IN (SELECT collection_id FROM assistants) THEN 'unknown_collection'
+       WHEN coalesce(cov.n_searchable, 0) = 0 THEN 'empty_collection' END AS reason
+FROM q LEFT JOIN cov ON q.collection_id = cov.collection_id
+WHERE reason IS NOT NULL
+"""

@@ -106,3 +106,33 @@ SELECT search_id, model, embedded_at, embedding,
        sqrt(list_sum(list_transform(embedding, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)))) AS norm
 FROM r WHERE rn = 1
 """
+
+
+def reembed_queue_sql(live_sql: str) -> str:
+    """Keys of the index over ``live_sql`` (live gold rows with commit times) needing a new vector."""
+    from docweave.operators.search import MODEL_VECTORS_SQL
+
+    return f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY path, text) AS rn FROM ({live_sql})),
+x AS (SELECT search_id, _commit_timestamp AS set_at FROM r WHERE rn = 1)
+SELECT x.search_id, x.set_at, v.embedded_at,
+       CASE WHEN v.embedded_at IS NULL THEN 'missing' ELSE 'stale' END AS reason
+FROM x LEFT JOIN ({MODEL_VECTORS_SQL}) v ON x.search_id = v.search_id
+WHERE v.embedded_at IS NULL OR v.embedded_at < x.set_at
+"""
+
+
+def index_coverage_sql(index_sql: str) -> str:
+    from docweave.operators.search import MODEL_VECTORS_SQL
+
+    return f"""
+WITH i AS (SELECT search_id FROM ({index_sql})),
+v AS (SELECT search_id FROM ({MODEL_VECTORS_SQL})),
+n AS (SELECT search_id, count(*) AS n_vector_rows FROM (SELECT DISTINCT * FROM item_vectors) GROUP BY search_id)
+SELECT coalesce(i.search_id, n.search_id) AS search_id,
+       CASE WHEN i.search_id IS NOT NULL THEN 'missing_vector' ELSE 'orphan_vector' END AS issue,
+       i.search_id IS NOT NULL AS in_index, coalesce(n.n_vector_rows, 0) AS n_vector_rows
+FROM i FULL OUTER JOIN n ON i.search_id = n.search_id
+WHERE (i.search_id IS NOT NULL AND i.search_id NOT IN (SELECT search_id FROM v))
+   OR (i.search_id IS NULL AND n.search_id IS NOT NULL)
+"""

@@ -9,17 +9,21 @@ tables, index snapshots, stream checkpoints) write below the session's
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.keys import content_hash
 from docweave.operators import changes, content, folder, freshness, items, retrieval, search, vectors
 from docweave.plans import layers
-from docweave.plans.index import build_index_snapshot, read_snapshot
+from docweave.plans.index import build_index_snapshot, read_snapshot, sync_index
 from docweave.plans.joins import bounded_broadcast
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Fixed decision time used by the assistant jobs: 2026-03-20 00:00 UTC.
 DECISION_NOW_MS = 1_773_964_800_000
 # Versions compared by the net-change job.
@@ -143,10 +147,18 @@ def _gold(spark, root) -> DataFrame:
 
 
 def file_index(spark, root):
-    """Gold over the parsed files, written to a table tagged ``quality=gold``."""
-    from docweave.sources.layers import write_layer
+    """Gold over the parsed files, written as commit 0 of a gold table tagged ``quality=gold``.
+
+    The table's row changes are then readable with
+    ``docweave.streaming.pipeline.read_change_feed`` for index sync.
+    """
+    from docweave.sources.layers import write_properties
+    from docweave.streaming.pipeline import BATCH_COL, write_batch_once
 
-    return write_layer(_gold(spark, root), new_run_dir(spark, "gold"), "gold")
+    gold_dir = new_run_dir(spark, "gold")
+    write_batch_once(_gold(spark, root), gold_dir, 0)
+    write_properties(spark, gold_dir, {"quality": "gold"})
+    return spark.read.parquet(gold_dir).drop(BATCH_COL)
 
 
 def parsed_items(spark, root):
@@ -188,7 +200,10 @@ def change_summary(spark, root):
 
 
 def index_sync(spark, root):
-    return changes.index_as_of(_t(spark, root, "gold_changes"))
+    """Create the index from the gold change feed and bring it to the newest commit."""
+    index_dir = new_run_dir(spark, "index")
+    sync_index(_t(spark, root, "gold_changes"), index_dir)
+    return read_snapshot(spark, index_dir).select("search_id", "id", "text", "path", "content_hash")
 
 
 def net_changes(spark, root):
@@ -258,8 +273,17 @@ def vector_search(spark, root):
 
 
 def vector_search_ann(spark, root):
+    """Approximate search; the index's cells, probe count and measured recall go to a report table."""
     q, it = _search_inputs(spark, root)
-    return search.vector_search_ann(q, it, k=10)
+    index = search.build_ivf_index(it, q, k=10)
+    report = spark.createDataFrame(
+        [(len(index.centroids), index.n_probe, index.estimated_recall)],
+        "n_cells int, n_probe int, estimated_recall double",
+    )
+    report.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'ann')}/report")
+    log.info("approximate index: %d cells, %d probed, recall %.3f on held-out questions",
+             len(index.centroids), index.n_probe, index.estimated_recall or float("nan"))
+    return search.search_ivf(index, q, k=10)
 
 
 def ivf_centroids(spark, root):

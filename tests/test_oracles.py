@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff
-from docweave.operators import changes, folder, freshness, vectors
+from docweave.operators import changes, folder, freshness, items, search, vectors
 from docweave.plans import jobs
 
 CASES = [
@@ -25,8 +25,29 @@ CASES = [
     ("freshness_history", jobs.freshness_history, freshness.FRESHNESS_HISTORY_SQL),
     ("source_health", jobs.source_health, freshness.SOURCE_HEALTH_SQL),
     ("sync_decision", jobs.sync_decision, freshness.sync_decision_sql(jobs.DECISION_NOW_MS)),
+    ("file_index", jobs.file_index, items.FILE_INDEX_SQL),
+    ("parsed_items", jobs.parsed_items, items.PARSED_ITEMS_SQL),
+    ("index_build", jobs.index_build, items.INDEX_BUILD_SQL),
+    ("item_key_collisions", jobs.item_key_collisions, items.ITEM_KEY_COLLISIONS_SQL),
+    ("document_stats", jobs.document_stats, items.DOCUMENT_STATS_SQL),
+    ("parse_outcomes", jobs.parse_outcomes, items.PARSE_OUTCOMES_SQL),
+    ("resource_names", jobs.resource_names, freshness.RESOURCE_NAMES_SQL),
+    ("assistant_sync", jobs.assistant_sync, freshness.assistant_sync_sql(jobs.DECISION_NOW_MS)),
+    ("vector_search", jobs.vector_search, search.VECTOR_SEARCH_SQL),
+    ("scoped_search", jobs.scoped_search, search.scoped_search_only_sql(changes.index_sync_sql())),
+    ("question_context", jobs.question_context, search.question_context_sql(changes.index_sync_sql())),
+    ("collection_coverage", jobs.collection_coverage, search.collection_coverage_sql(changes.index_sync_sql())),
+    ("question_triage", jobs.question_triage, search.question_triage_sql(changes.index_sync_sql())),
+    ("reembed_queue", jobs.reembed_queue, vectors.reembed_queue_sql(changes.live_rows_sql())),
+    ("index_coverage", jobs.index_coverage, vectors.index_coverage_sql(changes.index_sync_sql())),
 ]
 
+ODD_CASES = [c for c in CASES if c[0] in {
+    "file_index", "parsed_items", "index_build", "item_key_collisions", "document_stats", "parse_outcomes",
+    "latest_file_versions", "folder_inventory", "index_sync", "source_freshness", "latest_vectors", "vector_quality",
+    "question_triage", "reembed_queue", "index_coverage", "assistant_sync", "duplicate_contents", "net_changes",
+}]
+
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, duck, sf01, name, job, sql):
@@ -52,3 +73,19 @@ def test_approx_distinct_within_bounds(spark, duck, sf01):
     for key, exact in want.items():
         tolerance = 2 if exact < 40 else 0.05 * exact
         assert abs(got[key] - exact) <= tolerance, (key, got[key], exact)
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, data_root, name, job, sql):
+    import duckdb
+
+    from conftest import TABLES
+
+    odd = f"{data_root}/odd"
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{odd}/{t}.parquet'")
+    got = job(spark, odd).toPandas()
+    want = con.execute(sql).df()
+    assert diff(got, want) == ([], [])
