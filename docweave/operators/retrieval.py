@@ -307,3 +307,48 @@ def retrieval_hit_rate(documents: DataFrame, benchmark: DataFrame, k: int = 10,
         F.count("_hit").alias("n_hits"),
         (F.count("_hit") / F.greatest(F.count("_planted"), F.lit(1))).alias("hit_rate"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results in DuckDB SQL (views: landing_files, parsed_files).
+# ---------------------------------------------------------------------------
+
+
+def file_passages_sql(max_words: int = MAX_WORDS, overlap: int = OVERLAP) -> str:
+    from docweave.operators.items import _WS_RE
+
+    step = max_words - overlap
+    return f"""
+WITH v AS (
+  SELECT DISTINCT path, modificationTime, lower(sha256(content)) AS content_hash, content FROM landing_files
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY modificationTime DESC, content_hash DESC) AS rn FROM v
+), t AS (
+  SELECT path, try(decode(content)) AS text FROM r
+  WHERE rn = 1 AND regexp_matches(lower(path), '\\.(txt|md)$')
+), w AS (
+  SELECT path, list_filter(regexp_split_to_array(text, '{_WS_RE}+'), lambda x: x <> '') AS words
+  FROM t WHERE text IS NOT NULL
+), n AS (
+  SELECT *, CASE WHEN len(words) = 0 THEN 0 WHEN len(words) <= {max_words} THEN 1
+                 ELSE CAST(ceil((len(words) - {max_words}) / {step}) AS INTEGER) + 1 END AS n_pass
+  FROM w
+), p AS (
+  SELECT path, i, list_slice(words, i * {step} + 1, i * {step} + {max_words}) AS chunk
+  FROM n, generate_series(0, n_pass - 1) AS g(i) WHERE n_pass > 0
+)
+SELECT path AS doc_uri, CAST(i AS INTEGER) AS passage_index, array_to_string(chunk, ' ') AS text,
+       CAST(len(chunk) AS INTEGER) AS n_words
+FROM p
+"""
+
+
+def knowledge_corpus_sql() -> str:
+    from docweave.operators.items import INDEX_BUILD_SQL
+
+    return f"""
+SELECT 'files' AS source, doc_uri, doc_uri || '#' || CAST(passage_index AS VARCHAR) AS passage_id, text
+FROM ({file_passages_sql()})
+UNION ALL
+SELECT 'index' AS source, path AS doc_uri, search_id AS passage_id, text FROM ({INDEX_BUILD_SQL})
+"""

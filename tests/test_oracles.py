@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff
-from docweave.operators import changes, folder, freshness, items, search, vectors
+from docweave.operators import changes, folder, freshness, items, retrieval, search, vectors
 from docweave.plans import jobs
 
 CASES = [
@@ -40,12 +40,17 @@ CASES = [
     ("question_triage", jobs.question_triage, search.question_triage_sql(changes.index_sync_sql())),
     ("reembed_queue", jobs.reembed_queue, vectors.reembed_queue_sql(changes.live_rows_sql())),
     ("index_coverage", jobs.index_coverage, vectors.index_coverage_sql(changes.index_sync_sql())),
+    ("parse_backlog", jobs.parse_backlog, folder.PARSE_BACKLOG_SQL),
+    ("fetch_content", jobs.fetch_content, folder.FETCH_CONTENT_SQL),
+    ("file_passages", jobs.file_passages, retrieval.file_passages_sql()),
+    ("knowledge_corpus", jobs.knowledge_corpus, retrieval.knowledge_corpus_sql()),
 ]
 
 ODD_CASES = [c for c in CASES if c[0] in {
     "file_index", "parsed_items", "index_build", "item_key_collisions", "document_stats", "parse_outcomes",
     "latest_file_versions", "folder_inventory", "index_sync", "source_freshness", "latest_vectors", "vector_quality",
     "question_triage", "reembed_queue", "index_coverage", "assistant_sync", "duplicate_contents", "net_changes",
+    "parse_backlog", "fetch_content", "file_passages",
 }]
 
 
