@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.vectors import VECTOR_SIZE, norm, vector_issue
@@ -47,6 +47,39 @@ def latest_vectors(vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     )
 
 
+def cosine(a, b) -> Column:
+    """Cosine similarity of two equal-length vector columns, in double precision."""
+    a, b = F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b
+    dot = F.aggregate(
+        F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0).cast("double"), lambda s, v: s + v
+    )
+    return dot / (norm(a) * norm(b))
+
+
+def embedding_drift(vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+    """How far each re-embedding moved an item's vector.
+
+    Valid vectors of one ``(search_id, model)`` are ordered by ``embedded_at``
+    (ties by the smaller vector); every vector after the first yields a row
+    with the previous time and the cosine between the two.  A drop in cosine
+    flags a model change or a corrupted write.  Each key's history is small,
+    so the window per key stays small.
+    """
+    valid = vectors.where(vector_issue("embedding", size).isNull()).dropDuplicates()
+    order = Window.partitionBy("search_id", "model").orderBy("embedded_at", "embedding")
+    paired = valid.select(
+        "search_id",
+        "model",
+        "embedded_at",
+        "embedding",
+        F.lag("embedded_at").over(order).alias("previous_at"),
+        F.lag("embedding").over(order).alias("previous"),
+    ).where(F.col("previous").isNotNull())
+    return paired.select(
+        "search_id", "model", "previous_at", "embedded_at", cosine("previous", "embedding").alias("cosine")
+    )
+
+
 def model_vectors(vectors: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     """``latest_vectors`` restricted to one model (the filter reaches the scan)."""
     return latest_vectors(vectors.where(F.col("model") == F.lit(model)))
@@ -136,3 +169,16 @@ FROM i FULL OUTER JOIN n ON i.search_id = n.search_id
 WHERE (i.search_id IS NOT NULL AND i.search_id NOT IN (SELECT search_id FROM v))
    OR (i.search_id IS NULL AND n.search_id IS NOT NULL)
 """
+
+
+EMBEDDING_DRIFT_SQL = """
+WITH v AS (SELECT DISTINCT * FROM item_vectors WHERE """ + _VALID_SQL.format(size=64) + """),
+p AS (SELECT search_id, model, embedded_at, embedding,
+             lag(embedded_at) OVER w AS previous_at, lag(embedding) OVER w AS previous
+      FROM v WINDOW w AS (PARTITION BY search_id, model ORDER BY embedded_at, embedding))
+SELECT search_id, model, previous_at, embedded_at,
+  list_sum(list_transform(list_zip(CAST(previous AS DOUBLE[]), CAST(embedding AS DOUBLE[])), lambda x: x[1] * x[2]))
+  / (sqrt(list_sum(list_transform(CAST(previous AS DOUBLE[]), lambda x: x * x)))
+     * sqrt(list_sum(list_transform(CAST(embedding AS DOUBLE[]), lambda x: x * x)))) AS cosine
+FROM p WHERE previous IS NOT NULL
+"""

@@ -37,6 +37,22 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over every core when it arrives in fewer splits.
+
+    A table stored as a few large files reads as a few tasks; parsing JSON or
+    splitting long texts then runs on a few cores.  Below the session's
+    parallelism the rows are redistributed once; at cluster scale inputs have
+    far more splits than cores and this does nothing.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def _parsed(spark: SparkSession, root: str) -> DataFrame:
+    return _spread(_t(spark, root, "parsed_files"))
+
+
 # -- folder ----------------------------------------------------------------
 
 
@@ -143,7 +159,7 @@ def parse_documents(spark, root):
 
 
 def _gold(spark, root) -> DataFrame:
-    return items.file_index(_t(spark, root, "parsed_files"))
+    return items.file_index(_parsed(spark, root))
 
 
 def file_index(spark, root):
@@ -162,15 +178,15 @@ def file_index(spark, root):
 
 
 def parsed_items(spark, root):
-    return items.parsed_items(_t(spark, root, "parsed_files"))
+    return items.parsed_items(_parsed(spark, root))
 
 
 def parse_outcomes(spark, root):
-    return items.parse_outcomes(_t(spark, root, "parsed_files"))
+    return items.parse_outcomes(_parsed(spark, root))
 
 
 def document_stats(spark, root):
-    return items.document_stats(_t(spark, root, "parsed_files"))
+    return items.document_stats(_parsed(spark, root))
 
 
 def item_key_collisions(spark, root):
@@ -226,6 +242,10 @@ def index_coverage(spark, root):
     return vectors.index_coverage(index, _t(spark, root, "item_vectors"))
 
 
+def embedding_drift(spark, root):
+    return vectors.embedding_drift(_t(spark, root, "item_vectors"))
+
+
 def reembed_queue(spark, root):
     index = changes.index_with_commit(_t(spark, root, "gold_changes"))
     return vectors.reembed_queue(index, _t(spark, root, "item_vectors"))
@@ -354,4 +374,4 @@ def answer_questions(spark, root):
 
 
 def retrieval_hit_rate(spark, root):
-    return retrieval.retrieval_hit_rate(_t(spark, root, "documents"), _t(spark, root, "benchmark"), k=10)
+    return retrieval.retrieval_hit_rate(_spread(_t(spark, root, "documents")), _t(spark, root, "benchmark"), k=10)

@@ -6,6 +6,9 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from docweave.functions.items import document_part, parsed_variant, typed_items, with_item_arrays
 from docweave.operators import items
 
 # Made-up parser results covering the dirty cases.
@@ -93,3 +96,21 @@ def test_document_stats(silver):
 def test_gold_plan_has_no_shuffle_or_python(silver):
     plan = items.file_index(silver)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_variant_route_equals_raw_route(silver):
+    variant = parsed_variant(F.col("parsed"), silver.schema["parsed"].dataType)
+    by_variant = silver.select(
+        "path",
+        F.to_json(typed_items(document_part(variant, "elements"))).alias("e"),
+        F.to_json(typed_items(document_part(variant, "pages"))).alias("p"),
+    )
+    by_raw = with_item_arrays(silver).select("path", F.to_json("elements").alias("e"), F.to_json("pages").alias("p"))
+    assert sorted(by_variant.collect()) == sorted(by_raw.collect())
+
+
+def test_variant_input_reads_like_text(spark, silver):
+    as_variant = silver.withColumn("parsed", F.try_parse_json("parsed"))
+    a = {(r.path, r.id, r.text) for r in items.file_index(as_variant).collect()}
+    b = {(r.path, r.id, r.text) for r in items.file_index(silver).collect()}
+    assert a == b

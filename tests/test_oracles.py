@@ -44,13 +44,14 @@ CASES = [
     ("fetch_content", jobs.fetch_content, folder.FETCH_CONTENT_SQL),
     ("file_passages", jobs.file_passages, retrieval.file_passages_sql()),
     ("knowledge_corpus", jobs.knowledge_corpus, retrieval.knowledge_corpus_sql()),
+    ("embedding_drift", jobs.embedding_drift, vectors.EMBEDDING_DRIFT_SQL),
 ]
 
 ODD_CASES = [c for c in CASES if c[0] in {
     "file_index", "parsed_items", "index_build", "item_key_collisions", "document_stats", "parse_outcomes",
     "latest_file_versions", "folder_inventory", "index_sync", "source_freshness", "latest_vectors", "vector_quality",
     "question_triage", "reembed_queue", "index_coverage", "assistant_sync", "duplicate_contents", "net_changes",
-    "parse_backlog", "fetch_content", "file_passages",
+    "parse_backlog", "fetch_content", "file_passages", "embedding_drift",
 }]
 
 
