@@ -23,7 +23,7 @@ from docweave.functions.keys import content_hash
 from docweave.functions.text import WS_CLASS, is_blank
 from docweave.operators.folder import latest_file_versions
 from docweave.operators.search import _item_scope, blocked_top_k, collection_scope, latest_questions
-from docweave.plans.joins import bounded_broadcast
+from docweave.plans.joins import bounded_broadcast, pick_rows, with_row_identity
 from docweave.session import ship_package
 
 # Passage sizing: 200 words, consecutive passages sharing 40.
@@ -65,24 +65,36 @@ def passages(doc_words: Column, max_words: int = MAX_WORDS, overlap: int = OVERL
     ).otherwise(F.array())
 
 
-def file_passages(files: DataFrame, max_words: int = MAX_WORDS, overlap: int = OVERLAP) -> DataFrame:
+def file_passages(
+    files: DataFrame, max_words: int = MAX_WORDS, overlap: int = OVERLAP, max_broadcast_rows: int = 2_000_000
+) -> DataFrame:
     """The folder's current ``.txt`` and ``.md`` files as overlapping word passages.
 
-    Only valid UTF-8 files qualify.  The current-version key set is joined by
-    broadcast when a count proves it small; text is decoded where it is read.
+    Only valid UTF-8 files qualify.  The current version of each path is
+    decided from keys alone; when the listing is a file scan, one stored row
+    per path is then picked by a broadcast semi-join, so file text is decoded
+    and cut where it is read and never shuffled.
     """
-    current = latest_file_versions(files).select("path", "modificationTime", "content_hash")
-    text_files = files.where(F.lower(F.col("path")).rlike(r"\.(txt|md)$")).select(
-        "path", "modificationTime", "content"
-    )
-    keyed = text_files.withColumn("content_hash", content_hash("content"))
-    chosen = keyed.join(
-        bounded_broadcast(current, 2_000_000), ["path", "modificationTime", "content_hash"], "left_semi"
+    current = bounded_broadcast(
+        latest_file_versions(files).select("path", "modificationTime", "content_hash"), max_broadcast_rows
     )
+    is_text_name = F.lower(F.col("path")).rlike(r"\.(txt|md)$")
+    ided, has_ids = with_row_identity(files)
+    text_files = ided.where(is_text_name).withColumn("content_hash", content_hash("content"))
+    chosen = None
+    if has_ids:
+        listing = text_files.select("path", "modificationTime", "content_hash", "_file", "_row").join(
+            current, ["path", "modificationTime", "content_hash"], "left_semi"
+        )
+        chosen = pick_rows(ided.where(is_text_name), listing, ["path"], max_broadcast_rows)
+    if chosen is None:
+        chosen = text_files.join(current, ["path", "modificationTime", "content_hash"], "left_semi").dropDuplicates(
+            ["path"]
+        )
     decoded = chosen.select("path", F.col("content").cast("string").alias("text")).where(F.is_valid_utf8("text"))
-    one_per_path = decoded.dropDuplicates(["path"]).select("path", words(F.col("text")).alias("w"))
+    doc_words = decoded.select("path", words(F.col("text")).alias("w"))
     return (
-        one_per_path.select("path", F.explode(passages(F.col("w"), max_words, overlap)).alias("p"))
+        doc_words.select("path", F.explode(passages(F.col("w"), max_words, overlap)).alias("p"))
         .select(F.col("path").alias("doc_uri"), "p.passage_index", "p.text", "p.n_words")
     )
 

@@ -22,3 +22,36 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = kept.limit(max_rows + 1).count()
     return (F.broadcast(kept), True) if n <= max_rows else (kept, False)
+
+
+def with_row_identity(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Add ``_file`` and ``_row``, the stored position of each row, when the scan provides it.
+
+    File scans expose ``_metadata.file_path`` and (for Parquet)
+    ``_metadata.row_index``; with them one row can be picked by a broadcast
+    semi-join instead of moving rows through a de-duplicating shuffle.
+    """
+    try:
+        out = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
+        out.schema
+        return out, True
+    except Exception:
+        return df, False
+
+
+def pick_rows(df_with_ids: DataFrame, keys: DataFrame, by: list[str], max_rows: int) -> DataFrame | None:
+    """One stored row of ``df_with_ids`` per distinct ``by`` value of ``keys`` (which carries the ids).
+
+    Only keys and row ids are aggregated; the chosen ids are broadcast when a
+    count proves them small and the rows are picked where they are stored.
+    Returns ``None`` above the bound, for the caller to fall back to a join.
+    """
+    chosen = (
+        keys.groupBy(*by)
+        .agg(F.min(F.struct("_file", "_row")).alias("_id"))
+        .select(F.col("_id._file").alias("_file"), F.col("_id._row").alias("_row"))
+    )
+    chosen, small = broadcast_if_small(chosen, max_rows)
+    if not small:
+        return None
+    return df_with_ids.join(chosen, ["_file", "_row"], "left_semi")
