@@ -99,18 +99,38 @@ def file_passages(
     )
 
 
+def union_sources(sources: list[tuple[str, DataFrame, str, Column | str, str]]) -> DataFrame:
+    """Present several knowledge sources as one corpus.
+
+    Each source is ``(name, df, uri_col, passage_id, text_col)``; every row
+    becomes ``source, doc_uri, passage_id, text`` and all rows are kept.
+    """
+    parts = []
+    for name, df, uri_col, passage_id, text_col in sources:
+        pid = F.col(passage_id) if isinstance(passage_id, str) else passage_id
+        parts.append(
+            df.select(
+                F.lit(name).alias("source"),
+                F.col(uri_col).alias("doc_uri"),
+                pid.cast("string").alias("passage_id"),
+                F.col(text_col).alias("text"),
+            )
+        )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def knowledge_corpus(file_passages_df: DataFrame, index: DataFrame) -> DataFrame:
     """One corpus of the folder's passages and the index's items, each naming its source."""
-    files = file_passages_df.select(
-        F.lit("files").alias("source"),
-        F.col("doc_uri"),
-        F.concat(F.col("doc_uri"), F.lit("#"), F.col("passage_index").cast("string")).alias("passage_id"),
-        "text",
-    )
-    items = index.select(
-        F.lit("index").alias("source"), F.col("path").alias("doc_uri"), F.col("search_id").alias("passage_id"), "text"
+    passage_id = F.concat(F.col("doc_uri"), F.lit("#"), F.col("passage_index").cast("string"))
+    return union_sources(
+        [
+            ("files", file_passages_df, "doc_uri", passage_id, "text"),
+            ("index", index, "path", "search_id", "text"),
+        ]
     )
-    return files.unionByName(items)
 
 
 # ---------------------------------------------------------------------------

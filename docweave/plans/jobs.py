@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from docweave.functions.keys import content_hash
 from docweave.operators import changes, content, folder, freshness, items, retrieval, search, vectors
 from docweave.plans import layers
-from docweave.plans.index import build_index_snapshot, read_snapshot, sync_index
+from docweave.plans.index import build_index, read_snapshot, sync_index
 from docweave.plans.joins import bounded_broadcast
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
@@ -196,7 +196,7 @@ def item_key_collisions(spark, root):
 def index_build(spark, root):
     """Initial index load from gold, embedded and written as a new snapshot."""
     index_dir = new_run_dir(spark, "index")
-    build_index_snapshot(_gold(spark, root), index_dir)
+    build_index(_gold(spark, root), index_dir)
     return read_snapshot(spark, index_dir).select("search_id", "id", "text", "path", "content_hash")
 
 
