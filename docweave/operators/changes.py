@@ -66,9 +66,14 @@ def index_with_commit(changes: DataFrame, version: int | None = None) -> DataFra
 
 
 def change_summary(changes: DataFrame) -> DataFrame:
-    """Per commit: inserted, updated and deleted rows, and keys and paths touched."""
+    """Per commit: inserted, updated and deleted rows, and keys and paths touched.
+
+    Exact repeats are dropped with converted bytes replaced by their SHA-256,
+    so the de-duplicating shuffle carries hashes, not file bytes.
+    """
     return (
-        changes.dropDuplicates()
+        changes.withColumn("converted_content", F.sha2("converted_content", 256))
+        .dropDuplicates()
         .groupBy(F.col("_commit_version").alias("commit_version"))
         .agg(
             F.max("_commit_timestamp").alias("commit_timestamp"),

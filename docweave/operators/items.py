@@ -117,8 +117,9 @@ def parse_outcomes(silver: DataFrame) -> DataFrame:
 
 def document_stats(silver: DataFrame) -> DataFrame:
     """Per distinct parsed file: searchable items from elements and pages and their characters."""
-    dedup = silver.dropDuplicates()
-    gold = file_index(dedup, keep_origin=True)
+    # Converted bytes play no part in the counts; de-duplicate on their hash.
+    dedup = _ensure_converted(silver).withColumn("converted_content", F.sha2("converted_content", 256)).dropDuplicates()
+    gold = file_index(dedup.withColumn("converted_content", F.lit(None).cast("binary")), keep_origin=True)
     per_file = gold.groupBy("content_hash", "path").agg(
         F.count(F.lit(1)).alias("n_items"),
         F.count(F.when(F.col("array") == "elements", 1)).alias("n_element_items"),
