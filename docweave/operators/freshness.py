@@ -167,33 +167,33 @@ def assistant_requests(plan: DataFrame, assistants: DataFrame) -> DataFrame:
 
     A new collection gets two knowledge sources: the volume's files, and the
     search index with ``path`` as document URI and ``text`` as passage text.
+    See :func:`assistant_outbox` for create and sync requests together.
     """
     creates = plan.where(F.col("request") == "create").join(
         assistants.select("collection_id", "description", "instructions"), "collection_id"
     )
+    files_source = F.struct(
+        F.lit("files").alias("name"),
+        F.lit("files").alias("type"),
+        F.struct(F.col("files_path").alias("path")).alias("files"),
+    )
+    index_source = F.struct(
+        F.lit("vector_search_index").alias("name"),
+        F.lit("index").alias("type"),
+        F.struct(
+            F.col("index_name").alias("name"), F.lit("path").alias("doc_uri_col"), F.lit("text").alias("text_col")
+        ).alias("index"),
+    )
+    # Both entries share one type; the absent member is NULL and left out of the JSON.
+    no_files = F.lit(None).cast(creates.select(files_source.alias("f")).schema["f"].dataType)
+    no_index = F.lit(None).cast(creates.select(index_source.alias("i")).schema["i"].dataType)
     body = F.struct(
         F.col("assistant_name").alias("name"),
         F.col("description"),
         F.coalesce(F.col("instructions"), F.lit("")).alias("instructions"),
         F.array(
-            F.struct(
-                F.struct(
-                    F.lit("files").alias("name"),
-                    F.lit("files").alias("type"),
-                    F.struct(F.col("files_path").alias("path")).alias("files"),
-                ).alias("files_source")
-            ),
-            F.struct(
-                F.struct(
-                    F.lit("vector_search_index").alias("name"),
-                    F.lit("index").alias("type"),
-                    F.struct(
-                        F.col("index_name").alias("name"),
-                        F.lit("path").alias("doc_uri_col"),
-                        F.lit("text").alias("text_col"),
-                    ).alias("index"),
-                ).alias("index_source")
-            ),
+            F.struct(files_source.alias("files_source"), no_index.alias("index_source")),
+            F.struct(no_files.alias("files_source"), index_source.alias("index_source")),
         ).alias("knowledge_sources"),
     )
     return creates.select("collection_id", F.to_json(body).alias("body"))
@@ -281,3 +281,21 @@ SELECT a.collection_id,
        CASE d.decision WHEN 'create' THEN 'create' WHEN 'sync' THEN 'sync' END AS request
 FROM assistants a JOIN d ON a.collection_id = d.collection_id
 """
+
+
+def assistant_outbox(plan: DataFrame, assistants: DataFrame) -> DataFrame:
+    """Every request an :func:`assistant_sync` plan sends: ``collection_id, request, body``.
+
+    ``create`` carries the new collection's definition; ``sync`` asks the
+    named assistant to re-sync its knowledge sources; ``skip`` and ``unknown``
+    send nothing.
+    """
+    creates = assistant_requests(plan, assistants).withColumn("request", F.lit("create"))
+    syncs = plan.where(F.col("request") == "sync").select(
+        "collection_id",
+        F.to_json(F.struct(F.col("assistant_name").alias("name"), F.lit("sync_knowledge_sources").alias("action"))).alias(
+            "body"
+        ),
+        F.lit("sync").alias("request"),
+    )
+    return creates.unionByName(syncs).select("collection_id", "request", "body")

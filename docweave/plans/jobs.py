@@ -271,7 +271,13 @@ def sync_decision(spark, root):
 
 
 def assistant_sync(spark, root):
-    return freshness.assistant_sync(_t(spark, root, "assistants"), _t(spark, root, "source_status"), DECISION_NOW_MS)
+    """The assistant task: per collection its names and decision; the requests go to an outbox table."""
+    assistants = _t(spark, root, "assistants")
+    plan = freshness.assistant_sync(assistants, _t(spark, root, "source_status"), DECISION_NOW_MS)
+    freshness.assistant_outbox(plan, assistants).write.mode("overwrite").parquet(
+        f"{new_run_dir(spark, 'assistant_outbox')}/requests"
+    )
+    return plan
 
 
 def resource_names(spark, root):

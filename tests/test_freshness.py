@@ -74,3 +74,32 @@ def test_resource_names(spark):
     assert got[1].assistant_name == "main_docs_prod_knowledge_assistant"
     assert got[1].name_slug == "legal_memo"
     assert got[2].source_table is None and got[2].assistant_name is None
+
+
+def test_create_requests_name_both_sources(spark):
+    import json
+
+    assistants = spark.createDataFrame(
+        [(1, "Legal", "main", "docs", "files", "About law", None), (2, "Ops", "main", "docs", "files", None, "Be brief")],
+        "collection_id long, name string, catalog_name string, schema_name string, volume_name string, "
+        "description string, instructions string",
+    )
+    status = spark.createDataFrame(
+        [(2, "files", "files", UPD, 990, POLL)],
+        "collection_id long, source_name string, kind string, state string, last_update_ms long, polled_at timestamp",
+    )
+    plan = freshness.assistant_sync(assistants, status, now_ms=1000, interval_ms=100)
+    bodies = {r.collection_id: json.loads(r.body) for r in freshness.assistant_requests(plan, assistants).collect()}
+    assert set(bodies) == {1}
+    sources = bodies[1]["knowledge_sources"]
+    assert sources[0]["files_source"]["files"]["path"] == "/Volumes/main/docs/files"
+    assert sources[1]["index_source"]["index"] == {
+        "name": "main.docs.file_index_search_index", "doc_uri_col": "path", "text_col": "text"
+    }
+    assert {r.collection_id: r.request for r in plan.collect()} == {1: "create", 2: None}
+    outbox = {(r.collection_id, r.request) for r in freshness.assistant_outbox(plan, assistants).collect()}
+    assert outbox == {(1, "create")}
+    stale = freshness.assistant_sync(assistants, status, now_ms=2000, interval_ms=100)
+    assert {(r.collection_id, r.request) for r in freshness.assistant_outbox(stale, assistants).collect()} == {
+        (1, "create"), (2, "sync")
+    }

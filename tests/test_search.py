@@ -137,3 +137,27 @@ def test_scoped_search_and_context(spark, sf01):
         c = ctx[qid]
         assert c.n_passages == len(top)
         assert c.sources == [paths[s] for s in top]
+
+
+def test_ties_break_by_smaller_id(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(30, 8))
+    # Made-up vectors: every vector appears under three ids, so scores tie exactly.
+    items = [(f"id{j:03d}", [float(x) for x in base[j % 30]]) for j in range(90)]
+    queries = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(12)]
+    got = search.blocked_top_k(
+        spark.createDataFrame(items, "item_id string, vec array<double>"),
+        spark.createDataFrame(queries, "query_id long, vec array<double>"),
+        7,
+        items_per_shard=11,
+        queries_per_block=5,
+    ).collect()
+    by_q = {}
+    for r in got:
+        by_q.setdefault(r.query_id, []).append((r.rank, r.item_id))
+    for qid, qv in queries:
+        qv = np.asarray(qv)
+        scored = sorted(
+            (-round(float(qv @ np.asarray(v) / (np.linalg.norm(qv) * np.linalg.norm(v))), 12), i) for i, v in items
+        )
+        assert [i for _, i in sorted(by_q[qid])] == [i for _, i in scored[:7]]
