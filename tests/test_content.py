@@ -63,27 +63,43 @@ def _boom(mime, data):
     raise ValueError("made-up failure")
 
 
+SVG_MIME = ("image/svg+xml", "image", "svg+xml")
+PNG_MIME = ("image/png", "image", "png")
+HTML_MIME = ("text/html", "text", "html")
+TEXT_MIME = ("text/plain", "text", "plain")
+
+
 def test_convert_one_rules():
-    svg = ("image/svg+xml", "image", "svg+xml")
-    assert content.convert_one("image/svg+xml", None, []) == (None, False, "unreadable")
-    assert content.convert_one("image/png", b"", [])[:2] == (b"", False)
-    assert content.convert_one("a/b/c", b"x", [(lambda m: True, _boom)])[:2] == (b"x", False)
+    assert content.convert_one(SVG_MIME, None, []) == (None, False, "unreadable")
+    assert content.convert_one(PNG_MIME, b"", [])[:2] == (b"", False)
+    assert content.convert_one(None, b"x", [(lambda m: True, _boom)])[:2] == (b"x", False)
     rules = [(lambda m: m[1] == "image", _boom), (content.is_svg, lambda m, b: b"PNG!")]
-    assert content.convert_one("image/svg+xml", b"<svg/>", rules)[:2] == (b"PNG!", True)
-    assert content.convert_one("image/svg+xml", b"<svg/>", [(content.is_svg, lambda m, b: b)])[:2] == (b"<svg/>", False)
-    assert content.convert_one("image/svg+xml", b"<svg/>", [(content.is_svg, lambda m, b: None)])[:2] == (None, True)
-    assert content.mime_tuple(" Image/SVG+XML ") == ("Image/SVG+XML", "image", "svg+xml")
-    assert content.is_svg(svg)
+    assert content.convert_one(SVG_MIME, b"<svg/>", rules)[:2] == (b"PNG!", True)
+    assert content.convert_one(SVG_MIME, b"<svg/>", [(content.is_svg, lambda m, b: b)])[:2] == (b"<svg/>", False)
+    assert content.convert_one(SVG_MIME, b"<svg/>", [(content.is_svg, lambda m, b: None)])[:2] == (None, True)
+    assert content.is_svg(SVG_MIME) and not content.is_svg(PNG_MIME)
+
+
+def test_convert_content_routes_by_type(spark, files):
+    def fails(mime, data):
+        raise ValueError("made-up failure")
+
+    typed = content.with_file_type(files)
+    rules = [(content.is_svg, lambda m, b: b"converted:" + b[:5]), (lambda m: m[1] == "image", fails)]
+    got = {r.path.rsplit("/", 1)[1]: r.conversion for r in content.convert_content(typed, rules).collect()}
+    assert got["fig.svg"].converted and bytes(got["fig.svg"].content).startswith(b"converted:")
+    assert not got["pic.txt"].converted and bytes(got["pic.txt"].content) == PNG and got["pic.txt"].error
+    assert not got["plain.txt"].converted and got["plain.txt"].error is None
 
 
 def test_parsers():
-    svg = json.loads(content.parse_one("image/svg+xml", SVG.encode("utf-8"), content.DEFAULT_PARSERS)[0])
+    svg = json.loads(content.parse_one(SVG_MIME, SVG.encode("utf-8"), content.DEFAULT_PARSERS)[0])
     assert [e["content"] for e in svg["document"]["elements"]] == ["A & B", "two"]
-    html = json.loads(content.parse_one("text/html", HTML.encode("utf-8"), content.DEFAULT_PARSERS)[0])
+    html = json.loads(content.parse_one(HTML_MIME, HTML.encode("utf-8"), content.DEFAULT_PARSERS)[0])
     assert [e["content"] for e in html["document"]["elements"]] == ["Hello & bye", "next"]
-    parsed, error = content.parse_one("image/png", PNG, content.DEFAULT_PARSERS)
+    parsed, error = content.parse_one(PNG_MIME, PNG, content.DEFAULT_PARSERS)
     assert error and "error_status" in json.loads(parsed)
-    assert content.parse_one("text/plain", None, content.DEFAULT_PARSERS) == (None, "unreadable")
+    assert content.parse_one(TEXT_MIME, None, content.DEFAULT_PARSERS) == (None, "unreadable")
 
 
 def test_file_parse_keeps_images_only(files):

@@ -45,11 +45,24 @@ def test_clean_text_cases(spark):
 
 
 def _py_clean(s):
-    if s:
-        s = re.sub(r"\s+\n", "\n", s)
-        s = re.sub(r"\n{3,}", "\n\n", s)
-        s = s.strip()
-    return s or None
+    """The cleaning rule written out as a scan over whitespace runs."""
+    if s is None:
+        return None
+    out, i = [], 0
+    while i < len(s):
+        if not s[i].isspace():
+            out.append(s[i])
+            i += 1
+            continue
+        j = i
+        while j < len(s) and s[j].isspace():
+            j += 1
+        run = s[i:j]
+        last = run.rfind("\n")
+        out.append(run if last < 0 else "\n" + run[last + 1 :])
+        i = j
+    text = "".join(out).strip()
+    return text or None
 
 
 @settings(max_examples=40, deadline=None)
@@ -68,11 +81,30 @@ def test_clean_text_is_linear_on_long_runs(spark):
 
 
 def _py_snake(s):
-    cleaned = re.sub(r"[^0-9A-Za-z]+", " ", s)
-    parts = []
-    for m in re.finditer(r".+?(?:(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|$)", cleaned):
-        parts.extend(m.group(0).split())
-    return "_".join(p.lower() for p in parts if p)
+    """The naming rule written out as a character scan."""
+    def kind(c):
+        if c.isascii() and c.islower() or c.isdigit() and c.isascii():
+            return "low"
+        if c.isascii() and c.isupper():
+            return "cap"
+        return "sep"
+
+    pieces, cur = [], ""
+    for i, c in enumerate(s):
+        k = kind(c)
+        if k == "sep":
+            pieces.append(cur)
+            cur = ""
+            continue
+        prev = kind(s[i - 1]) if i > 0 else "sep"
+        nxt = kind(s[i + 1]) if i + 1 < len(s) else "sep"
+        nxt_lower = nxt == "low" and not s[i + 1].isdigit()
+        if k == "cap" and (prev == "low" or (prev == "cap" and nxt_lower)):
+            pieces.append(cur)
+            cur = ""
+        cur += c
+    pieces.append(cur)
+    return "_".join(p.lower() for p in pieces if p)
 
 
 def test_snake_case_cases(spark):
