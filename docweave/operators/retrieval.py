@@ -15,7 +15,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -289,10 +288,9 @@ def retrieval_hit_rate(documents: DataFrame, benchmark: DataFrame, k: int = 10,
     document) and confirmed by substring match on whitespace-normalised text,
     so no document is compared with every benchmark item.
     """
-    docs = (
-        documents.select(F.col("doc_id").cast("string").alias("doc_uri"), words(F.col("text")).alias("w"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    docs = documents.select(
+        F.col("doc_id").cast("string").alias("doc_uri"), words(F.col("text")).alias("w")
+    ).checkpoint(eager=True)
     bench = benchmark.select("item_id", words(F.col("text")).alias("bw")).where(F.size("bw") > 0)
     # A shingle key hashes the hashes of its words, so each word is hashed once.
     hashed = docs.select("doc_uri", F.transform("w", lambda x: F.xxhash64(x)).alias("wh"))

@@ -116,9 +116,10 @@ def blocked_top_k(
     1..k by score descending, ties by smaller item id.
     """
     ship_package(items.sparkSession)
-    # Both inputs are read once for the per-group counts and once for scoring.
-    items = items.persist(StorageLevel.MEMORY_AND_DISK)
-    queries = queries.persist(StorageLevel.MEMORY_AND_DISK)
+    # Both inputs are read once for the per-group counts and once for scoring;
+    # checkpointing computes them once and cuts their lineage.
+    items = items.checkpoint(eager=True)
+    queries = queries.checkpoint(eager=True)
     spark = items.sparkSession
     group_cols = list(group_cols)
     keyed = bool(group_cols)
@@ -272,6 +273,21 @@ def _unit_items(items: DataFrame) -> DataFrame:
     return items.select("search_id", unit_vector("embedding").alias("vec"))
 
 
+# Vectors per partition of the k-means input: each round is one NumPy pass per
+# partition, so partitions are sized by rows, not by how the input arrived.
+VECTORS_PER_PARTITION = 50_000
+
+
+def _training_input(items: DataFrame) -> tuple[DataFrame, int]:
+    """Unit vectors sized into partitions and kept for the training rounds, with their count."""
+    unit = _unit_items(items)
+    n = unit.count()
+    parts = max(1, math.ceil(n / VECTORS_PER_PARTITION))
+    kept = unit.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept, n
+
+
 def ivf_centroids(items: DataFrame, k: int = 40, max_rounds: int = 25) -> DataFrame:
     """Cells of a partitioned vector index, trained by spherical k-means.
 
@@ -280,12 +296,14 @@ def ivf_centroids(items: DataFrame, k: int = 40, max_rounds: int = 25) -> DataFr
     c-th of them.  Returns ``cell, n_members, centroid``.
     """
     spark = items.sparkSession
-    unit = _unit_items(items)
+    unit, _ = _training_input(items)
     seeds = unit.orderBy("search_id").limit(k).collect()
     if not seeds:
+        unit.unpersist()
         return spark.createDataFrame([], "cell int, n_members long, centroid array<double>")
     init = np.vstack([np.asarray(r["vec"], dtype=np.float64) for r in seeds])
     centroids, counts, _ = spherical_kmeans(unit, init, max_rounds)
+    unit.unpersist()
     rows = [(c, int(counts[c]), [float(v) for v in centroids[c]]) for c in range(len(centroids))]
     return spark.createDataFrame(rows, "cell int, n_members long, centroid array<double>")
 
@@ -315,12 +333,13 @@ def train_ivf(items: DataFrame, n_cells: int | None = None, rounds: int = 10) ->
     Seeds are the items with the smallest hash of their key, a deterministic
     spread sample; ``n_cells`` defaults to the square root of the item count.
     """
-    unit = _unit_items(items).persist()
-    n = unit.count()
+    unit, n = _training_input(items)
     k = max(1, min(n, n_cells or int(round(math.sqrt(n)))))
     seeds = unit.orderBy(F.xxhash64("search_id"), "search_id").limit(k).collect()
     init = np.vstack([np.asarray(r["vec"], dtype=np.float64) for r in seeds])
     centroids, _, _ = spherical_kmeans(unit, init, rounds)
+    # Training is done; later reads of the cells recompute the unit vectors.
+    unit.unpersist()
     spark = items.sparkSession
     shared = spark.sparkContext.broadcast(centroids)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +9,17 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
 
-    ``df`` is persisted before the check so the counted rows are the ones the
-    join then uses, without computing them twice; the count stops after
-    ``max_rows + 1`` rows.  Above the bound the join falls back to a shuffle.
+    ``df`` is checkpointed (written once below ``spark.checkpoint.dir``) before
+    the check, so the counted rows are the ones the join then reads, without
+    computing them twice or holding them in memory.  Above the bound the join
+    falls back to a shuffle.
     """
     return broadcast_if_small(df, max_rows)[0]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Like :func:`bounded_broadcast`, also saying whether the broadcast was chosen."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.checkpoint(eager=True)
     n = kept.limit(max_rows + 1).count()
     return (F.broadcast(kept), True) if n <= max_rows else (kept, False)
 
