@@ -76,7 +76,7 @@ def test_ann_recall_and_shape(inputs):
     assert approx.select("question_id", "search_id").distinct().count() == approx.count()
 
 
-def _reference_kmeans(ids, unit, k, rounds):
+def _numpy_kmeans(ids, unit, k, rounds):
     order = np.argsort(np.array(ids, dtype=object), kind="stable")
     c = unit[order[:k]].copy()
     prev = None
@@ -95,13 +95,13 @@ def _reference_kmeans(ids, unit, k, rounds):
     return c, np.bincount(a, minlength=len(c))
 
 
-def test_ivf_centroids_match_reference(inputs):
+def test_ivf_centroids_match_numpy(inputs):
     _, items = inputs
     rows = items.collect()
     ids = [r.search_id for r in rows]
     m = np.array([np.asarray(r.embedding, dtype=np.float64) for r in rows])
     unit = m / np.linalg.norm(m, axis=1, keepdims=True)
-    want_c, want_n = _reference_kmeans(ids, unit, 40, 25)
+    want_c, want_n = _numpy_kmeans(ids, unit, 40, 25)
     got = sorted(search.ivf_centroids(items, k=40, max_rounds=25).collect(), key=lambda r: r.cell)
     assert [r.n_members for r in got] == list(want_n)
     assert np.allclose(np.array([r.centroid for r in got]), want_c, atol=1e-9)
