@@ -169,7 +169,7 @@ def file_index(spark, root):
     ``docweave.streaming.pipeline.read_change_feed`` for index sync.
     """
     from docweave.sources.layers import write_properties
-    from docweave.streaming.pipeline import BATCH_COL, write_batch_once
+    from docweave.plans.snapshots import BATCH_COL, write_batch_once
 
     gold_dir = new_run_dir(spark, "gold")
     write_batch_once(_gold(spark, root), gold_dir, 0)
