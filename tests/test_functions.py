@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
