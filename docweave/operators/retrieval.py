@@ -183,18 +183,23 @@ def embed_text(
 
 
 def retrieve_context(
-    questions: DataFrame, assistants: DataFrame, corpus: DataFrame, k: int = 5, instructions: str = ""
+    questions: DataFrame, assistants: DataFrame, corpus: DataFrame, k: int = 5, instructions: str | None = None
 ) -> DataFrame:
     """Per question, the ``k`` best passages of its collection's corpus and their context.
 
     Questions and passages are embedded with the same encoder and matched
-    within the collection's volume.  ``context`` lists the passages in rank
-    order, each with its source and URI, after optional instructions.
+    within the collection's volume.  ``context`` starts with the collection's
+    answering instructions (or ``instructions`` when given) and lists the
+    passages in rank order, each with its source and URI.
     """
+    scopes = collection_scope(assistants).join(
+        assistants.select("collection_id", F.col("instructions").alias("_instructions")), "collection_id"
+    )
     asked = (
         latest_questions(questions)
+        .drop("instructions")
         .where(~is_blank(F.col("text")))
-        .join(collection_scope(assistants), "collection_id")
+        .join(scopes, "collection_id")
         .where(F.col("scope").isNotNull())
     )
     docs = corpus.withColumn("scope", _item_scope("doc_uri")).where(F.col("scope").isNotNull())
@@ -218,7 +223,8 @@ def retrieve_context(
         "score",
     )
     entries = F.array_sort(F.collect_list(F.struct("rank", "source", "doc_uri", "passage_id", "text", "score")))
-    header = F.lit(instructions + "\n\n" if instructions else "")
+    given = F.lit(instructions) if instructions is not None else F.col("_instructions")
+    header = F.when(F.length(F.coalesce(given, F.lit(""))) > 0, F.concat(given, F.lit("\n\n"))).otherwise(F.lit(""))
     context = F.concat(
         header,
         F.array_join(
@@ -235,7 +241,7 @@ def retrieve_context(
     return (
         ranked.groupBy("question_id")
         .agg(entries.alias("passages"))
-        .join(asked.select("question_id", "collection_id"), "question_id")
+        .join(asked.select("question_id", "collection_id", "_instructions"), "question_id")
         .select("question_id", "collection_id", F.size("passages").cast("int").alias("n_passages"), "passages",
                 context.alias("context"))
     )

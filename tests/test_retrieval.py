@@ -43,3 +43,33 @@ def test_answers_cite_their_passages(spark):
     (row,) = retrieval.answer_questions(contexts, questions).collect()
     assert row.answer == "the answer is forty two. [2]"
     assert [(c.n, c.path) for c in row.citations] == [(1, "p/a"), (2, "p/b")]
+
+
+def test_retrieve_context_stays_in_scope(spark):
+    import datetime as dt
+
+    t = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    # Made-up collections, questions and corpus rows.
+    assistants = spark.createDataFrame(
+        [(1, "A", "c", "s", "v1", "Answer briefly."), (2, "B", "c", "s", "v2", "")],
+        "collection_id long, name string, catalog_name string, schema_name string, volume_name string, "
+        "instructions string",
+    )
+    questions = spark.createDataFrame(
+        [(10, 1, t, "where is the red apple"), (11, 2, t, "where is the red apple"), (12, 3, t, "red apple")],
+        "question_id long, collection_id long, asked_at timestamp, text string",
+    )
+    corpus = spark.createDataFrame(
+        [
+            ("files", "dbfs:/Volumes/c/s/v1/a.txt", "a#0", "the red apple is in the kitchen"),
+            ("index", "dbfs:/Volumes/c/s/v1/b.png", "k1", "a green pear"),
+            ("files", "dbfs:/Volumes/c/s/v2/c.txt", "c#0", "the red apple is in the garden"),
+            ("index", "dbfs:/Volumes/c/s/v3/d.png", "k2", "red apple red apple"),
+        ],
+        "source string, doc_uri string, passage_id string, text string",
+    )
+    got = {r.question_id: r for r in retrieval.retrieve_context(questions, assistants, corpus, k=2).collect()}
+    assert set(got) == {10, 11}
+    assert [p.passage_id for p in got[10].passages] == ["a#0", "k1"]
+    assert got[10].context.startswith("Answer briefly.\n\n[1] (files: dbfs:/Volumes/c/s/v1/a.txt)")
+    assert [p.passage_id for p in got[11].passages] == ["c#0"] and got[11].context.startswith("[1]")
