@@ -64,3 +64,10 @@ def test_change_summary_counts(spark):
            changes.change_summary(df).collect()}
     assert got[3] == (0, 1, 0, 1)
     assert got[2] == (2, 0, 1, 3)
+
+
+def test_change_feed_between_snapshots(spark):
+    old = spark.createDataFrame([("a", 1, "x"), ("b", 2, None), ("c", 3, "z")], "k string, n int, t string")
+    new = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("d", 4, "w")], "k string, n int, t string")
+    got = {(r.k, r.change_type, r.t) for r in changes.change_feed(old, new, "k").collect()}
+    assert got == {("b", "update", "y"), ("c", "delete", "z"), ("d", "insert", "w")}

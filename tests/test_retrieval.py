@@ -73,3 +73,15 @@ def test_retrieve_context_stays_in_scope(spark):
     assert [p.passage_id for p in got[10].passages] == ["a#0", "k1"]
     assert got[10].context.startswith("Answer briefly.\n\n[1] (files: dbfs:/Volumes/c/s/v1/a.txt)")
     assert [p.passage_id for p in got[11].passages] == ["c#0"] and got[11].context.startswith("[1]")
+
+
+def test_union_sources_keeps_every_row(spark):
+    from pyspark.sql import functions as F
+
+    a = spark.createDataFrame([("u1", 0, "same text"), ("u1", 1, "more")], "uri string, i int, body string")
+    b = spark.createDataFrame([("u2", "k9", "same text")], "path string, key string, text string")
+    corpus = retrieval.union_sources(
+        [("files", a, "uri", F.concat("uri", F.lit("#"), F.col("i").cast("string")), "body"), ("index", b, "path", "key", "text")]
+    )
+    rows = sorted(tuple(r) for r in corpus.collect())
+    assert rows == [("files", "u1", "u1#0", "same text"), ("files", "u1", "u1#1", "more"), ("index", "u2", "k9", "same text")]
