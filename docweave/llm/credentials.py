@@ -124,9 +124,11 @@ def spans_text(spans: Column) -> Column:
 def secret_digests(found: DataFrame) -> DataFrame:
     """Replace ``spans`` by the number of each certain kind, a digest of the certain spans, and all spans as text."""
     certain = F.filter("spans", lambda s: s["kind"] < len(CERTAIN))
-    counts = {
-        f"n_{k}": F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long") for i, k in enumerate(CERTAIN)
-    }
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = {f"n_{name}": count(kind) for kind, name in enumerate(CERTAIN)}
     return found.withColumns(
         counts | {"base_sha256": F.sha2(spans_text(certain).cast("binary"), 256), "spans": spans_text(F.col("spans"))}
     )

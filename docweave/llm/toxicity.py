@@ -29,7 +29,7 @@ FEATURES = 3_000
 #: Weaker features are left out: among a million random ones, hardly any gets this far.
 LEAST_CHI_SQUARE = 25
 FOLDS = 4
-THRESHOLD = 0.2
+THRESHOLD = 0.4
 
 
 def text_features(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
