@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docweave.functions.items import PARTS, with_item_arrays
+from docweave.functions.items import PARTS, parsed_variant, with_item_arrays
 from docweave.functions.keys import search_id
 from docweave.functions.text import clean_text
 from docweave.schemas import GOLD_COLUMNS, ITEM_FIELDS
@@ -85,20 +85,17 @@ def file_index(silver: DataFrame, keep_origin: bool = False, strict: bool = Fals
 def parse_outcomes(silver: DataFrame) -> DataFrame:
     """Per parsed row: elements and pages returned, searchable items, and a status.
 
-    The document object is found by the same single parse that reads the
-    arrays; only rows without one are parsed again, to tell invalid JSON
-    (``null_parse``) from valid JSON lacking a document (``no_document``).
+    Invalid JSON is ``null_parse``; valid JSON lacking a document object is
+    ``no_document``.
     """
-    parsed = F.col("parsed")
-    if isinstance(silver.schema["parsed"].dataType, T.VariantType):
-        parsed = F.to_json(parsed)
-    doc = F.from_json(parsed, "struct<document: map<string, string>>")["document"]
+    parsed = parsed_variant(F.col("parsed"), silver.schema["parsed"].dataType)
+    doc = F.try_variant_get(parsed, "$.document", "map<string, variant>")
     df = with_item_arrays(silver).withColumn("_has_doc", doc.isNotNull())
     items_ = F.concat(F.coalesce(F.col("elements"), F.array()), F.coalesce(F.col("pages"), F.array()))
     n_items = F.size(F.filter(items_, lambda x: clean_text(x["content"]).isNotNull()))
     status = (
         F.when(F.col("_has_doc"), F.when(n_items == 0, F.lit("empty")).otherwise(F.lit("ok")))
-        .when(F.col("parsed").isNull() | F.try_parse_json(parsed).isNull(), F.lit("null_parse"))
+        .when(parsed.isNull(), F.lit("null_parse"))
         .otherwise(F.lit("no_document"))
     )
     counted = F.col("status").isin("ok", "empty")

@@ -31,11 +31,12 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     """Streaming read of the Parquet files of one table under ``root``.
 
     The schema is taken from the current files, as a file stream requires a
-    fixed schema; new files matching the table name are picked up as they
-    arrive.
+    fixed schema.  A table may be one file or a folder of part files; files
+    that are added to the folder are picked up as they arrive.
     """
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    # A pattern, because a stream accepts a single file only when one matches it.
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")

@@ -109,8 +109,7 @@ def search_stream(questions_stream: DataFrame, items: DataFrame, out_dir: str, c
 
     def process(batch: DataFrame, batch_id: int) -> None:
         latest = (
-            batch.where(vector_issue("embedding").isNull())
-            .groupBy("question_id")
+            batch.groupBy("question_id")
             .agg(
                 F.min_by(
                     F.struct("asked_at", "collection_id", "embedding"),
@@ -119,8 +118,10 @@ def search_stream(questions_stream: DataFrame, items: DataFrame, out_dir: str, c
             )
             .select("question_id", "q.asked_at", "q.collection_id", "q.embedding")
         )
-        answers = vector_search(latest.select("question_id", "embedding"), items, k)
-        rows = answers.join(latest.select("question_id", "asked_at", "collection_id"), "question_id")
+        usable = latest.where(vector_issue("embedding").isNull())
+        answers = vector_search(usable.select("question_id", "embedding"), items, k)
+        # A question that cannot be answered leaves one row without a rank, which replaces older answers.
+        rows = latest.select("question_id", "asked_at", "collection_id").join(answers, "question_id", "left")
         write_batch_once(rows, out_dir, batch_id)
 
     run_until_caught_up(questions_stream, lambda w: w.foreachBatch(process).start(), checkpoint)
@@ -142,6 +143,6 @@ def read_answers(spark, out_dir: str) -> DataFrame:
             (-F.unix_micros("asked_at")).alias("t"), F.col("collection_id").alias("c"), (-F.col(BATCH_COL)).alias("b")
         ),
     )
-    return keyed.join(chosen, ["question_id", "k"]).select(
+    return keyed.join(chosen, ["question_id", "k"]).where("rank is not null").select(
         "question_id", F.col("rank").cast("int"), "search_id", "score"
     )
