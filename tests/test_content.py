@@ -9,6 +9,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from docweave.functions.mime import is_svg_mime
 from docweave.operators import content, retrieval
 from docweave.plans import layers
 from docweave.schemas import FILE_SCHEMA
@@ -59,37 +60,43 @@ def test_detect_file_type_one_row_per_content(files):
     assert {r.content_hash for r in out} == {hashlib.sha256(b).hexdigest() for _, b in FILES}
 
 
-def _boom(mime, data):
-    raise ValueError("made-up failure")
-
-
 SVG_MIME = ("image/svg+xml", "image", "svg+xml")
 PNG_MIME = ("image/png", "image", "png")
 HTML_MIME = ("text/html", "text", "html")
 TEXT_MIME = ("text/plain", "text", "plain")
 
 
-def test_convert_one_rules():
-    assert content.convert_one(SVG_MIME, None, []) == (None, False, "unreadable")
-    assert content.convert_one(PNG_MIME, b"", [])[:2] == (b"", False)
-    assert content.convert_one(None, b"x", [(lambda m: True, _boom)])[:2] == (b"x", False)
-    rules = [(lambda m: m[1] == "image", _boom), (content.is_svg, lambda m, b: b"PNG!")]
-    assert content.convert_one(SVG_MIME, b"<svg/>", rules)[:2] == (b"PNG!", True)
-    assert content.convert_one(SVG_MIME, b"<svg/>", [(content.is_svg, lambda m, b: b)])[:2] == (b"<svg/>", False)
-    assert content.convert_one(SVG_MIME, b"<svg/>", [(content.is_svg, lambda m, b: None)])[:2] == (None, True)
-    assert content.is_svg(SVG_MIME) and not content.is_svg(PNG_MIME)
+# A lambda travels to the workers whole; a named function would need this module there.
+fails = lambda data: int("made-up failure")
+
+
+def images(mime):
+    return mime["type"] == "image"
+
 
+@pytest.mark.parametrize(
+    "conversions, svg, converted",
+    [
+        ([], None, False),
+        ([content.Conversion(images, fails), content.Conversion(is_svg_mime, lambda b: b"PNG!")], b"PNG!", True),
+        ([content.Conversion(is_svg_mime, lambda b: b"first"), content.Conversion(images, lambda b: b"second")], b"first", True),
+        ([content.Conversion(is_svg_mime, lambda b: b), content.Conversion(images, fails)], None, False),
+    ],
+)
+def test_first_successful_conversion_wins(files, conversions, svg, converted):
+    rows = content.convert_content(content.with_file_type(files), conversions).collect()
+    got = {r.path.rsplit("/", 1)[1]: r.conversion for r in rows}
+    assert bytes(got["fig.svg"].content) == (svg or SVG.encode("utf-8")) and got["fig.svg"].converted == converted
+    assert bytes(got["plain.txt"].content) == dict(FILES)["dbfs:/Volumes/c/s/v/a/plain.txt"]
+    assert not got["plain.txt"].converted and got["plain.txt"].error is None and bytes(got["empty.txt"].content) == b""
 
-def test_convert_content_routes_by_type(spark, files):
-    def fails(mime, data):
-        raise ValueError("made-up failure")
 
-    typed = content.with_file_type(files)
-    rules = [(content.is_svg, lambda m, b: b"converted:" + b[:5]), (lambda m: m[1] == "image", fails)]
-    got = {r.path.rsplit("/", 1)[1]: r.conversion for r in content.convert_content(typed, rules).collect()}
-    assert got["fig.svg"].converted and bytes(got["fig.svg"].content).startswith(b"converted:")
-    assert not got["pic.txt"].converted and bytes(got["pic.txt"].content) == PNG and got["pic.txt"].error
-    assert not got["plain.txt"].converted and got["plain.txt"].error is None
+def test_failed_and_unreadable_conversions_name_their_error(spark):
+    rows = spark.createDataFrame([(1, bytearray(PNG), "image/png"), (2, None, "image/png"), (3, bytearray(b"x"), None)],
+                                 "id int, content binary, mime_type string")
+    got = {r.id: r.conversion for r in content.convert_content(rows, [content.Conversion(images, fails)]).collect()}
+    assert bytes(got[1].content) == PNG and not got[1].converted and "made-up failure" in got[1].error
+    assert got[2] == (None, False, "unreadable") and got[3] == (bytearray(b"x"), False, None)
 
 
 def test_parsers():
