@@ -95,6 +95,29 @@ def net_changes(changes: DataFrame, from_version: int, to_version: int) -> DataF
     )
 
 
+def outdated_items(gold: DataFrame, current_files: DataFrame) -> DataFrame:
+    """Index items to drop or repoint because their file was deleted or overwritten.
+
+    ``gold`` holds an index's items and ``current_files`` the ``path,
+    content_hash`` of the folder's current files.  A key without a current file
+    is a ``delete``; one whose path or text comes from another copy now is an
+    ``update``.  The new ``id`` and ``content_hash`` are returned too, so that
+    the index can be changed without gold.
+    """
+    live = current_files.select("path", "content_hash", F.lit(True).alias("_live")).distinct()
+    row = F.struct("path", "text", "id", "content_hash")
+    keys = gold.join(live, ["path", "content_hash"], "left").groupBy("search_id").agg(
+        F.min(row).alias("old"), F.min(F.when(F.col("_live"), row)).alias("new")
+    )
+    same = F.struct("old.path", "old.text").eqNullSafe(F.struct("new.path", "new.text"))
+    return keys.where(F.col("new").isNull() | ~same).select(
+        "search_id",
+        F.when(F.col("new").isNull(), "delete").otherwise("update").alias("change"),
+        F.col("old.path").alias("old_path"),
+        "new.path", "new.text", "new.id", "new.content_hash",
+    )
+
+
 LIVE_ROWS_SQL = """
 WITH c AS (
   SELECT DISTINCT * FROM gold_changes WHERE _change_type <> 'update_preimage' AND _commit_version <= {version}

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions.text import snake_case, ws_trim
+from docweave.operators.search import collection_scope, item_scope
 
 UPDATED = "KNOWLEDGE_SOURCE_STATE_UPDATED"
 FAILED = "KNOWLEDGE_SOURCE_STATE_FAILED"
@@ -113,6 +114,32 @@ def sync_decision(
     return joined.select("collection_id", "freshness_ms", decision.alias("decision"))
 
 
+def index_sync_due(assistants: DataFrame, status: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per wanted collection, how many files of its volume changed since its index source last updated.
+
+    Changed paths are counted per volume and time of their last change before
+    they meet the collections, so a busy volume costs at most one row per
+    commit.  Without a known update every change counts; without a volume none.
+    """
+    is_index = F.lower(ws_trim("kind")) == "index"
+    polls = status.groupBy("collection_id", "polled_at").agg(
+        F.max(F.when(is_index & (F.col("last_update_ms") > 0), F.col("last_update_ms"))).alias("indexed_ms")
+    )
+    latest = polls.groupBy("collection_id").agg(F.max(F.struct("polled_at", "indexed_ms"))["indexed_ms"].alias("indexed_ms"))
+    paths = changes.groupBy("path").agg(F.unix_micros(F.max("_commit_timestamp")).alias("changed_us"))
+    volumes = paths.groupBy(item_scope().alias("scope"), "changed_us").agg(F.count(F.lit(1)).alias("n"))
+    wanted = (
+        collection_scope(assistants)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .join(latest, "collection_id", "left")
+    )
+    later = F.col("indexed_ms").isNull() | (F.col("changed_us") > F.col("indexed_ms") * 1000)
+    counted = wanted.join(volumes, "scope", "left").groupBy("_row", "collection_id", "indexed_ms").agg(
+        F.coalesce(F.sum(F.when(later, F.col("n"))), F.lit(0)).alias("n_changed_paths")
+    )
+    return counted.select("collection_id", "indexed_ms", "n_changed_paths", (F.col("n_changed_paths") > 0).alias("due"))
+
+
 def resource_names(assistants: DataFrame) -> DataFrame:
     """Each collection's gold table, index, endpoint and assistant names."""
     source_table = F.concat(F.col("catalog_name"), F.lit("."), F.col("schema_name"), F.lit(".file_index"))

@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from docweave.functions.keys import content_hash
 from docweave.functions.text import WS_CLASS, is_blank
 from docweave.operators.folder import latest_file_versions
-from docweave.operators.search import _item_scope, blocked_top_k, collection_scope, latest_questions
-from docweave.plans.joins import bounded_broadcast, pick_rows, with_row_identity
+from docweave.operators.search import item_scope, blocked_top_k, collection_scope, latest_questions
+from docweave.plans.joins import bounded_broadcast, join_in_place, with_row_identity
 from docweave.session import ship_package
 
 # Passage sizing: 200 words, consecutive passages sharing 40.
@@ -64,32 +65,17 @@ def passages(doc_words: Column, max_words: int = MAX_WORDS, overlap: int = OVERL
     ).otherwise(F.array())
 
 
-def file_passages(
-    files: DataFrame, max_words: int = MAX_WORDS, overlap: int = OVERLAP, max_broadcast_rows: int = 2_000_000
-) -> DataFrame:
+def file_passages(files: DataFrame, max_words: int = MAX_WORDS, overlap: int = OVERLAP) -> DataFrame:
     """The folder's current ``.txt`` and ``.md`` files as overlapping word passages.
 
     Only valid UTF-8 files qualify.  The current version of each path is
-    decided from keys alone; when the listing is a file scan, one stored row
-    per path is then picked by a broadcast semi-join, so file text is decoded
-    and cut where it is read and never shuffled.
+    decided from keys alone and one stored row per path is picked where it is
+    stored, so file text is decoded and cut where it is read and never shuffled.
     """
-    current = bounded_broadcast(
-        latest_file_versions(files).select("path", "modificationTime", "content_hash"), max_broadcast_rows
-    )
-    is_text_name = F.lower(F.col("path")).rlike(r"\.(txt|md)$")
-    ided, has_ids = with_row_identity(files)
-    text_files = ided.where(is_text_name).withColumn("content_hash", content_hash("content"))
-    chosen = None
-    if has_ids:
-        listing = text_files.select("path", "modificationTime", "content_hash", "_file", "_row").join(
-            current, ["path", "modificationTime", "content_hash"], "left_semi"
-        )
-        chosen = pick_rows(ided.where(is_text_name), listing, ["path"], max_broadcast_rows)
-    if chosen is None:
-        chosen = text_files.join(current, ["path", "modificationTime", "content_hash"], "left_semi").dropDuplicates(
-            ["path"]
-        )
+    stored = with_row_identity(files).where(F.lower(F.col("path")).rlike(r"\.(txt|md)$"))
+    version = F.struct("modificationTime", content_hash("content").alias("content_hash"))
+    newest = stored.groupBy("path").agg(F.max_by(F.struct("_file", "_row"), version).alias("at"))
+    chosen = join_in_place(stored, newest.select("at.*"))
     decoded = chosen.select("path", F.col("content").cast("string").alias("text")).where(F.is_valid_utf8("text"))
     doc_words = decoded.select("path", words(F.col("text")).alias("w"))
     return (
@@ -177,6 +163,35 @@ def embed_text(
     return df.withColumn(out_col, encode(F.col(text_col)))
 
 
+@dataclass(frozen=True)
+class TextEncoder:
+    """An embedding model by the name and vector size that an index records; without ``encode``, hashed terms."""
+
+    name: str
+    dim: int
+    encode: Encoder | None = None
+
+
+def count_trigrams(texts: pd.Series) -> np.ndarray:
+    """Counts of three consecutive characters, hashed into 256 places; a blank text counts none."""
+    out = np.zeros((len(texts), 256), dtype=np.float32)
+    for row, text in zip(out, texts):
+        words = " ".join(text.lower().split())
+        if words:
+            c = np.frombuffer(f" {words} ".encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+            row += np.bincount((961 * c[:-2] + 31 * c[1:-1] + c[2:]) % 256, minlength=256)
+    return out
+
+
+HASHED_TERMS = TextEncoder(HASHING_ENCODER, HASHING_DIM)
+TRIGRAMS = TextEncoder("character-trigrams", 256, count_trigrams)
+
+
+def embed_with(encoder: TextEncoder, df: DataFrame) -> DataFrame:
+    """Add ``embedding``, the vector of ``text``."""
+    return embed_text(df, "text", "embedding", encoder.dim, encoder.encode)
+
+
 # ---------------------------------------------------------------------------
 # Retrieval, context and answers
 # ---------------------------------------------------------------------------
@@ -202,7 +217,7 @@ def retrieve_context(
         .join(scopes, "collection_id")
         .where(F.col("scope").isNotNull())
     )
-    docs = corpus.withColumn("scope", _item_scope("doc_uri")).where(F.col("scope").isNotNull())
+    docs = corpus.withColumn("scope", item_scope("doc_uri")).where(F.col("scope").isNotNull())
     docs = embed_text(docs, "text", "vec").where(F.exists("vec", lambda x: x != 0))
     asked = embed_text(asked, "text", "vec").where(F.exists("vec", lambda x: x != 0))
     hits = blocked_top_k(

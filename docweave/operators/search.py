@@ -71,7 +71,7 @@ def _unit_rows(vecs: Sequence) -> np.ndarray:
     return m / n
 
 
-def _top_k_scores(items: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
+def _top_k_scores(items: pd.DataFrame, queries: pd.DataFrame, k: int, decimals: int | None = None) -> pd.DataFrame:
     """Top ``k`` items per query by cosine, ties by smaller item id."""
     if items.empty or queries.empty:
         return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "item_id": [], "score": []})
@@ -84,6 +84,8 @@ def _top_k_scores(items: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.Data
     out_q, out_i, out_s = [], [], []
     for start in range(0, len(q), chunk):
         scores = q[start : start + chunk] @ x.T
+        if decimals is not None:
+            scores = scores.round(decimals)
         if kk < scores.shape[1]:
             part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
         else:
@@ -106,6 +108,7 @@ def blocked_top_k(
     group_cols: Sequence[str] = (),
     items_per_shard: int = ITEMS_PER_SHARD,
     queries_per_block: int = QUERIES_PER_BLOCK,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Top ``k`` items per query by cosine similarity, within matching groups.
 
@@ -113,7 +116,8 @@ def blocked_top_k(
     ``query_id`` (long) and ``vec``; both carry ``group_cols`` (a query is
     scored only against items of its own group values, and may appear in
     several groups).  Returns ``query_id, rank, item_id, score`` with ranks
-    1..k by score descending, ties by smaller item id.
+    1..k by score descending, ties by smaller item id.  With ``decimals``
+    scores are rounded before they are ranked.
     """
     ship_package(items.sparkSession)
     # Both inputs are read once for the per-group counts and once for scoring;
@@ -161,7 +165,7 @@ def blocked_top_k(
     )
 
     def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _top_k_scores(left, right, k)
+        return _top_k_scores(left, right, k, decimals)
 
     candidates = sharded.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInPandas(score, CANDIDATE_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("item_id"))
@@ -483,6 +487,18 @@ def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
     return per_q.agg(F.avg("recall").alias("recall"), F.count(F.lit(1)).alias("n_questions"))
 
 
+def recall_report(questions: DataFrame, approx: DataFrame, exact: DataFrame) -> DataFrame:
+    """One row: usable questions, exact answers, how many of them the approximate search found, and their share."""
+    asked = questions.select(F.lit(1).alias("asked"), F.lit(None).alias("expected"), F.lit(None).alias("found"))
+    pairs = exact.select("question_id", "search_id", F.lit(1).alias("expected")).join(
+        approx.select("question_id", "search_id", F.lit(1).alias("found")), ["question_id", "search_id"], "left"
+    )
+    counts = asked.unionByName(pairs.select("expected", "found"), allowMissingColumns=True).agg(
+        F.count("asked").alias("n_questions"), F.count("expected").alias("n_expected"), F.count("found").alias("n_found")
+    )
+    return counts.withColumn("recall", F.try_divide("n_found", "n_expected"))
+
+
 # ---------------------------------------------------------------------------
 # Scoped search, coverage and triage
 # ---------------------------------------------------------------------------
@@ -499,13 +515,13 @@ def collection_scope(assistants: DataFrame) -> DataFrame:
     return assistants.select("collection_id", scope.alias("scope"))
 
 
-def _item_scope(path_col: str = "path"):
+def item_scope(path_col: str = "path"):
     return F.when(F.col(path_col).rlike(VOLUME_PREFIX), F.regexp_extract(F.col(path_col), VOLUME_PREFIX, 1))
 
 
 def searchable_index(index: DataFrame, vectors: DataFrame) -> DataFrame:
     """Index rows with a current vector: ``search_id, path, text, embedding, scope``."""
-    return index.join(vectors.select("search_id", "embedding"), "search_id").withColumn("scope", _item_scope())
+    return index.join(vectors.select("search_id", "embedding"), "search_id").withColumn("scope", item_scope())
 
 
 def scoped_search(
@@ -564,7 +580,7 @@ def collection_coverage(assistants: DataFrame, index: DataFrame, vectors: DataFr
     has_vec = vectors.select("search_id", F.lit(True).alias("_v"))
     per_scope = (
         index.join(has_vec, "search_id", "left")
-        .withColumn("scope", _item_scope())
+        .withColumn("scope", item_scope())
         .where(F.col("scope").isNotNull())
         .groupBy("scope")
         .agg(

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from docweave.functions.keys import content_hash
 from docweave.operators import changes, content, folder, freshness, items, retrieval, search, vectors
 from docweave.plans import layers
-from docweave.plans.index import build_index, read_snapshot, sync_index
-from docweave.plans.joins import bounded_broadcast
+from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
@@ -110,12 +109,9 @@ def fetch_content(spark, root):
 
 def _image_rows_with_bytes(spark, root) -> DataFrame:
     """Image rows of bronze with their current bytes (NULL when overwritten since)."""
-    files = _t(spark, root, "landing_files")
-    typed = content.with_file_type(files.select("path", "modificationTime", "length", "content"))
-    images = typed.where(F.col("mime_type").like("image/%")).withColumn("content_hash", content_hash("content"))
-    keys = bounded_broadcast(layers.current_keys(files).withColumn("_current", F.lit(True)), 2_000_000)
-    joined = images.join(keys, ["path", "content_hash"], "left")
-    return joined.withColumn("content", F.when(F.col("_current"), F.col("content"))).drop("_current")
+    files = _t(spark, root, "landing_files").select("path", "modificationTime", "length", "content")
+    images = content.with_file_type(layers.with_readable(files)).where(F.col("mime_type").like("image/%"))
+    return images.withColumn("content", F.when(F.col("readable"), F.col("content"))).drop("readable")
 
 
 def file_parse(spark, root):
@@ -200,6 +196,17 @@ def index_build(spark, root):
     return read_snapshot(spark, index_dir).select("search_id", "id", "text", "path", "content_hash")
 
 
+def index_prune(spark, root):
+    """Build the index, then drop or repoint the items whose files are gone or overwritten; returns those items."""
+    gold = _gold(spark, root).select("search_id", "path", "text", "id", "content_hash").checkpoint()
+    index_dir = new_run_dir(spark, "index")
+    build_index(gold, index_dir)
+    current = folder.latest_file_versions(_t(spark, root, "landing_files"))
+    outdated = changes.outdated_items(gold, current).checkpoint()
+    prune_index(index_dir, outdated)
+    return outdated.select("search_id", "change", "old_path", "path", "text")
+
+
 def parse_backlog(spark, root):
     return folder.parse_backlog(_t(spark, root, "landing_files"), _t(spark, root, "parsed_files"))
 
@@ -222,6 +229,13 @@ def index_sync(spark, root):
     return read_snapshot(spark, index_dir).select("search_id", "id", "text", "path", "content_hash")
 
 
+def index_search(spark, root):
+    """Sync an index that counts character trigrams, then answer every question from its stored vectors."""
+    index_dir = new_run_dir(spark, "index")
+    sync_index(_t(spark, root, "gold_changes"), index_dir, encoder=retrieval.TRIGRAMS)
+    return search_index(_t(spark, root, "questions"), index_dir, retrieval.TRIGRAMS)
+
+
 def net_changes(spark, root):
     return changes.net_changes(_t(spark, root, "gold_changes"), NET_CHANGES_FROM, NET_CHANGES_TO)
 
@@ -280,6 +294,12 @@ def assistant_sync(spark, root):
     return plan
 
 
+def index_sync_due(spark, root):
+    return freshness.index_sync_due(
+        _t(spark, root, "assistants"), _t(spark, root, "source_status"), _t(spark, root, "gold_changes")
+    )
+
+
 def resource_names(spark, root):
     return freshness.resource_names(_t(spark, root, "assistants"))
 
@@ -312,6 +332,11 @@ def vector_search_ann(spark, root):
     return search.search_ivf(index, q, k=10)
 
 
+def index_recall(spark, root):
+    questions = _search_inputs(spark, root)[0]
+    return search.recall_report(questions, vector_search_ann(spark, root), vector_search(spark, root))
+
+
 def ivf_centroids(spark, root):
     return search.ivf_centroids(vectors.model_vectors(_t(spark, root, "item_vectors")), k=40, max_rounds=25)
 

@@ -1,10 +1,15 @@
-"""Join helpers: broadcast only what a count proves small."""
+"""Join helpers: broadcast only what a count proves small, and leave wide rows where they are stored."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docweave.session import new_run_dir
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
@@ -24,34 +29,57 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     return (F.broadcast(kept), True) if n <= max_rows else (kept, False)
 
 
-def with_row_identity(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Add ``_file`` and ``_row``, the stored position of each row, when the scan provides it.
+def with_row_identity(df: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_row``, the stored position of each row.
 
-    File scans expose ``_metadata.file_path`` and (for Parquet)
-    ``_metadata.row_index``; with them one row can be picked by a broadcast
-    semi-join instead of moving rows through a de-duplicating shuffle.
+    Parquet scans expose it.  Any other input is first written as Parquet
+    below ``spark.checkpoint.dir``, task by task and without a shuffle.
     """
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     try:
-        out = df.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
-        out.schema
-        return out, True
-    except Exception:
-        return df, False
+        placed = df.withColumns(place)
+        placed.schema
+        return placed
+    except AnalysisException:
+        folder = new_run_dir(df.sparkSession, "rows")
+        df.write.parquet(folder)
+        return df.sparkSession.read.schema(df.schema).parquet(folder).withColumns(place)
 
 
-def pick_rows(df_with_ids: DataFrame, keys: DataFrame, by: list[str], max_rows: int) -> DataFrame | None:
-    """One stored row of ``df_with_ids`` per distinct ``by`` value of ``keys`` (which carries the ids).
+def join_in_place(stored: DataFrame, marks: DataFrame, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
+    """Join ``stored`` (see :func:`with_row_identity`) to ``marks`` on ``_file, _row`` without moving stored rows.
 
-    Only keys and row ids are aggregated; the chosen ids are broadcast when a
-    count proves them small and the rows are picked where they are stored.
-    Returns ``None`` above the bound, for the caller to fall back to a join.
+    The marks are cut into runs of at most ``max_rows`` stored positions, in
+    the order of storage.  Each run is broadcast to a scan of only the files
+    it covers, so a broadcast never grows with the tables and every stored
+    byte is read once.  ``how`` is ``inner`` or ``left``.
     """
-    chosen = (
-        keys.groupBy(*by)
-        .agg(F.min(F.struct("_file", "_row")).alias("_id"))
-        .select(F.col("_id._file").alias("_file"), F.col("_id._row").alias("_row"))
-    )
-    chosen, small = broadcast_if_small(chosen, max_rows)
-    if not small:
-        return None
-    return df_with_ids.join(chosen, ["_file", "_row"], "left_semi")
+    marks = marks.checkpoint(eager=True)
+    block = F.floor(F.col("_row") / max_rows)
+    # One row per stored file and million rows: less than the file listing a scan holds on the driver.
+    sizes = marks.groupBy("_file", block.alias("_block")).count().orderBy("_file", "_block").collect()
+    runs, held = [[]], 0
+    for size in sizes:
+        if runs[-1] and held + size["count"] > max_rows:
+            runs.append([])
+            held = 0
+        runs[-1].append((size["_file"], size["_block"]))
+        held += size["count"]
+
+    def upto(place) -> Column:
+        return (F.col("_file") < place[0]) | ((F.col("_file") == place[0]) & (block <= place[1]))
+
+    parts = []
+    for n, run in enumerate(runs):
+        part, chosen = stored, marks
+        if run and how == "inner":
+            part = part.where(F.col("_file").between(run[0][0], run[-1][0]))
+        if n > 0:
+            before = runs[n - 1][-1]
+            part = part.where((F.col("_file") >= before[0]) & ~upto(before))
+            chosen = chosen.where(~upto(before))
+        if n < len(runs) - 1:
+            part = part.where((F.col("_file") <= run[-1][0]) & upto(run[-1]))
+            chosen = chosen.where(upto(run[-1]))
+        parts.append(part.join(F.broadcast(chosen), ["_file", "_row"], how))
+    return reduce(DataFrame.unionByName, parts).drop("_file", "_row")
