@@ -30,6 +30,13 @@ def _poll_result(rows: set) -> tuple[int, int | None]:
     return len(files), max(r[3] for r in files)
 
 
+def _latest_per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop polls that a later one in the same rows replaces, and repeated rows, before anything is shuffled."""
+    for batch in batches:
+        newest = batch.groupby("collection_id", dropna=False)["polled_us"].transform("max")
+        yield batch[batch["polled_us"] == newest].drop_duplicates()
+
+
 def _track_latest_poll(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Per collection: keep the rows of its latest poll; older polls change nothing."""
     (collection_id,) = key
@@ -65,8 +72,9 @@ def _track_latest_poll(key, batches: Iterator[pd.DataFrame], state) -> Iterator[
 def freshness_stream(status_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Maintain each collection's freshness as status polls stream in, in any order.
 
-    State per collection holds only its latest poll's distinct rows, so it
-    stays small however often a collection is polled.  Each micro-batch
+    Polls are first reduced where they are read, so a collection polled very
+    often sends few rows to its state.  That state holds only the latest
+    poll's distinct rows, so it stays small too.  Each micro-batch
     emits the updated collections into its own batch folder.
     """
     ship_package(status_stream.sparkSession)
@@ -74,7 +82,8 @@ def freshness_stream(status_stream: DataFrame, out_dir: str, checkpoint: str) ->
         "collection_id", "source_name", "kind", "state", "last_update_ms",
         F.unix_micros("polled_at").alias("polled_us"),
     )
-    updates = prepared.groupBy("collection_id").applyInPandasWithState(
+    reduced = prepared.mapInPandas(_latest_per_task, prepared.schema)
+    updates = reduced.groupBy("collection_id").applyInPandasWithState(
         _track_latest_poll, FRESHNESS_OUT, FRESHNESS_STATE, "update", GroupStateTimeout.NoTimeout
     )
 
