@@ -33,6 +33,8 @@ OVERLAP = 40
 HASHING_ENCODER = "hashed-terms"
 HASHING_DIM = 256
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# Benchmark keys up to this number are sent to the documents, about 30 bytes each; beyond it the join shuffles.
+BROADCAST_KEYS = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -84,11 +86,14 @@ def file_passages(files: DataFrame, max_words: int = MAX_WORDS, overlap: int = O
     )
 
 
-def union_sources(sources: list[tuple[str, DataFrame, str, Column | str, str]]) -> DataFrame:
+def union_sources(
+    sources: list[tuple[str, DataFrame, str, Column | str, str]], carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Present several knowledge sources as one corpus.
 
     Each source is ``(name, df, uri_col, passage_id, text_col)``; every row
     becomes ``source, doc_uri, passage_id, text`` and all rows are kept.
+    Columns named in ``carried`` exist in every source and follow unchanged.
     """
     parts = []
     for name, df, uri_col, passage_id, text_col in sources:
@@ -99,6 +104,7 @@ def union_sources(sources: list[tuple[str, DataFrame, str, Column | str, str]])
                 F.col(uri_col).alias("doc_uri"),
                 pid.cast("string").alias("passage_id"),
                 F.col(text_col).alias("text"),
+                *carried,
             )
         )
     out = parts[0]
@@ -107,14 +113,15 @@ def union_sources(sources: list[tuple[str, DataFrame, str, Column | str, str]])
     return out
 
 
-def knowledge_corpus(file_passages_df: DataFrame, index: DataFrame) -> DataFrame:
+def knowledge_corpus(file_passages_df: DataFrame, index: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """One corpus of the folder's passages and the index's items, each naming its source."""
     passage_id = F.concat(F.col("doc_uri"), F.lit("#"), F.col("passage_index").cast("string"))
     return union_sources(
         [
             ("files", file_passages_df, "doc_uri", passage_id, "text"),
             ("index", index, "path", "search_id", "text"),
-        ]
+        ],
+        carried,
     )
 
 
@@ -198,12 +205,14 @@ def embed_with(encoder: TextEncoder, df: DataFrame) -> DataFrame:
 
 
 def retrieve_context(
-    questions: DataFrame, assistants: DataFrame, corpus: DataFrame, k: int = 5, instructions: str | None = None
+    questions: DataFrame, assistants: DataFrame, corpus: DataFrame, k: int = 5, instructions: str | None = None,
+    encoder: TextEncoder = HASHED_TERMS,
 ) -> DataFrame:
     """Per question, the ``k`` best passages of its collection's corpus and their context.
 
-    Questions and passages are embedded with the same encoder and matched
-    within the collection's volume.  ``context`` starts with the collection's
+    Questions and passages are matched within the collection's volume.  A
+    corpus with an ``embedding`` column keeps those vectors, which ``encoder``
+    must have made; only the questions are then embedded.  ``context`` starts with the collection's
     answering instructions (or ``instructions`` when given) and lists the
     passages in rank order, each with its source and URI.
     """
@@ -217,12 +226,14 @@ def retrieve_context(
         .join(scopes, "collection_id")
         .where(F.col("scope").isNotNull())
     )
+    usable = F.exists("embedding", lambda x: x != 0)
     docs = corpus.withColumn("scope", item_scope("doc_uri")).where(F.col("scope").isNotNull())
-    docs = embed_text(docs, "text", "vec").where(F.exists("vec", lambda x: x != 0))
-    asked = embed_text(asked, "text", "vec").where(F.exists("vec", lambda x: x != 0))
+    embedded = docs if "embedding" in corpus.columns else embed_with(encoder, docs)
     hits = blocked_top_k(
-        docs.select(F.col("passage_id").alias("item_id"), "vec", "scope"),
-        asked.select(F.col("question_id").alias("query_id"), "vec", "scope"),
+        embedded.where(usable).select(F.col("passage_id").alias("item_id"), F.col("embedding").alias("vec"), "scope"),
+        embed_with(encoder, asked.drop("embedding")).where(usable).select(
+            F.col("question_id").alias("query_id"), F.col("embedding").alias("vec"), "scope"
+        ),
         k,
         ["scope"],
     )
@@ -262,42 +273,43 @@ def retrieve_context(
     )
 
 
-def answer_questions(contexts: DataFrame, questions: DataFrame) -> DataFrame:
+def answer_questions(ranked: DataFrame, questions: DataFrame) -> DataFrame:
     """An extractive answer per question, cited by passage rank.
 
-    The answer is the sentence of the retrieved passages sharing most terms
-    with the question (earlier passages and sentences win ties), followed by
-    its citation; ``citations`` lists every passage source in rank order.
-    Each question's work is bounded by its ``k`` passages.
+    ``ranked`` holds the retrieved passages: ``question_id, collection_id,
+    rank, path, text``.  The answer is the sentence sharing most terms with the
+    question (earlier passages and sentences win ties), followed by its
+    citation; ``citations`` lists every passage's path in rank order.  Each
+    question's work is bounded by its ``k`` passages.
     """
-    q_terms = latest_questions(questions).select(
-        "question_id",
-        F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(TOKEN_PATTERN), 0)).alias(
-            "q_terms"
-        ),
-    )
-    passages_ = contexts.select(
-        "question_id", F.posexplode(F.split(F.col("context"), "\n\n")).alias("rank0", "text"),
-    ).withColumn("rank", F.col("rank0") + 1)
-    sentences = passages_.select(
-        "question_id", "rank", F.posexplode(F.split("text", r"(?<=[.!?])\s+|\n")).alias("pos", "sentence")
-    ).where(F.length(F.trim("sentence")) > 0)
-    scored = sentences.join(q_terms, "question_id").withColumn(
-        "overlap",
-        F.size(
-            F.array_intersect(
-                F.array_distinct(F.regexp_extract_all(F.lower("sentence"), F.lit(TOKEN_PATTERN), 0)), F.col("q_terms")
-            )
-        ),
+
+    def terms(text: Column | str) -> Column:
+        return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0))
+
+    asked = latest_questions(questions).select("question_id", terms(F.coalesce("text", F.lit(""))).alias("q_terms"))
+    found = ranked.groupBy("question_id", "collection_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "path", "text"))).alias("hits")
     )
-    best = scored.groupBy("question_id").agg(
-        F.max_by(F.struct("sentence", "rank"), F.struct("overlap", -F.col("rank"), -F.col("pos"))).alias("b")
+    sentences = (
+        found.join(asked, "question_id")
+        .withColumn("citations", F.transform("hits", lambda h: F.struct(h["rank"].alias("n"), h["path"].alias("path"))))
+        .select("question_id", "collection_id", "q_terms", "citations", F.explode("hits").alias("hit"))
+        .select("*", F.posexplode(F.split("hit.text", r"(?<=[.!?])\s+|\n")).alias("pos", "sentence"))
+        .where(F.length(F.trim("sentence")) > 0)
     )
-    return best.join(contexts.select("question_id", "collection_id", "sources"), "question_id").select(
-        "question_id",
-        "collection_id",
-        F.concat(F.trim(F.col("b.sentence")), F.lit(" ["), F.col("b.rank").cast("string"), F.lit("]")).alias("answer"),
-        F.transform("sources", lambda s, i: F.struct((i + 1).alias("n"), s.alias("path"))).alias("citations"),
+    overlap = F.size(F.array_intersect(terms("sentence"), "q_terms"))
+    return (
+        sentences.groupBy("question_id", "collection_id")
+        .agg(
+            F.max_by(F.struct("sentence", "hit.rank"), F.struct(overlap, -F.col("hit.rank"), -F.col("pos"))).alias("best"),
+            F.first("citations").alias("citations"),
+        )
+        .select(
+            "question_id",
+            "collection_id",
+            F.concat(F.trim("best.sentence"), F.lit(" ["), F.col("best.rank").cast("string"), F.lit("]")).alias("answer"),
+            "citations",
+        )
     )
 
 
@@ -305,31 +317,37 @@ def retrieval_hit_rate(documents: DataFrame, benchmark: DataFrame, k: int = 10,
     """How often the top ``k`` passages for a benchmark text come from a document holding it.
 
     Ground truth is found by an equi-join on hashed word shingles (the first
-    ``shingle`` words of each benchmark text against every shingle of every
-    document) and confirmed by substring match on whitespace-normalised text,
-    so no document is compared with every benchmark item.
+    ``shingle`` words of each benchmark text, or all of a shorter one, against
+    every shingle of every document) and confirmed by substring match on
+    whitespace-normalised text, so no document is compared with every
+    benchmark item.
     """
     docs = documents.select(
         F.col("doc_id").cast("string").alias("doc_uri"), words(F.col("text")).alias("w")
     ).checkpoint(eager=True)
     bench = benchmark.select("item_id", words(F.col("text")).alias("bw")).where(F.size("bw") > 0)
     # A shingle key hashes the hashes of its words, so each word is hashed once.
-    hashed = docs.select("doc_uri", F.transform("w", lambda x: F.xxhash64(x)).alias("wh"))
-    doc_shingles = hashed.select(
-        "doc_uri",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.size("wh") - shingle + 1, F.lit(1))),
-                lambda i: F.xxhash64(F.slice("wh", i, shingle)),
-            )
-        ).alias("h"),
+    keys = bench.select(
+        "item_id",
+        F.least(F.size("bw"), F.lit(shingle)).alias("n"),
+        F.xxhash64(F.slice(F.transform("bw", lambda x: F.xxhash64(x)), 1, shingle)).alias("h"),
     )
-    bench_keys = bench.select(
-        "item_id", "bw", F.xxhash64(F.slice(F.transform("bw", lambda x: F.xxhash64(x)), 1, shingle)).alias("h")
+    # At most ``shingle`` lengths occur.
+    lengths = [row["n"] for row in keys.select("n").distinct().collect()] or [shingle]
+
+    def shingles(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size("wh") - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), F.xxhash64(F.slice("wh", i, n)).alias("h")))
+
+    hashed = docs.where(F.size("w") > 0).select("doc_uri", F.transform("w", lambda x: F.xxhash64(x)).alias("wh"))
+    doc_keys = hashed.select("doc_uri", F.inline(F.concat(*(shingles(n) for n in lengths))))
+    matched = (
+        doc_keys.join(bounded_broadcast(keys, BROADCAST_KEYS), ["n", "h"])
+        .select("item_id", "doc_uri").distinct()
+        .join(bench, "item_id").join(docs, "doc_uri")
+        .where(F.instr(F.array_join("w", " "), F.array_join("bw", " ")) > 0)
+        .select("item_id", "doc_uri").distinct()
     )
-    matched = bench_keys.join(doc_shingles, "h").join(docs, "doc_uri").where(
-        F.instr(F.array_join("w", " "), F.array_join("bw", " ")) > 0
-    ).select("item_id", "doc_uri").distinct()
     doc_passages = docs.select("doc_uri", F.explode(passages(F.col("w"))).alias("p")).select(
         "doc_uri", F.concat("doc_uri", F.lit("#"), F.col("p.passage_index").cast("string")).alias("item_id"),
         F.col("p.text").alias("text"),

@@ -168,7 +168,8 @@ def file_index(spark, root):
     from docweave.plans.snapshots import BATCH_COL, write_batch_once
 
     gold_dir = new_run_dir(spark, "gold")
-    write_batch_once(_gold(spark, root), gold_dir, 0)
+    # Converted bytes are kept here, so rows stay where they are read.
+    write_batch_once(items.file_index(_t(spark, root, "parsed_files")), gold_dir, 0)
     write_properties(spark, gold_dir, {"quality": "gold"})
     return spark.read.parquet(gold_dir).drop(BATCH_COL)
 
@@ -396,12 +397,16 @@ def embed_text(spark, root):
 
 
 def retrieve_context(spark, root):
-    corpus = knowledge_corpus(spark, root)
+    """Contexts from the folder's passages and a stored index, whose vectors are used as they are."""
+    index_dir = new_run_dir(spark, "index")
+    build_index(_gold(spark, root), index_dir)
+    passages = retrieval.embed_with(retrieval.HASHED_TERMS, retrieval.file_passages(_t(spark, root, "landing_files")))
+    corpus = retrieval.knowledge_corpus(passages, read_snapshot(spark, index_dir), ("embedding",))
     return retrieval.retrieve_context(_t(spark, root, "questions"), _t(spark, root, "assistants"), corpus, k=5)
 
 
 def answer_questions(spark, root):
-    return retrieval.answer_questions(question_context(spark, root), _t(spark, root, "questions"))
+    return retrieval.answer_questions(_scoped(spark, root, 5), _t(spark, root, "questions"))
 
 
 def retrieval_hit_rate(spark, root):

@@ -32,15 +32,24 @@ def test_hit_rate_counts_planted_items(spark):
     assert row.n_hits == 4 and row.hit_rate == 1.0
 
 
+def test_hit_rate_finds_short_items(spark):
+    # Made-up texts: a two-word item in a long document and one that no document holds.
+    documents = spark.createDataFrame([(1, "one two three  four five six seven eight nine ten"), (2, None), (3, "")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "three four"), (2, "four three"), (3, None)], "item_id long, text string")
+    row = retrieval.retrieval_hit_rate(documents, benchmark, k=10).first()
+    assert (row.n_benchmark, row.n_planted, row.n_hits) == (3, 1, 1)
+
+
 def test_answers_cite_their_passages(spark):
-    contexts = spark.createDataFrame(
-        [(1, 10, ["p/a", "p/b"], "alpha beta. gamma delta\n\nthe answer is forty two. noise")],
-        "question_id long, collection_id long, sources array<string>, context string",
+    # Made-up passages; the first holds a blank line.
+    ranked = spark.createDataFrame(
+        [(1, 10, 2, "p/b", "the answer is forty two. noise"), (1, 10, 1, "p/a", "alpha beta.\n\ngamma delta")],
+        "question_id long, collection_id long, rank int, path string, text string",
     )
     questions = spark.createDataFrame(
         [(1, 10, "What is the answer?")], "question_id long, collection_id long, text string"
     ).selectExpr("*", "timestamp'2026-01-01 00:00:00' AS asked_at")
-    (row,) = retrieval.answer_questions(contexts, questions).collect()
+    (row,) = retrieval.answer_questions(ranked, questions).collect()
     assert row.answer == "the answer is forty two. [2]"
     assert [(c.n, c.path) for c in row.citations] == [(1, "p/a"), (2, "p/b")]
 
@@ -73,6 +82,14 @@ def test_retrieve_context_stays_in_scope(spark):
     assert [p.passage_id for p in got[10].passages] == ["a#0", "k1"]
     assert got[10].context.startswith("Answer briefly.\n\n[1] (files: dbfs:/Volumes/c/s/v1/a.txt)")
     assert [p.passage_id for p in got[11].passages] == ["c#0"] and got[11].context.startswith("[1]")
+    # Stored vectors decide, whatever the texts say.
+    stored = retrieval.embed_with(retrieval.HASHED_TERMS, corpus).selectExpr(
+        "source", "doc_uri", "passage_id", "'rewritten' AS text", "embedding"
+    )
+    again = {r.question_id: r for r in retrieval.retrieve_context(questions, assistants, stored, k=2).collect()}
+    assert {i: [(p.passage_id, p.score) for p in r.passages] for i, r in again.items()} == {
+        i: [(p.passage_id, p.score) for p in r.passages] for i, r in got.items()
+    }
 
 
 def test_union_sources_keeps_every_row(spark):
