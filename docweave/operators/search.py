@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.text import is_blank
 from docweave.functions.vectors import vector_issue
+from docweave.plans.joins import bounded_broadcast
 from docweave.session import ship_package
 
 # Upper bounds on what one scoring task holds in memory.
@@ -34,6 +35,10 @@ ITEMS_PER_SHARD = 20_000
 QUERIES_PER_BLOCK = 4_096
 # At most this many doubles in one chunk of the score matrix (32 MiB).
 SCORE_CHUNK = 1 << 22
+# Cells of an index, so that its centres stay small enough for the driver and every task.
+MOST_CELLS = 4_096
+# Groups up to this number have their sizes broadcast, some 100 bytes each; beyond it the join shuffles.
+BROADCAST_GROUPS = 1_000_000
 
 CANDIDATE_SCHEMA = "query_id long, item_id string, score double"
 
@@ -109,6 +114,7 @@ def blocked_top_k(
     items_per_shard: int = ITEMS_PER_SHARD,
     queries_per_block: int = QUERIES_PER_BLOCK,
     decimals: int | None = None,
+    stored_items: bool = False,
 ) -> DataFrame:
     """Top ``k`` items per query by cosine similarity, within matching groups.
 
@@ -117,12 +123,14 @@ def blocked_top_k(
     scored only against items of its own group values, and may appear in
     several groups).  Returns ``query_id, rank, item_id, score`` with ranks
     1..k by score descending, ties by smaller item id.  With ``decimals``
-    scores are rounded before they are ranked.
+    scores are rounded before they are ranked.  ``stored_items`` says that
+    ``items`` is a plain read of a stored table, which needs no copy.
     """
     ship_package(items.sparkSession)
     # Both inputs are read once for the per-group counts and once for scoring;
     # checkpointing computes them once and cuts their lineage.
-    items = items.checkpoint(eager=True)
+    if not stored_items:
+        items = items.checkpoint(eager=True)
     queries = queries.checkpoint(eager=True)
     spark = items.sparkSession
     group_cols = list(group_cols)
@@ -138,20 +146,16 @@ def blocked_top_k(
         F.greatest(F.lit(1), F.ceil(F.col("_ni") / F.lit(items_per_shard))).cast("int").alias("_p"),
         F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(queries_per_block))).cast("int").alias("_b"),
     )
-    # One row per group (a single row, or one per cell or volume), so the
-    # plan itself is small; it is collected and sent back as a broadcast.
-    plan_rows = plan.collect()
-    schema = plan.schema
-    if not plan_rows:
-        return spark.createDataFrame([], "query_id long, rank int, item_id string, score double")
-    if not keyed:
-        p, b = plan_rows[0]["_p"], plan_rows[0]["_b"]
-        items = items.withColumn("_p", F.lit(p)).withColumn("_b", F.lit(b))
-        queries = queries.withColumn("_p", F.lit(p)).withColumn("_b", F.lit(b))
+    if keyed:
+        # One row per cell or volume that holds both items and queries.
+        sizes = bounded_broadcast(plan, BROADCAST_GROUPS)
+        items = items.join(sizes, group_cols)
+        queries = queries.join(sizes, group_cols)
     else:
-        small = F.broadcast(spark.createDataFrame(plan_rows, schema))
-        items = items.join(small, group_cols)
-        queries = queries.join(small, group_cols)
+        one = plan.first()
+        if one is None:
+            return spark.createDataFrame([], "query_id long, rank int, item_id string, score double")
+        items, queries = (df.withColumns({c: F.lit(one[c]) for c in ("_p", "_b")}) for df in (items, queries))
     keys = group_cols + ["_shard", "_block"]
     sharded = (
         items.withColumn("_shard", F.pmod(F.xxhash64("item_id"), F.col("_p")).cast("int"))
@@ -169,8 +173,9 @@ def blocked_top_k(
 
     candidates = sharded.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInPandas(score, CANDIDATE_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("item_id"))
+    # One shuffle serves both the removal of repeats and the ranking.
     return (
-        candidates.dropDuplicates(["query_id", "item_id"])
+        candidates.repartition("query_id").dropDuplicates(["query_id", "item_id"])
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "item_id", "score")
@@ -182,16 +187,18 @@ def blocked_top_k(
 # ---------------------------------------------------------------------------
 
 
-def vector_search(questions: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+def vector_search(questions: DataFrame, items: DataFrame, k: int = 10, stored_items: bool = False) -> DataFrame:
     """Exact top ``k`` items per usable question by cosine similarity.
 
     ``questions`` has ``question_id, embedding``; ``items`` has
-    ``search_id, embedding`` (one valid vector per key).
+    ``search_id, embedding`` (one valid vector per key); ``stored_items`` is
+    as for :func:`blocked_top_k`.
     """
     res = blocked_top_k(
         items.select(F.col("search_id").alias("item_id"), F.col("embedding").alias("vec")),
         questions.select(F.col("question_id").alias("query_id"), F.col("embedding").alias("vec")),
         k,
+        stored_items=stored_items,
     )
     return res.select(
         F.col("query_id").alias("question_id"), F.col("rank").cast("int"), F.col("item_id").alias("search_id"), "score"
@@ -335,10 +342,11 @@ def train_ivf(items: DataFrame, n_cells: int | None = None, rounds: int = 10) ->
     """Partition items into cells; returns ``(items with cell, centroids)``.
 
     Seeds are the items with the smallest hash of their key, a deterministic
-    spread sample; ``n_cells`` defaults to the square root of the item count.
+    spread sample; ``n_cells`` defaults to the square root of the item count,
+    up to ``MOST_CELLS``.
     """
     unit, n = _training_input(items)
-    k = max(1, min(n, n_cells or int(round(math.sqrt(n)))))
+    k = max(1, min(n, n_cells or min(MOST_CELLS, round(math.sqrt(n)))))
     seeds = unit.orderBy(F.xxhash64("search_id"), "search_id").limit(k).collect()
     init = np.vstack([np.asarray(r["vec"], dtype=np.float64) for r in seeds])
     centroids, _, _ = spherical_kmeans(unit, init, rounds)

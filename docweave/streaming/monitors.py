@@ -111,8 +111,8 @@ def read_freshness(spark, out_dir: str) -> DataFrame:
 def search_stream(questions_stream: DataFrame, items: DataFrame, out_dir: str, checkpoint: str, k: int = 10) -> None:
     """Answer each arriving question with its top ``k`` items from a static vector table.
 
-    ``items`` (``search_id, embedding``) should be a materialised snapshot so
-    batches do not recompute it.  Answers are appended per batch with the
+    ``items`` (``search_id, embedding``) is a read of a stored table, prepared
+    once for all batches.  Answers are appended per batch with the
     question row they answer; :func:`read_answers` keeps the latest row's.
     """
 
@@ -128,7 +128,7 @@ def search_stream(questions_stream: DataFrame, items: DataFrame, out_dir: str, c
             .select("question_id", "q.asked_at", "q.collection_id", "q.embedding")
         )
         usable = latest.where(vector_issue("embedding").isNull())
-        answers = vector_search(usable.select("question_id", "embedding"), items, k)
+        answers = vector_search(usable.select("question_id", "embedding"), items, k, stored_items=True)
         # A question that cannot be answered leaves one row without a rank, which replaces older answers.
         rows = latest.select("question_id", "asked_at", "collection_id").join(answers, "question_id", "left")
         write_batch_once(rows, out_dir, batch_id)
