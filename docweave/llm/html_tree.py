@@ -1,9 +1,11 @@
-"""A small HTML reader: blocks of text in page order, and an outline of what surrounds the article."""
+"""A small HTML reader: blocks of text in page order, and an outline of what may be main text."""
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -31,6 +33,8 @@ APART_NAMES = frozenset(
     "login search pagination pager toolbar widget complementary contentinfo".split()
 )
 ARTICLE = frozenset(("article", "main"))
+#: What a pair of equal children counts in an alignment, more than any number of unequal ones.
+EQUAL = 1 << 32
 
 
 @dataclass
@@ -38,19 +42,39 @@ class Node:
     tag: str
     apart: bool
     article: bool
+    named: bool = False
+    above: Node | None = field(default=None, repr=False, compare=False)
+    path: int = 0
     children: list[Node] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
 
 
-def _marks_apart(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in APART or tag == "header" and not in_article:
-        return True
+def _apart_by_element(tag: str, in_article: bool) -> bool:
+    return tag in APART or tag == "header" and not in_article
+
+
+def _apart_by_name(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("body", "html", *ARTICLE):
         return False
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
     return not APART_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+def _below(above: Node, tag: str, attributes: str = "") -> Node:
+    """A new last child of ``above``."""
+    apart = above.apart or _apart_by_element(tag, above.article)
+    path = crc32(f"/{tag}".encode("utf-8", "surrogatepass"), above.path)
+    node = Node(tag, apart, above.article or tag in ARTICLE, _apart_by_name(tag, attributes), above, path)
+    above.children.append(node)
+    return node
+
+
+def _set_apart_by_name(nodes: list[Node]) -> None:
+    """Set apart the blocks whose names say so."""
+    for node in nodes[1:]:
+        node.apart = node.apart or node.above.apart or node.named
+
+
 def read_blocks(source: str) -> tuple[Node, list[Node]]:
     """The tree of block elements and all its nodes in page order; inline markup leaves only its text.
 
@@ -81,7 +105,7 @@ def read_blocks(source: str) -> tuple[Node, list[Node]]:
         if not known:
             if tag in ("br", "td", "th") or tag in VOID:
                 open_text.text.append(" ")
-            elif closing or not _marks_apart(tag, attributes, stack[-1].article):
+            elif closing or not _apart_by_name(tag, attributes):
                 continue
             if tag in VOID or closing or tag in ("td", "th"):
                 continue
@@ -94,18 +118,15 @@ def read_blocks(source: str) -> tuple[Node, list[Node]]:
             # A new block ends an open paragraph, a new item the one before it.
             if stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "dt", "dd", "tr"):
                 stack.pop()
-            above = stack[-1]
-            node = Node(tag, above.apart or _marks_apart(tag, attributes, above.article), above.article or tag in ARTICLE)
-            above.children.append(node)
+            node = _below(stack[-1], tag, attributes)
             nodes.append(node)
             open_text = node
             if tag not in VOID:
                 stack.append(node)
                 continue
-        above = stack[-1]
-        open_text = Node("", above.apart, above.article)
-        above.children.append(open_text)
+        open_text = _below(stack[-1], "")
         nodes.append(open_text)
+    _set_apart_by_name(nodes)
     return root, nodes
 
 
@@ -114,43 +135,84 @@ def block_text(node: Node) -> str:
     return " ".join(html.unescape("".join(node.text)).split())
 
 
-def node_key(tag: str, text: str) -> int:
-    return crc32(f"{tag}\n{text}".encode("utf-8", "surrogatepass"))
+def node_key(node: Node, text: str) -> int:
+    """A key of the text and of the elements around it."""
+    return crc32(f"\n{text}".encode("utf-8", "surrogatepass"), node.path)
+
+
+def marks_article(nodes: list[Node]) -> bool:
+    return any(n.article and not n.apart for n in nodes)
 
 
-Outline = list  # [tag, key of the own text, children]
+Outline = list  # [tag, key of the own text, children, key of all text inside]
 
 
-def outline(node: Node) -> Outline:
-    """The tree around the article as tags and text keys; the article itself is a leaf."""
-    text = "" if node.article else block_text(node)
-    inner = [] if node.article else [outline(c) for c in node.children if c.tag or c.text]
-    return [node.tag, node_key(node.tag, text) if text else 0, inner]
+def outline(node: Node, marked: bool = False) -> Outline:
+    """The tree of what may be main text, as tags and text keys; in ``marked`` pages only articles may."""
+    text = "" if node.apart or marked and not node.article else block_text(node)
+    inner = [x for c in node.children if not c.apart and ((x := outline(c, marked))[1] or x[2])]
+    key = node_key(node, text) if text else 0
+    return [node.tag, key, inner, crc32(repr([x[3] for x in inner]).encode(), key) if inner else key]
+
+
+def text_keys(tree: Outline) -> set[int]:
+    found, left = set(), [tree]
+    while left:
+        node = left.pop()
+        found.add(node[1])
+        left += node[2]
+    return found - {0}
+
+
+def _partners(left: list[Outline], right: list[Outline]) -> Iterator[tuple[int, int]]:
+    """Pairs of two runs in order: members with the same text, if it occurs once in each, and between those by position."""
+    once = [{k for k, n in Counter(x[3] for x in run).items() if n == 1} for run in (left, right)]
+    at = {x[3]: i for i, x in enumerate(left) if x[3] in once[0] & once[1]}
+    # The longest rising chain of places in ``left``.
+    ends, chains = [], []
+    for j, x in enumerate(right):
+        if (i := at.get(x[3])) is not None:
+            n = bisect_left(ends, i)
+            ends[n:n + 1], chains[n:n + 1] = [i], [(i, j, chains[n - 1] if n else None)]
+    equal, link = [(len(left), len(right))], chains[-1] if chains else None
+    while link:
+        equal.append(link[:2])
+        link = link[2]
+    i = j = 0
+    for a, b in reversed(equal):
+        yield from zip(range(i, a), range(j, b), strict=False)
+        if a < len(left):
+            yield a, b
+        i, j = a + 1, b + 1
 
 
 def aligned(model: Outline, page: Outline, place: str = "") -> Iterator[tuple[str, int]]:
     """Simple tree matching: the place in ``model`` of each node of ``page`` that has a counterpart, with its text key.
 
-    Roots match if their tags do.  Children match in order so that most of them find
-    a partner; neighbours with the same tag, such as the items of a list, are one run
-    whose members pair up by position.
+    Roots match if their tags do.  Children match in order so that most of those with
+    equal text, and then most of all, find a partner; neighbours with the same tag, such
+    as the items of a list, are one run.
     """
     if model[0] != page[0]:
         return
     if page[1]:
         yield place, page[1]
     left, right = ([list(g) for _, g in groupby(x[2], key=lambda c: c[0])] for x in (model, page))
+    left_keys, right_keys = ([{c[3] for c in run} for run in side] for side in (left, right))
+
+    def worth(i: int, j: int) -> int:
+        return min(len(left[i]), len(right[j])) + EQUAL * len(left_keys[i] & right_keys[j])
+
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     for i in range(len(left) - 1, -1, -1):
         for j in range(len(right) - 1, -1, -1):
-            both = min(len(left[i]), len(right[j])) + best[i + 1][j + 1] if left[i][0][0] == right[j][0][0] else 0
+            both = worth(i, j) + best[i + 1][j + 1] if left[i][0][0] == right[j][0][0] else 0
             best[i][j] = max(both, best[i + 1][j], best[i][j + 1])
     i = j = 0
     while i < len(left) and j < len(right):
-        same = left[i][0][0] == right[j][0][0]
-        if same and best[i][j] == min(len(left[i]), len(right[j])) + best[i + 1][j + 1]:
-            for k, (a, b) in enumerate(zip(left[i], right[j], strict=False)):
-                yield from aligned(a, b, f"{place}/{i}.{k}")
+        if left[i][0][0] == right[j][0][0] and best[i][j] == worth(i, j) + best[i + 1][j + 1]:
+            for a, b in _partners(left[i], right[j]):
+                yield from aligned(left[i][a], right[j][b], f"{place}/{i}.{a}")
             i, j = i + 1, j + 1
         elif best[i + 1][j] >= best[i][j + 1]:
             i += 1

@@ -1,10 +1,11 @@
 """The main text of web pages, by a wrapper learnt from all pages of a host.
 
-The trees of a host's pages are aligned with one of them by simple tree matching.
-A node whose text stays the same on most pages is part of the template; what varies
-is content.  Parts that HTML itself sets apart (menus, forms, adverts and so on) never
-count, and where a page marks its article, only the article counts, however often its
-paragraphs occur elsewhere.
+The trees of a host's pages are aligned by simple tree matching with the page that
+holds most of what they share.  A node whose text stays the same on most pages is part
+of the template, inside an article too; what varies is content.  Parts that HTML itself
+sets apart (menus, forms, adverts and so on) never count, and where a page marks its
+article, only the article counts.  Pages with the same content count once, so an article
+is no template for being published under many addresses.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.html_tree import Node, aligned, block_text, node_key, outline, read_blocks
+from docweave.llm.html_tree import Node, aligned, block_text, marks_article, node_key, outline, read_blocks, text_keys
 from docweave.plans.joins import bounded_broadcast
 from docweave.session import ship_package
 
@@ -27,48 +28,63 @@ BROADCAST_HOSTS = 5_000
 
 
 def main_text(nodes: list[Node], template: set[int]) -> str:
-    """The article's blocks, or without a marked article all varying ones, two line breaks between them."""
-    marked = any(n.article and not n.apart for n in nodes)
-    blocks = []
-    for node in nodes:
-        if node.apart or not node.text or marked and not node.article:
-            continue
-        text = block_text(node)
-        if text and (marked or node_key(node.tag, text) not in template):
-            blocks.append(text)
-    return "\n\n".join(blocks)
+    """The varying blocks, of the article if one is marked, two line breaks between them.
+
+    A marked article without any varying block is given whole.
+    """
+    marked = marks_article(nodes)
+    blocks = [(n, block_text(n)) for n in nodes if n.text and not n.apart and (n.article or not marked)]
+    varying = [text for node, text in blocks if text and node_key(node, text) not in template]
+    return "\n\n".join(varying or [text for _, text in blocks if text and marked])
 
 
 def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        trees = [json.dumps(outline(read_blocks(h.as_py())[0])) if h.is_valid else None for h in batch["html"]]
-        yield pa.RecordBatch.from_arrays([batch["host"], pa.array(trees, pa.string())], names=["host", "tree"])
+        trees = []
+        for page in batch["html"]:
+            root, nodes = read_blocks(page.as_py())
+            trees.append(outline(root, marks_article(nodes)))
+        yield pa.RecordBatch.from_arrays(
+            [batch["host"], pa.array(map(json.dumps, trees), pa.string()), pa.array([sorted(text_keys(t)) for t in trees], pa.list_(pa.int64()))],
+            names=["host", "tree", "keys"],
+        )
 
 
 def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         host, place, key = [], [], []
-        for name, tree, model in zip(*(batch[c].to_pylist() for c in ("host", "tree", "model")), strict=True):
+        for name, tree, model, shared in zip(*(batch[c].to_pylist() for c in ("host", "tree", "model", "shared")), strict=True):
+            shared = set(shared)
             for where, text in aligned(json.loads(model), json.loads(tree)):
-                host.append(name)
-                place.append(where)
-                key.append(text)
+                if text in shared:
+                    host.append(name)
+                    place.append(where)
+                    key.append(text)
         yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(place, pa.string()), pa.array(key, pa.int64())],
                                          names=["host", "place", "key"])
 
 
 def learn_templates(pages: DataFrame) -> DataFrame:
     """``(host, template)``: the keys of the nodes that stay the same on a host's pages, from ``(host, html)`` rows."""
-    trees = pages.where("host is not null and html is not null").mapInArrow(_outlined, "host string, tree string").checkpoint()
-    models = trees.groupBy("host").agg(F.min("tree").alias("model"), F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    models = bounded_broadcast(models, BROADCAST_HOSTS)
-    places = trees.join(models, "host").select("host", "tree", "model").mapInArrow(_matched, "host string, place string, key long")
-    counted = places.groupBy("host", "place", "key").agg(F.count("*").alias("n"))
-    return (
-        counted.join(models.select("host", "pages"), "host")
-        .where((F.col("n") >= LEAST_PAGES) & (F.col("n") * 2 > F.col("pages")))
-        .groupBy("host").agg(F.collect_set("key").alias("template"))
+    trees = (
+        pages.where("host is not null and html is not null")
+        .mapInArrow(_outlined, "host string, tree string, keys array<long>").distinct().checkpoint()
     )
+    sizes = bounded_broadcast(trees.groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES), BROADCAST_HOSTS)
+    on_most = (F.col("n") >= LEAST_PAGES) & (F.col("n") * 2 > F.col("pages"))
+    # Only texts that most pages have can stay the same in one place; the model is the page with most of them.
+    shared = (
+        trees.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
+        .join(sizes, "host").where(on_most)
+        .groupBy("host").agg(F.first("pages").alias("pages"), F.collect_set("key").alias("shared"))
+    )
+    shared = bounded_broadcast(shared, BROADCAST_HOSTS)
+    held = F.size(F.array_intersect("keys", "shared"))
+    models = trees.join(shared, "host").groupBy("host").agg(F.max(F.struct(held.alias("held"), "tree"))["tree"].alias("model"))
+    models = bounded_broadcast(models.join(shared, "host"), BROADCAST_HOSTS)
+    places = trees.join(models, "host").select("host", "tree", "model", "shared").mapInArrow(_matched, "host string, place string, key long")
+    counted = places.groupBy("host", "place", "key").agg(F.count("*").alias("n"))
+    return counted.join(shared, "host").where(on_most).groupBy("host").agg(F.collect_set("key").alias("template"))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -221,6 +221,18 @@ def test_main_text(spark):
     assert [got[10 + i].text for i in range(4)] == [f"Story {i}" for i in range(4)]
 
 
+def test_constant_slots_inside_articles(spark):
+    # Made-up pages: a notice after a varying number of paragraphs, a stub page, and one article under many addresses.
+    note = "<p>This text may be quoted freely.</p>"
+    pages = [("a", f"<article><h1>Title {i}</h1>{''.join(f'<p>Part {i} {k}</p>' for k in range(i + 1))}{note}</article>") for i in range(5)]
+    pages += [("b", f"<ul><li>Start</li><li>Shop</li></ul><div><p>Story {i}</p></div>") for i in range(5)] + [("b", "<p>Not found</p>")]
+    pages += [("c", "<article><h1>Same</h1><p>Everywhere</p></article>")] * 5
+    rows = [(i, f"http://{host}.example/{i}", f"<html><body>{body}</body></html>") for i, (host, body) in enumerate(pages)]
+    got = [r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    assert got[:5] == ["\n\n".join([f"Title {i}", *(f"Part {i} {k}" for k in range(i + 1))]) for i in range(5)]
+    assert got[5:] == [f"Story {i}" for i in range(5)] + ["Not found"] + ["Same\n\nEverywhere"] * 5
+
+
 def test_alignment_skips_what_a_page_lacks():
     tree = lambda html: html_tree.outline(html_tree.read_blocks(html)[0])
     a, b = tree("<div>x</div><ul><li>1<li>2</ul><p>end</p>"), tree("<ul><li>1</ul><p>end</p>")
