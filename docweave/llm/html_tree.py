@@ -25,7 +25,7 @@ BLOCKS = frozenset(
 )
 #: Elements that never belong to an article.
 APART = frozenset("head nav footer aside form button select dialog menu".split())
-#: Words in a class, id or role that mark such parts whatever their element.
+#: Words in a class, id or role that mark such parts whatever their element, unless they wrap the page's article.
 APART_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr "
     "notice notices alert sidebar side menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus "
@@ -69,10 +69,33 @@ def _below(above: Node, tag: str, attributes: str = "") -> Node:
     return node
 
 
+def _named_around(node: Node) -> list[Node]:
+    found = []
+    while node := node.above:
+        if node.named:
+            found.append(node)
+    return found
+
+
 def _set_apart_by_name(nodes: list[Node]) -> None:
-    """Set apart the blocks whose names say so."""
+    """Set apart the blocks whose names say so, but not those around the page's article.
+
+    Comments and teasers may be articles too.  The page's own is ``main`` or else lies
+    in the fewest named blocks; of several such, it is the longest.
+    """
+    articles: list[tuple[Node, list[str]]] = []
+    for node in nodes:
+        if node.article and not node.apart:
+            if not node.above.article:
+                articles.append((node, []))
+            articles[-1][1].extend(node.text)
+    ranks = []
+    for node, text in articles:
+        around, length = _named_around(node), len("".join(text).strip())
+        ranks.append((length > 0, node.tag == "main", -len(around), length, around))
+    wrappers = {id(n) for n in max(ranks, key=lambda r: r[:4])[4]} if ranks else set()
     for node in nodes[1:]:
-        node.apart = node.apart or node.above.apart or node.named
+        node.apart = node.apart or node.above.apart or node.named and id(node) not in wrappers
 
 
 def read_blocks(source: str) -> tuple[Node, list[Node]]:

@@ -233,6 +233,17 @@ def test_constant_slots_inside_articles(spark):
     assert got[5:] == [f"Story {i}" for i in range(5)] + ["Not found"] + ["Same\n\nEverywhere"] * 5
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap">{}<div class="sidebar"><p>Links</p></div></div>',
+    '<div class="has-sidebar"><div id="main-menu-open">{}</div><div class="comments"><div class="reply"><article>A comment longer than the story</article></div></div></div>',
+    '<div class="related"><article>A teaser longer than the story</article></div>{}',
+])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_names_of_wrappers_leave_the_article(page, tag):
+    nodes = html_tree.read_blocks(page.format(f'<{tag}><p>Story</p><div class="share">Share</div></{tag}>'))[1]
+    assert page_text.main_text(nodes, set()) == "Story"
+
+
 def test_alignment_skips_what_a_page_lacks():
     tree = lambda html: html_tree.outline(html_tree.read_blocks(html)[0])
     a, b = tree("<div>x</div><ul><li>1<li>2</ul><p>end</p>"), tree("<ul><li>1</ul><p>end</p>")
