@@ -8,35 +8,45 @@ at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docweave.llm import credentials, decontaminate, jobs, mixing, near_text, toxicity
-from docweave.plans.joins import bounded_broadcast
+from docweave.plans.joins import bounded_broadcast, with_row_key
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
-# Ids up to this number are sent to every task, 8 bytes each; beyond it the join shuffles.
-BROADCAST_IDS = 1_000_000
+# Row keys up to this number are sent to every task, 8 bytes each; beyond it the join shuffles.
+BROADCAST_KEYS = 1_000_000
+#: The column that tells rows apart inside a stage, as ids may be missing or repeated.
+KEY = "_key"
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows with one of these ids; a row without an id stays."""
-    return docs.join(bounded_broadcast(ids.select("doc_id").distinct(), BROADCAST_IDS), "doc_id", "left_anti").select(*docs.columns)
+def _without(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keyed`` less the rows with one of these keys, and without the key column."""
+    return keyed.join(bounded_broadcast(keys.select(KEY).distinct(), BROADCAST_KEYS), KEY, "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are not judged toxic."""
-    judged = toxicity.classify_toxicity(docs, read_table(spark, root, "labels"), jobs.toxicity_categories())
-    return _without(docs, judged.where("toxic"))
+    keyed = with_row_key(docs, KEY)
+    labels = keyed.select(KEY, "doc_id").join(read_table(spark, root, "labels"), "doc_id").drop("doc_id").checkpoint()
+    return _without(keyed, toxicity.classify_toxicity(keyed, labels, jobs.toxicity_categories(), id_col=KEY).where("toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, near_text.near_duplicates(docs).where("not kept"))
+    """Of each group that shares four fifths of its five-word shingles, the document with the smallest id."""
+    keyed = with_row_key(docs, KEY)
+    copies = near_text.near_duplicates(keyed, id_col=KEY).where("not kept").select(KEY, F.col("component_id").alias("_group")).checkpoint()
+    members = copies.unionByName(copies.select(F.col("_group").alias(KEY), "_group").distinct())
+    members = keyed.select(KEY, "doc_id").join(bounded_broadcast(members, BROADCAST_KEYS), KEY).checkpoint()
+    first = members.groupBy("_group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", KEY))[KEY].alias("_first"))
+    return _without(keyed, members.join(first, "_group").where(F.col(KEY) != F.col("_first")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, decontaminate.find_benchmark_items(docs, read_table(spark, root, "benchmark")))
+    keyed = with_row_key(docs, KEY)
+    return _without(keyed, decontaminate.find_benchmark_items(keyed, read_table(spark, root, "benchmark"), id_col=KEY))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from docweave.plans.joins import with_row_key
 
 from docweave.session import ship_package
 
@@ -134,16 +135,13 @@ def secret_digests(found: DataFrame) -> DataFrame:
     )
 
 
-def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[secret]") -> DataFrame:
     """``docs`` with every reported span of ``text_col`` replaced by ``mask``; columns and rows stay as they are.
 
-    Rows that repeat an id have the spans of all its texts masked where they fit.
+    Every row is masked by its own spans, whether or not it has an id or shares it.
     """
-    spans = (
-        find_secrets(docs, id_col, text_col).where(F.size("spans") > 0)
-        .select(F.col(id_col).alias("_id"), F.explode("spans").alias("s"))
-        .groupBy("_id").agg(F.array_sort(F.collect_set("s")).alias("_spans"))
-    )
+    keyed = with_row_key(docs, "_key")
+    spans = find_secrets(keyed, "_key", text_col).where(F.size("spans") > 0).withColumnRenamed("spans", "_spans")
     start = lambda acc, s: F.greatest(acc["at"], s["start"])
     covered = F.aggregate(
         "_spans",
@@ -156,8 +154,7 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         ),
         lambda acc: F.concat(acc["text"], F.substring(text_col, acc["at"] + 1, F.length(text_col))),
     )
-    joined = docs.join(spans, docs[id_col] == spans["_id"], "left")
-    return joined.select(
-        *(F.when(F.col("_spans").isNull(), F.col(c)).otherwise(covered).alias(c) if c == text_col else docs[c]
+    return keyed.join(spans, "_key", "left").select(
+        *(F.when(F.col("_spans").isNull(), F.col(c)).otherwise(covered).alias(c) if c == text_col else F.col(c)
           for c in docs.columns)
     )

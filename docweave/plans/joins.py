@@ -46,6 +46,19 @@ def with_row_identity(df: DataFrame) -> DataFrame:
         return df.sparkSession.read.schema(df.schema).parquet(folder).withColumns(place)
 
 
+def with_row_key(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``, a whole number that no other row has, the same whenever the result is read.
+
+    It is made of the number of the row's file and its place there.
+    """
+    stored = with_row_identity(df)
+    # One short row per stored file: less than the file listing a scan holds on the driver.
+    files = [row["_file"] for row in stored.select("_file").distinct().orderBy("_file").collect()]
+    numbers = df.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    key = F.shiftleft("_number", 40) + F.col("_row")
+    return stored.join(F.broadcast(numbers), "_file").select(*df.columns, key.alias(name))
+
+
 def join_in_place(stored: DataFrame, marks: DataFrame, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
     """Join ``stored`` (see :func:`with_row_identity`) to ``marks`` on ``_file, _row`` without moving stored rows.
 

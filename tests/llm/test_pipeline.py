@@ -42,6 +42,21 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(got[i] == text[i] for i in got if i != 403)
 
 
+def test_rows_without_an_id_of_their_own(spark, folder, tmp_path):
+    # Made-up rows whose ids are missing or repeated: copies, a benchmark item, an insult and a credential.
+    root, text, toxic = folder
+    item = spark.read.parquet(f"{root}/benchmark.parquet").where("item_id = 1").first().text
+    plain, insult = text[0], text[min(toxic)]
+    rows = [(None, plain), (7, plain), (7, plain), (None, f"x {item} y"), (None, insult), (7, "password=hunter2hunter2"), (None, "token=hunter2hunter2")]
+    rows += [(i, text[i]) for i in text if i < 300 and i != 7 and text[i] not in (plain, insult)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, root).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    odd = [tuple(r) for r in docs.where("doc_id is null or doc_id = 7").collect()]
+    assert sorted(odd, key=str) == [(7, "[secret]"), (7, plain), (None, "[secret]")]
+
+
 def test_stages_keep_the_columns_of_documents(spark, folder):
     docs = spark.read.parquet(f"{folder[0]}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
