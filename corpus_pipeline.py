@@ -55,8 +55,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents with the number of copies that brings each source to its target."""
-    return mixing.mix_sources(docs)
+    """Every document as often as brings its source to its target: up to three rows, or none."""
+    mixed = mixing.mix_sources(docs).where("copies > 0")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("_copy")
 
 
 STAGES = [

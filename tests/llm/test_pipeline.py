@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 import pytest
+from docweave.llm import mixing
 
 
 @pytest.fixture(scope="module")
@@ -33,13 +35,20 @@ def folder(spark, tmp_path_factory):
     return root, text, toxic
 
 
-def test_every_stage_takes_effect(spark, folder):
+def test_every_stage_takes_effect(spark, folder, tmp_path):
     root, text, toxic = folder
-    result = corpus_pipeline.run(spark, root)
-    got = {r.doc_id: r.text for r in result.collect()}
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, root).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    got = {r.doc_id: r.text for r in docs.collect()}
     assert set(got) == set(text) - toxic - {400, 401, 402}
     assert got[403].endswith(" [secret]") and "hunter2" not in got[403]
     assert all(got[i] == text[i] for i in got if i != 403)
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
+    mixed = Counter(r.doc_id for r in corpus_pipeline.run(spark, root).collect())
+    assert set(copies) == set(got) and {0, 1} < set(copies.values())
+    assert mixed == {i: n for i, n in copies.items() if n}
 
 
 def test_rows_without_an_id_of_their_own(spark, folder, tmp_path):
