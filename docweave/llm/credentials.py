@@ -2,9 +2,8 @@
 
 Keyword assignments, access keys and long hexadecimal strings are reported by
 themselves.  A login name, a bare random-looking string or a service address says
-little alone; such weak parts are reported when an interval join finds the parts that
-complete them within reach, inside the same scope (a stretch of text without blank
-lines).
+little alone; such weak parts are reported when a join finds the parts that complete
+them in the same scope (a stretch of text without blank lines), however far away.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from docweave.plans.joins import with_row_key
 
+from docweave.plans.joins import with_row_key
 from docweave.session import ship_package
 
 #: Forms that are reported alone, in the order in which kinds are listed, with the least length of the group that counts.
@@ -30,15 +29,13 @@ CERTAIN = {
 WEAK = {
     "login": (r"""(?i:\b(?:user(?:name)?|login|client_id|account)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9_.@-]{3,})""", 0, 0),
     "random": (r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])", 0, 0),
-    "address": (r"(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|s3|redis|mongodb)://[^\s\"'<>]{3,200}", 0, 0),
+    "address": (r"(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|s3|redis|mongodb)://[^\s\"'<>]{3,}", 0, 0),
 }
 KINDS = (*CERTAIN, *WEAK)
 #: The part of a credential that each kind is.
 ROLE = {"assign": "secret", "hex": "secret", "random": "secret", "access": "name", "login": "name", "address": "place"}
-#: The parts that must be near before a weak kind is reported.
+#: The parts that must be in the same scope before a weak kind is reported.
 NEEDS = {"login": ("secret",), "random": ("name",), "address": ("name", "secret")}
-#: Characters between the starts of parts that belong together.
-REACH = 200
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("scope", pa.int32())]))
 
@@ -85,22 +82,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .checkpoint()
     )
     parts = found.select("row", F.explode("parts").alias("p")).select("row", "p.*")
-    roles = F.create_map(*(F.lit(x) for i, k in enumerate(KINDS) for x in (i, ROLE[k])))
-    near = parts.select("row", "scope", F.col("start").alias("at"), roles[F.col("kind")].alias("role"),
-                        F.floor(F.col("start") / REACH).alias("bin"))
-    weak = parts.where(_one_of(tuple(WEAK), "kind")).withColumn(
-        "bin", F.explode(F.sequence(F.floor(F.col("start") / REACH) - 1, F.floor(F.col("start") / REACH) + 1))
-    )
-    one = ["row", "start", "kind", "end"]
-    met = weak.join(near, ["row", "scope", "bin"]).where(F.abs(F.col("start") - F.col("at")) <= REACH)
+    roles = {role: tuple(k for k in KINDS if ROLE[k] == role) for role in ROLE.values()}
+    scopes = parts.groupBy("row", "scope").agg(*(F.bool_or(_one_of(kinds, "kind")).alias(role) for role, kinds in roles.items()))
+    met = parts.where(_one_of(tuple(WEAK), "kind")).join(scopes, ["row", "scope"])
     complete = F.lit(False)
     for name, needs in NEEDS.items():
         here = F.col("kind") == KINDS.index(name)
         for role in needs:
-            here &= F.array_contains("roles", role)
+            here &= F.col(role)
         complete |= here
     linked = (
-        met.groupBy(*one).agg(F.collect_set("role").alias("roles")).where(complete)
+        met.where(complete)
         .groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("linked"))
     )
     certain = F.transform(

@@ -165,6 +165,16 @@ def test_secrets_and_their_parts(spark):
     assert masked == texts | {1: "é [secret]' [secret]\n[secret]", 6: "[secret]\n[secret] [secret]", 7: "login: alice\n\n[secret]"}
 
 
+def test_parts_far_apart_in_one_scope(spark):
+    # All credentials here are made up for the test.
+    name, secret, address = "AKIA" + "Q7" * 8, "aB3/" * 10, "https://db.example.com/" + "x" * 500
+    text = f"aws_access_key_id={name}\naws_session_token={'Zz09' * 150}\naws_secret_access_key={secret}\n{address} end"
+    docs = spark.createDataFrame([(1, text), (2, text.replace("\naws_secret", "\n\naws_secret"))], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in credentials.find_secrets(docs).collect()}
+    found = lambda i: [text[s.start : s.end] for s in got[i] if s.kind >= len(credentials.CERTAIN)]
+    assert found(1) == [secret, address] and found(2) == []
+
+
 def test_benchmark_items_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards quietly box"
     edited = item.replace("lazy", "lzy").replace("seven", "sevem")
