@@ -22,8 +22,6 @@ from docweave.session import ship_package
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
-#: Turns rendered before the current one; a template may look back this far.
-CONTEXT = 8
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _CONTROL = re.compile(r"<(\\*)\|")
@@ -45,18 +43,24 @@ def marked_turns(turns: Sequence[Turn]) -> str:
     return "".join(f"{TURN_START}{escape(role)}\n{escape(text)}{TURN_END}\n" for role, text in turns)
 
 
+#: Templates that need only the last few turns before the current one may say how many.
+marked_turns.context = 1
+
+
 def turn_span(template: Template, before: Sequence[Turn], turn: Turn) -> tuple[str, int, int, bool]:
     """What ``turn`` adds to the output, where its text begins and ends in that, and whether history changed."""
     shorter = template(before) if before else ""
     longer = template([*before, turn])
     shared = len(shorter) if longer.startswith(shorter) else len(os.path.commonprefix([shorter, longer]))
     one, other = (template([*before, (turn[0], probe)]) for probe in "01")
+    if one == other:  # the template leaves the text out
+        return longer[shared:], 0, 0, shared < len(shorter)
     start = len(os.path.commonprefix([one, other]))
     after = len(os.path.commonprefix([one[::-1], other[::-1]]))
     return longer[shared:], max(0, start - shared), len(longer) - after - shared, shared < len(shorter)
 
 
-def _rendered(template: Template, trained: Sequence[str], context: int):
+def _rendered(template: Template, trained: Sequence[str], context: int | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, before, number = object(), [], 0
         for batch in batches:
@@ -68,14 +72,16 @@ def _rendered(template: Template, trained: Sequence[str], context: int):
                 turn = (role or "", text or "")
                 piece, start, end, rewrites = turn_span(template, before, turn)
                 rows.append((key, number, piece, start, end, turn[0] in trained, rewrites))
-                before, number = [*before, turn][-context:], number + 1
+                before.append(turn)
+                if context is not None:
+                    del before[: max(0, len(before) - context)]
+                number += 1
             yield pd.DataFrame(rows, columns=["conv", "number", "piece", "text_start", "text_end", "trained", "rewrites"])
 
     return run
 
 
-def format_chats(turns: DataFrame, template: Template = marked_turns, trained: Sequence[str] = ("assistant",),
-                 context: int = CONTEXT) -> DataFrame:
+def format_chats(turns: DataFrame, template: Template = marked_turns, trained: Sequence[str] = ("assistant",)) -> DataFrame:
     """One row per turn: its ``conv`` and ``number``, the ``piece`` of output it adds, and its loss mask.
 
     The pieces of a conversation in order are its formatted text.  The loss falls on
@@ -85,9 +91,11 @@ def format_chats(turns: DataFrame, template: Template = marked_turns, trained: S
     stay and give repeated turns.  A null role or text counts as empty; rows without
     ``conv_id`` are one conversation.  An empty table gives an empty result.
 
-    Rows of a conversation stay together, in order, in one partition.  They stream
-    through the renderer, which holds ``context`` turns, so a conversation may have
-    any length.
+    Rows of a conversation stay together, in order, in one partition.  Each turn is
+    rendered after all turns before it, which takes time with the square of their number.
+    A template whose output for a turn depends on a few turns before it at most can bear
+    that number as its attribute ``context``; then only those are held and rendered, and
+    a conversation may have any length.
     """
     ship_package(turns.sparkSession)
     kind = turns.schema["conv_id"].dataType.simpleString()
@@ -96,7 +104,7 @@ def format_chats(turns: DataFrame, template: Template = marked_turns, trained: S
         .repartition("conv")
         .sortWithinPartitions("conv", "turn", "role", "text")
         .mapInPandas(
-            _rendered(template, tuple(trained), context),
+            _rendered(template, tuple(trained), getattr(template, "context", None)),
             f"conv {kind}, number long, piece string, text_start int, text_end int, trained boolean, rewrites boolean",
         )
     )

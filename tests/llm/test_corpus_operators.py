@@ -217,6 +217,21 @@ def test_chats_read_back(spark):
     assert changed == 29
 
 
+def test_templates_see_all_earlier_turns(spark):
+    # Made-up turns, user and assistant in alternation.
+    turns = [(1, i, "assistant" if i % 2 else "user", f"<{i}>") for i in range(30)]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+
+    def numbered(turns):
+        assert turns[0][0] == "user"
+        return "".join(f"{i}:{text};" for i, (_, text) in enumerate(turns[:20]))
+
+    got = chat.format_chats(df, template=numbered).orderBy("number").collect()
+    assert [r.piece for r in got] == [f"{i}:<{i}>;" if i < 20 else "" for i in range(30)]
+    assert [r.piece[r.text_start : r.text_end] for r in got] == [f"<{i}>" if i < 20 else "" for i in range(30)]
+    assert not any(r.rewrites or r.text_end < 0 for r in got)
+
+
 def test_main_text(spark):
     page = ('<html><head><title>t</title></head><body><nav><a href="/">Home</a></nav><div class="side-bar ad">Buy</div>{}'
             "<form>Name<input></form><footer>(c)</footer></body></html>")
