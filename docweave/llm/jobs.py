@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import credentials, decontaminate, mixing, near_text, near_vectors, page_text, quality, repeats, toxicity
+from docweave.llm import (
+    credentials, decontaminate, language, mixing, near_text, near_vectors, page_text, quality, repeats, token_alignment, toxicity,
+)
 from docweave.sources.tables import read_table
 
 
@@ -62,3 +67,19 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once strings of 200 bytes that occur elsewhere are gone."""
     return repeats.remove_repeats(read_table(spark, root, "documents"))
+
+
+def _tokenizer_file(name: str, folder: str | None) -> bytes:
+    """A vocabulary file from ``folder`` on the driver, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def document_language(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Which language every document is in, learnt from those that say so."""
+    return language.predict_language(read_table(spark, root, "documents"), _tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers lie on each other in every document, and how usual each overlap is."""
+    files = (_tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(read_table(spark, root, "documents"), *files)
