@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from docweave.llm.quality import held_out
 from docweave.session import ship_package
 
 #: Each language is fitted to about this many of its labelled texts, drawn by a hash of their ids.
-FIT_ROWS = 5_000
-ROUNDS = 4
+FIT_ROWS = 1_000
+ROUNDS = 3
 #: Weight that every piece has in every language before any text is seen.
 PRIOR = 0.05
 #: For fitting, letter runs are cut after so many letters.
@@ -36,25 +36,54 @@ UNKNOWN_LANGUAGE = "und"
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
+def _step(hashes: np.ndarray | int, letters: np.ndarray) -> np.ndarray:
+    """The 64-bit hashes of strings that grow by one letter each."""
+    return (hashes + letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+
+
+def _letters(words: Sequence[str]) -> np.ndarray:
+    """A row of code points for each of some words of equal length."""
+    return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(words), -1).astype(np.uint64)
+
+
 @dataclass
 class Vocabulary:
-    """Piece numbers by their text; a word starts with ``▁``.  The last two numbers are an unknown letter and no piece."""
+    """The pieces that words are cut into; a word starts with ``▁``.
 
-    numbers: dict[str, int]
-    longest: int = field(init=False)
+    A piece's number is its place in the list.  The next two numbers are an unknown letter and no piece.
+    """
+
+    pieces: list[str]
 
     def __post_init__(self) -> None:
-        self.longest = max(map(len, self.numbers), default=1)
-        self.unknown, self.none = len(self.numbers), len(self.numbers) + 1
-
-    def cuts(self, words: Sequence[str], size: int) -> np.ndarray:
-        """For words of ``size`` characters, the piece in every span, by end and then by start."""
-        get, none, unknown, longest = self.numbers.get, self.none, self.unknown, self.longest
-        found = (
-            get(word[start:end], unknown if end - start == 1 else none)
-            for word in words for end in range(1, size + 1) for start in range(max(0, end - longest), end)
-        )
-        return np.fromiter(found, np.int32).reshape(len(words), -1)
+        self.unknown, self.none = len(self.pieces), len(self.pieces) + 1
+        self.longest = max(map(len, self.pieces), default=1)
+        hashes = np.zeros(len(self.pieces), np.uint64)
+        for size in range(1, self.longest + 1):
+            at = [i for i, piece in enumerate(self.pieces) if len(piece) == size]
+            for letters in _letters([self.pieces[i] for i in at]).T if at else ():
+                hashes[at] = _step(hashes[at], letters)
+        self.numbers = np.argsort(hashes).astype(np.int32)
+        self.hashes = hashes[self.numbers]
+        # Most strings are no pieces; their first hash bits tell so at once.
+        self.may_be = np.zeros(1 << 20, bool)
+        self.may_be[self.hashes >> np.uint64(44)] = True
+
+    def cuts(self, words: Sequence[str]) -> np.ndarray:
+        """For words of equal length, the piece of every length (from 1) at every start in every word."""
+        letters = _letters(words)
+        out = np.full((min(self.longest, letters.shape[1]), *letters.shape[::-1]), self.none, np.int32)
+        hashes = np.zeros_like(letters)
+        for length in range(1, len(out) + 1):
+            hashes = _step(hashes[:, : letters.shape[1] - length + 1], letters[:, length - 1 :])
+            word, start = np.nonzero(self.may_be[hashes >> np.uint64(44)])
+            sought = hashes[word, start]
+            at = np.minimum(np.searchsorted(self.hashes, sought), len(self.hashes) - 1)
+            found = self.hashes[at] == sought
+            if length == 1:
+                out[0] = self.unknown
+            out[length - 1, start[found], word[found]] = self.numbers[at[found]]
+        return out
 
 
 def read_vocabulary(model: bytes) -> Vocabulary:
@@ -64,23 +93,22 @@ def read_vocabulary(model: bytes) -> Vocabulary:
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = map(encoder.id_to_piece, range(encoder.get_piece_size()))
     letters = [p for p in dict.fromkeys(pieces) if p == p.lower() and (p == "▁" or WORD.fullmatch(p.removeprefix("▁")))]
-    return Vocabulary({p: i for i, p in enumerate(letters)})
+    return Vocabulary(letters)
 
 
-def forward(cuts: np.ndarray, size: int, longest: int, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward(cuts: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The summed chances of all ways to reach each place of the words, and the logarithms taken out of them.
 
     ``chances`` has a row per piece and a column per model.  Values near the smallest
     numbers are scaled up on the way, so a word may have any length.
     """
-    reached = np.zeros((size + 1, len(cuts), chances.shape[1]))
+    longest, size, words = cuts.shape
+    reached = np.zeros((size + 1, words, chances.shape[1]))
     reached[0] = 1
     taken = np.zeros(reached.shape[1:])
-    span = 0
     for end in range(1, size + 1):
-        for start in range(max(0, end - longest), end):
-            reached[end] += reached[start] * chances[cuts[:, span]]
-            span += 1
+        for length in range(1, min(longest, end) + 1):
+            reached[end] += reached[end - length] * chances[cuts[length - 1, end - length]]
         if reached[end].min(initial=1) < 1e-200:
             scale = reached[end].copy()
             taken += np.log(scale)
@@ -103,7 +131,7 @@ def log_likelihoods(words: list[str], vocabulary: Vocabulary, chances: np.ndarra
     out = np.zeros((len(words), chances.shape[1]))
     words = ["▁" + word for word in words]
     for size, places in by_length(words):
-        reached, taken = forward(vocabulary.cuts([words[i] for i in places], size), size, vocabulary.longest, chances)
+        reached, taken = forward(vocabulary.cuts([words[i] for i in places]), chances)
         out[places] = np.log(reached[size]) + taken
     return out
 
@@ -113,18 +141,17 @@ def expected_pieces(words: list[str], counts: np.ndarray, vocabulary: Vocabulary
     expected = np.zeros(len(chances))
     words = ["▁" + word for word in words]
     for size, places in by_length(words):
-        cuts = vocabulary.cuts([words[i] for i in places], size)
-        reached = forward(cuts, size, vocabulary.longest, chances[:, None])[0][:, :, 0]
+        cuts = vocabulary.cuts([words[i] for i in places])
+        reached = forward(cuts, chances[:, None])[0][:, :, 0]
         # The same from the end: the summed chances of all ways to go on from each place.
         onward = np.zeros_like(reached)
         onward[size] = counts[places] / reached[size]
-        span = cuts.shape[1]
-        for end in range(size, 0, -1):
-            for start in range(end - 1, max(0, end - vocabulary.longest) - 1, -1):
-                span -= 1
-                step = chances[cuts[:, span]] * onward[end]
-                onward[start] += step
-                expected += np.bincount(cuts[:, span], step * reached[start], len(chances))
+        for start in range(size - 1, -1, -1):
+            for length in range(1, min(len(cuts), size - start) + 1):
+                piece = cuts[length - 1, start]
+                used = chances[piece] * onward[start + length]
+                onward[start] += used
+                expected += np.bincount(piece, used * reached[start], len(chances))
     return expected
 
 

@@ -9,11 +9,13 @@ tokenizer's ends gives, by difference, how many of its tokens every token overla
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +29,23 @@ from docweave.session import new_run_dir, ship_package
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A pair of ids with at least one in so many of all links is common; so there are at most as many common pairs.
 COMMON_PAIRS = 200_000
-#: Texts are aligned in runs of about this many characters, which bounds what a task holds next to its longest text.
-RUN_CHARS = 4_000_000
+#: Texts are aligned in runs of about this many characters; a task remembers about so many aligned stretches.
+RUN_CHARS, REMEMBERED = 2_000_000, 300_000
+#: Text up to the next space that follows a word; white space before it belongs to it.
+STRETCH = re.compile(r".[^ ]*(?:(?<!\S) [^ ]*)*", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """One tokenizer: ``encode`` gives a text's ids, ``pieces`` the bytes of every id."""
+    """One tokenizer: ``encode`` gives the ids of each text, ``pieces`` the bytes of every id."""
 
-    encode: Callable[[str], list[int]]
+    encode: Callable[[list[str]], list[list[int]]]
     pieces: list[bytes]
 
 
 @lru_cache(maxsize=2)
 def byte_level_tokens(vocabulary: bytes) -> Tokens:
-    """A byte-level BPE tokenizer from the JSON text of its vocabulary; it encodes a space and the text.
+    """A byte-level BPE tokenizer from the JSON text of its vocabulary.
 
     The vocabulary writes printable bytes as themselves and the others as the characters
     from U+0100 on.  Its merges must be in the order of their ids, as the ids then rank them.
@@ -61,102 +65,146 @@ def byte_level_tokens(vocabulary: bytes) -> Tokens:
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, i in ranks.items():
         pieces[i] = piece
-    return Tokens(lambda text: encoding.encode_ordinary(" " + text), pieces)
+    return Tokens(lambda texts: [encoding.encode_ordinary(text) for text in texts], pieces)
 
 
 @lru_cache(maxsize=2)
 def piece_tokens(model: bytes) -> Tokens:
-    """A sentence-piece tokenizer from the bytes of its model file; it puts a space before the text itself."""
+    """A sentence-piece tokenizer from the bytes of its model file, for texts that begin with a space."""
     import sentencepiece
 
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = [
-        bytes([int(piece[3:5], 16)]) if encoder.is_byte(i) else piece.replace("▁", " ").encode()
-        for i, piece in enumerate(map(encoder.id_to_piece, range(encoder.get_piece_size())))
-    ]
-    return Tokens(lambda text: encoder.encode([text], num_threads=1)[0], pieces)
+    names = [encoder.id_to_piece(i) for i in range(encoder.get_piece_size())]
+    if any(re.search("[^▁]▁", name) for name in names):
+        raise ValueError("this model has pieces that go on after a space")
+    pieces = [bytes([int(n[3:5], 16)]) if encoder.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+    space = [encoder.piece_to_id("▁")]
 
+    def encode(texts: list[str]) -> list[list[int]]:
+        # The model puts a space before a text by itself, but not before an empty one.
+        found = encoder.encode([text[1:] for text in texts], num_threads=1)
+        return [ids if len(text) > 1 else space for text, ids in zip(texts, found, strict=True)]
 
-def common_values(first: list[int], second: list[int]) -> list[tuple[int, int]]:
-    """The places at which two ascending lists hold the same value, by galloping through the longer one."""
+    return Tokens(encode, pieces)
+
+
+def common_values(first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+    """The places, in each of two ascending lists, of the values that both hold; the shorter gallops through the longer."""
     if len(first) > len(second):
-        return [(i, j) for j, i in common_values(second, first)]
-    found, low, size = [], 0, len(second)
+        return common_values(second, first)[::-1]
+    found, matched, low, size = [], [], 0, len(second)
     for i, value in enumerate(first):
-        step = 1
-        while low + step <= size and second[low + step - 1] < value:
-            step *= 2
-        at = bisect_left(second, value, low + step // 2, min(low + step, size))
-        if at == size:
+        if low < size and second[low] < value:
+            step = 1
+            while low + step < size and second[low + step] < value:
+                step *= 2
+            low = bisect_left(second, value, low + step // 2 + 1, min(low + step, size))
+        if low == size:
             break
-        if second[at] == value:
-            found.append((i, at))
-        low = at
-    return found
+        if second[low] == value:
+            found.append(i)
+            matched.append(low)
+    return found, matched
 
 
-def _written_groups(cuts: list[tuple[int, int]], a: list[str], b: list[str]) -> str:
-    groups, i, j = [], 0, 0
-    for last_a, last_b in cuts:
-        groups.append(f"{','.join(a[i : last_a + 1])}|{','.join(b[j : last_b + 1])}")
-        i, j = last_a + 1, last_b + 1
-    return ";".join(groups)
+def overlaps(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first B token that each A token overlaps, and how many; ``*_end`` are the tokens' last offsets."""
+    # Ranks among B's ends: tokens that end by the start of an A token lie before it, the first to reach its end is the last.
+    first = np.r_[0, np.searchsorted(b_end, a_end[:-1], "right")]
+    return first, np.searchsorted(b_end, a_end, "left") - first + 1
 
 
-def linked_ids(a: np.ndarray, b: np.ndarray, a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of every pair of tokens whose byte ranges overlap; ``*_end`` are the tokens' last offsets."""
-    # B tokens that end by the start of an A token lie before it; the first that ends at or after its end is its last.
-    first = np.r_[0, np.searchsorted(b_end, a_end[:-1], "right")]
-    last = np.searchsorted(b_end, a_end, "left")
-    counts = last - first + 1
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(a, counts), b[np.repeat(first, counts) + within]
+def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of every range, one range after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+
+
+class _Aligner:
+    """Aligns texts by stretches that start at a space after a word; neither tokenizer merges across such a place.
+
+    Every stretch is aligned once and remembered.
+    """
+
+    def __init__(self, one: Tokens, two: Tokens) -> None:
+        self.tokens = one, two
+        self.sizes = [np.array([len(p) for p in t.pieces]) for t in self.tokens]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.groups: list[str] = []
+        #: Per stretch: A tokens, B tokens, groups, links, and 1 if a tokenizer does not give it back.
+        self.counts = np.zeros((0, 5), np.int64)
+        self.starts, self.pairs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _learn(self, stretches: list[str]) -> None:
+        ids = [t.encode(stretches) for t in self.tokens]
+        given = [[b"".join(map(t.pieces.__getitem__, x)) for x in found] for t, found in zip(self.tokens, ids, strict=True)]
+        failed = np.zeros(len(stretches), np.int64)
+        for i, (stretch, *back) in enumerate(zip(stretches, *given, strict=True)):
+            if not stretch.encode() == back[0] == back[1]:
+                failed[i], ids[0][i], ids[1][i] = 1, [], []
+        a, b = (np.fromiter(chain.from_iterable(found), np.int64) for found in ids)
+        n_a, n_b = (np.fromiter(map(len, found), np.int64, len(found)) for found in ids)
+        a_end, b_end = self.sizes[0][a].cumsum(), self.sizes[1][b].cumsum()
+        cuts = common_values(a_end.tolist(), b_end.tolist())
+        a_name, b_name, groups, i, j = list(map(str, a.tolist())), list(map(str, b.tolist())), [], 0, 0
+        for last_a, last_b in zip(*cuts, strict=True):
+            groups.append(f"{','.join(a_name[i : last_a + 1])}|{','.join(b_name[j : last_b + 1])}")
+            i, j = last_a + 1, last_b + 1
+        # Every stretch ends where a group ends.
+        group_end = np.searchsorted(np.array(cuts[0], np.int64), n_a.cumsum())
+        n_groups = np.diff(group_end, prepend=0)
+        self.groups += [";".join(groups[end - n : end]) for end, n in zip(group_end.tolist(), n_groups.tolist(), strict=True)]
+        first, times = overlaps(a_end, b_end) if len(a) else (a, a)
+        pairs = np.repeat(a, times) * len(self.sizes[1]) + b[_spread(first, times)]
+        link_end = np.r_[0, times.cumsum()][n_a.cumsum()]
+        n_links = np.diff(link_end, prepend=0)
+        self.places |= zip(stretches, range(len(self.places), len(self.places) + len(stretches)), strict=True)
+        self.counts = np.concatenate([self.counts, np.c_[n_a, n_b, n_groups, n_links, failed]])
+        self.starts = np.concatenate([self.starts, len(self.pairs) + link_end - n_links])
+        self.pairs = np.concatenate([self.pairs, pairs])
+
+    def align(self, texts: list[str]) -> Iterator[tuple]:
+        """Per text its counts, the digest of its groups, and its distinct linked pairs with how often each occurs."""
+        if len(self.places) > REMEMBERED:
+            self._forget()
+        parts = [STRETCH.findall(" " + text) if text else [] for text in texts]
+        self._learn(list({s for part in parts for s in part if s not in self.places}))
+        for part in parts:
+            at = np.fromiter(map(self.places.__getitem__, part), np.int64, len(part))
+            counts = self.counts[at].sum(axis=0)
+            if counts[4] or not part:
+                yield 0, 0, 0, 0, "", self.pairs[:0], self.pairs[:0]
+                continue
+            groups = ";".join([self.groups[i] for i in at.tolist()])
+            linked = self.pairs[_spread(self.starts[at], self.counts[at, 3])]
+            yield *counts[:4].tolist(), sha256(groups.encode()).hexdigest(), *np.unique(linked, return_counts=True)
 
 
 def _aligned(first_file: bytes, second_file: bytes):
-    """Per text its counts, the digest of its groups, and its distinct linked pairs with how often each occurs."""
+    def packed(rows: list[tuple], keys: pa.Array) -> pa.RecordBatch:
+        *counts, digest, pairs, times = zip(*rows, strict=True)
+        ends = pa.array(np.r_[0, np.cumsum([len(p) for p in pairs])], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [keys, *(pa.array(c, pa.int64()) for c in counts), pa.array(digest),
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pairs))),
+             pa.ListArray.from_arrays(ends, pa.array(np.concatenate(times), pa.int32()))],
+            names=["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"],
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = byte_level_tokens(first_file), piece_tokens(second_file)
-        a_size, b_size = (np.array([len(p) for p in t.pieces]) for t in (one, two))
-        a_name, b_name = ([str(i) for i in range(len(t.pieces))] for t in (one, two))
-
-        def align(text: str | None) -> tuple:
-            nothing = (0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32))
-            if not text:
-                return nothing
-            a, b, whole = one.encode(text), two.encode(text), b" " + text.encode()
-            if b"".join(map(one.pieces.__getitem__, a)) != whole or b"".join(map(two.pieces.__getitem__, b)) != whole:
-                return nothing
-            ids_a, ids_b = np.array(a), np.array(b)
-            a_end, b_end = np.cumsum(a_size[ids_a]), np.cumsum(b_size[ids_b])
-            cuts = common_values(a_end.tolist(), b_end.tolist())
-            groups = _written_groups(cuts, [a_name[i] for i in a], [b_name[i] for i in b])
-            linked_a, linked_b = linked_ids(ids_a, ids_b, a_end, b_end)
-            pairs, times = np.unique(linked_a * len(b_size) + linked_b, return_counts=True)
-            return (len(a), len(b), len(cuts), len(linked_a), sha256(groups.encode()).hexdigest(), pairs, times.astype(np.int32))
-
-        def packed(rows: list[tuple], keys: pa.Array) -> pa.RecordBatch:
-            *counts, digest, pairs, times = zip(*rows, strict=True)
-            ends = pa.array(np.r_[0, np.cumsum([len(p) for p in pairs])], pa.int32())
-            return pa.RecordBatch.from_arrays(
-                [keys, *(pa.array(c, pa.int64()) for c in counts), pa.array(digest),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pairs))),
-                 pa.ListArray.from_arrays(ends, pa.array(np.concatenate(times)))],
-                names=["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"],
-            )
-
+        aligner = _Aligner(byte_level_tokens(first_file), piece_tokens(second_file))
         for batch in batches:
-            rows, begun, held = [], 0, 0
+            texts, begun, held = [], 0, 0
             for text in batch["text"]:
-                text = text.as_py()
-                rows.append(align(text))
-                held += len(text or "")
+                texts.append(text.as_py() or "")
+                held += len(texts[-1])
                 if held >= RUN_CHARS:
-                    yield packed(rows, batch["key"].slice(begun, len(rows)))
-                    begun, rows, held = begun + len(rows), [], 0
-            if rows:
-                yield packed(rows, batch["key"].slice(begun, len(rows)))
+                    yield packed(list(aligner.align(texts)), batch["key"].slice(begun, len(texts)))
+                    begun, texts, held = begun + len(texts), [], 0
+            if texts:
+                yield packed(list(aligner.align(texts)), batch["key"].slice(begun, len(texts)))
 
     return run
 

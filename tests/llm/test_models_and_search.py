@@ -29,7 +29,7 @@ def made_text(rng: random.Random, lang: str, words: int) -> str:
 
 
 def test_forward_sums_all_segmentations():
-    vocabulary = language.Vocabulary({"▁": 0, "a": 1, "b": 2, "ab": 3, "▁a": 4, "ba": 5})
+    vocabulary = language.Vocabulary(["▁", "a", "b", "ab", "▁a", "ba"])
     chances = np.random.default_rng(1).random((8, 2))
     chances[vocabulary.none] = 0
 
@@ -37,8 +37,9 @@ def test_forward_sums_all_segmentations():
         if not word:
             yield 1.0
         for end in range(1, len(word) + 1):
-            piece = vocabulary.numbers.get(word[:end], vocabulary.unknown if end == 1 else None)
-            if piece is not None:
+            known = word[:end] in vocabulary.pieces
+            if known or end == 1:
+                piece = vocabulary.pieces.index(word[:end]) if known else vocabulary.unknown
                 yield from (chances[piece] * rest for rest in cut(word[end:]))
 
     words = ["a", "ab", "abba", "bab", "axb", "abab"]
@@ -50,7 +51,7 @@ def test_forward_sums_all_segmentations():
 
 
 def test_expected_pieces_add_up_to_the_words():
-    vocabulary = language.Vocabulary({"▁": 0, "a": 1, "b": 2, "ab": 3})
+    vocabulary = language.Vocabulary(["▁", "a", "b", "ab"])
     chances = np.array([0.2, 0.3, 0.1, 0.3, 0.1, 0.0])
     found = language.expected_pieces(["ab", "b"], np.array([2.0, 1.0]), vocabulary, chances)
     whole, parts = 0.3, 0.3 * 0.1
@@ -85,8 +86,8 @@ def test_common_values_equal_set_intersection():
     for size in (0, 1, 5, 200):
         a = sorted(rng.sample(range(400), size))
         b = sorted(rng.sample(range(400), rng.randint(0, 50)))
-        assert [a[i] for i, _ in token_alignment.common_values(a, b)] == sorted(set(a) & set(b))
-        assert all(a[i] == b[j] for i, j in token_alignment.common_values(a, b))
+        in_a, in_b = token_alignment.common_values(a, b)
+        assert [a[i] for i in in_a] == [b[j] for j in in_b] == sorted(set(a) & set(b))
 
 
 TEXTS = [
