@@ -16,7 +16,7 @@ cells it probes, with the same blocked kernel per cell.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,6 +115,7 @@ def blocked_top_k(
     queries_per_block: int = QUERIES_PER_BLOCK,
     decimals: int | None = None,
     stored_items: bool = False,
+    score: Callable = _top_k_scores,
 ) -> DataFrame:
     """Top ``k`` items per query by cosine similarity, within matching groups.
 
@@ -125,6 +126,8 @@ def blocked_top_k(
     1..k by score descending, ties by smaller item id.  With ``decimals``
     scores are rounded before they are ranked.  ``stored_items`` says that
     ``items`` is a plain read of a stored table, which needs no copy.
+    Another ``score`` may compare other kinds of ``vec``; it gets one shard and
+    one block, ``k`` and ``decimals``, and returns each query's best items.
     """
     ship_package(items.sparkSession)
     # Both inputs are read once for the per-group counts and once for scoring;
@@ -168,10 +171,10 @@ def blocked_top_k(
         .select(*keys, "query_id", "vec")
     )
 
-    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        return _top_k_scores(left, right, k, decimals)
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return score(left, right, k, decimals)
 
-    candidates = sharded.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInPandas(score, CANDIDATE_SCHEMA)
+    candidates = sharded.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInPandas(compare, CANDIDATE_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("item_id"))
     # One shuffle serves both the removal of repeats and the ranking.
     return (

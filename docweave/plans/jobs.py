@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.keys import content_hash
-from docweave.operators import changes, content, folder, freshness, items, retrieval, search, vectors
+from docweave.operators import changes, content, folder, freshness, items, keywords, retrieval, search, vectors
 from docweave.plans import layers
 from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index
 from docweave.session import new_run_dir
@@ -237,6 +237,21 @@ def index_search(spark, root):
     return search_index(_t(spark, root, "questions"), index_dir, retrieval.TRIGRAMS)
 
 
+def keyword_search(spark, root):
+    """Index items found by the words of each question."""
+    return keywords.keyword_search(_t(spark, root, "questions"), changes.index_as_of(_t(spark, root, "gold_changes")).checkpoint())
+
+
+def hybrid_search(spark, root):
+    """Sync an index, search it by words and by its stored vectors, and merge both rankings."""
+    index_dir, questions = new_run_dir(spark, "index"), _t(spark, root, "questions")
+    sync_index(_t(spark, root, "gold_changes"), index_dir, encoder=retrieval.TRIGRAMS)
+    return keywords.merge_rankings(
+        keywords.keyword_search(questions, read_snapshot(spark, index_dir), keywords.MERGED_DEPTH),
+        search_index(questions, index_dir, retrieval.TRIGRAMS, keywords.MERGED_DEPTH),
+    )
+
+
 def net_changes(spark, root):
     return changes.net_changes(_t(spark, root, "gold_changes"), NET_CHANGES_FROM, NET_CHANGES_TO)
 
