@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import json
 import re
 from bisect import bisect_left
 from collections import Counter
@@ -44,6 +45,8 @@ class Node:
     article: bool
     named: bool = False
     above: Node | None = field(default=None, repr=False, compare=False)
+    #: How many blocks around this one have a telling name.
+    around: int = 0
     path: int = 0
     children: list[Node] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
@@ -64,7 +67,8 @@ def _below(above: Node, tag: str, attributes: str = "") -> Node:
     """A new last child of ``above``."""
     apart = above.apart or _apart_by_element(tag, above.article)
     path = crc32(f"/{tag}".encode("utf-8", "surrogatepass"), above.path)
-    node = Node(tag, apart, above.article or tag in ARTICLE, _apart_by_name(tag, attributes), above, path)
+    around = above.around + above.named
+    node = Node(tag, apart, above.article or tag in ARTICLE, _apart_by_name(tag, attributes), above, around, path)
     above.children.append(node)
     return node
 
@@ -91,9 +95,9 @@ def _set_apart_by_name(nodes: list[Node]) -> None:
             articles[-1][1].extend(node.text)
     ranks = []
     for node, text in articles:
-        around, length = _named_around(node), len("".join(text).strip())
-        ranks.append((length > 0, node.tag == "main", -len(around), length, around))
-    wrappers = {id(n) for n in max(ranks, key=lambda r: r[:4])[4]} if ranks else set()
+        length = len("".join(text).strip())
+        ranks.append((length > 0, node.tag == "main", -node.around, length, node))
+    wrappers = {id(n) for n in _named_around(max(ranks, key=lambda r: r[:4])[4])} if ranks else set()
     for node in nodes[1:]:
         node.apart = node.apart or node.above.apart or node.named and id(node) not in wrappers
 
@@ -105,8 +109,11 @@ def read_blocks(source: str) -> tuple[Node, list[Node]]:
     """
     root = Node("html", False, False)
     stack, nodes, at = [root], [root], 0
-    open_text = root
+    open_text, opened, last_end = root, Counter(), source.rfind(">")
     while at < len(source):
+        if at > last_end:  # no tag ends after this
+            open_text.text.append(source[at:])
+            break
         m = _TOKEN.match(source, at)
         if m is None:  # a tag with an open quote: take its first character as text
             open_text.text.append("<")
@@ -133,19 +140,21 @@ def read_blocks(source: str) -> tuple[Node, list[Node]]:
             if tag in VOID or closing or tag in ("td", "th"):
                 continue
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if not depth:
+            if not opened[tag]:
                 continue
-            del stack[depth:]
+            while (ended := stack.pop().tag) != tag:
+                opened[ended] -= 1
+            opened[tag] -= 1
         else:
             # A new block ends an open paragraph, a new item the one before it.
             if stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "dt", "dd", "tr"):
-                stack.pop()
+                opened[stack.pop().tag] -= 1
             node = _below(stack[-1], tag, attributes)
             nodes.append(node)
             open_text = node
             if tag not in VOID:
                 stack.append(node)
+                opened[tag] += 1
                 continue
         open_text = _below(stack[-1], "")
         nodes.append(open_text)
@@ -170,12 +179,34 @@ def marks_article(nodes: list[Node]) -> bool:
 Outline = list  # [tag, key of the own text, children, key of all text inside]
 
 
-def outline(node: Node, marked: bool = False) -> Outline:
+def outline(nodes: list[Node], marked: bool = False) -> Outline:
     """The tree of what may be main text, as tags and text keys; in ``marked`` pages only articles may."""
-    text = "" if node.apart or marked and not node.article else block_text(node)
-    inner = [x for c in node.children if not c.apart and ((x := outline(c, marked))[1] or x[2])]
-    key = node_key(node, text) if text else 0
-    return [node.tag, key, inner, crc32(repr([x[3] for x in inner]).encode(), key) if inner else key]
+    found: dict[int, Outline] = {}
+    for node in reversed(nodes):  # Children come after their parents.
+        if node.apart:
+            continue
+        text = "" if marked and not node.article else block_text(node)
+        inner = [x for c in node.children if (x := found.pop(id(c), None)) and (x[1] or x[2])]
+        key = node_key(node, text) if text else 0
+        found[id(node)] = [node.tag, key, inner, crc32(repr([x[3] for x in inner]).encode(), key) if inner else key]
+    return found[id(nodes[0])]
+
+
+def write_outline(tree: Outline) -> str:
+    """The outline as one flat list in page order, so that it may be nested to any depth."""
+    flat, left = [], [tree]
+    while left:
+        tag, key, inner, whole = left.pop()
+        flat.append((tag, key, len(inner), whole))
+        left += reversed(inner)
+    return json.dumps(flat)
+
+
+def read_outline(written: str) -> Outline:
+    done: list[Outline] = []
+    for tag, key, n, whole in reversed(json.loads(written)):
+        done.append([tag, key, [done.pop() for _ in range(n)], whole])
+    return done[0]
 
 
 def text_keys(tree: Outline) -> set[int]:
@@ -209,17 +240,29 @@ def _partners(left: list[Outline], right: list[Outline]) -> Iterator[tuple[int,
         i, j = a + 1, b + 1
 
 
-def aligned(model: Outline, page: Outline, place: str = "") -> Iterator[tuple[str, int]]:
+def aligned(model: Outline, page: Outline) -> Iterator[tuple[int, int]]:
     """Simple tree matching: the place in ``model`` of each node of ``page`` that has a counterpart, with its text key.
 
     Roots match if their tags do.  Children match in order so that most of those with
     equal text, and then most of all, find a partner; neighbours with the same tag, such
-    as the items of a list, are one run.
+    as the items of a list, are one run.  A place is a key of the way to it.
     """
-    if model[0] != page[0]:
-        return
-    if page[1]:
-        yield place, page[1]
+    waiting = [(model, page, 0)]
+    while waiting:
+        above, below, place = waiting.pop()
+        if above[0] == below[0]:
+            if below[1]:
+                yield place, below[1]
+            waiting += [(x, y, place_below(place, *at)) for x, y, at in _matched_children(above, below)]
+
+
+def place_below(place: int, run: int, member: int) -> int:
+    """The key of the ``member``-th child in the ``run``-th run of the node at ``place``."""
+    return crc32(f"/{run}.{member}".encode(), place)
+
+
+def _matched_children(model: Outline, page: Outline) -> Iterator[tuple[Outline, Outline, tuple[int, int]]]:
+    """Children of two nodes that match, and where the first's are: their run and place in it."""
     left, right = ([list(g) for _, g in groupby(x[2], key=lambda c: c[0])] for x in (model, page))
     left_keys, right_keys = ([{c[3] for c in run} for run in side] for side in (left, right))
 
@@ -235,7 +278,7 @@ def aligned(model: Outline, page: Outline, place: str = "") -> Iterator[tuple[st
     while i < len(left) and j < len(right):
         if left[i][0][0] == right[j][0][0] and best[i][j] == worth(i, j) + best[i + 1][j + 1]:
             for a, b in _partners(left[i], right[j]):
-                yield from aligned(left[i][a], right[j][b], f"{place}/{i}.{a}")
+                yield left[i][a], right[j][b], (i, a)
             i, j = i + 1, j + 1
         elif best[i + 1][j] >= best[i][j + 1]:
             i += 1

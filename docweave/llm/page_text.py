@@ -1,51 +1,58 @@
 """The main text of web pages, by a wrapper learnt from all pages of a host.
 
 The trees of a host's pages are aligned by simple tree matching with the page that
-holds most of what they share.  A node whose text stays the same on most pages is part
-of the template, inside an article too; what varies is content.  Parts that HTML itself
-sets apart (menus, forms, adverts and so on) never count, and where a page marks its
-article, only the article counts.  Pages with the same content count once, so an article
-is no template for being published under many addresses.
+holds most of what they share.  A node whose text stays the same on most pages belongs to
+the template; what varies is content.  The region from the first to the last varying
+block is the main text, with all that lies inside, such as headings that many articles
+share.  Parts that HTML itself sets apart (menus, forms, adverts and so on) never count,
+and where a page marks its article, only the article counts.  Pages with the same content
+count once, so an article is no template for being published under many addresses.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.llm.html_tree import Node, aligned, block_text, marks_article, node_key, outline, read_blocks, text_keys
+from docweave.llm.html_tree import (
+    Node, aligned, block_text, marks_article, node_key, outline, read_blocks, read_outline, text_keys, write_outline,
+)
 from docweave.plans.joins import bounded_broadcast
 from docweave.session import ship_package
 
 #: A node is template when over half of a host's pages, and at least this many, have the same text there.
-LEAST_PAGES = 3
+LEAST_PAGES = 2
 # Hosts up to this number are joined by broadcast; each has one outline or one short list of keys.
 BROADCAST_HOSTS = 5_000
 
 
 def main_text(nodes: list[Node], template: set[int]) -> str:
-    """The varying blocks, of the article if one is marked, two line breaks between them.
+    """The blocks from the first to the last varying one, of the article if one is marked, an empty line between them.
 
-    A marked article without any varying block is given whole.
+    A marked article that has most of its blocks in common with other pages is an edited
+    copy of theirs, and is given whole.
     """
     marked = marks_article(nodes)
-    blocks = [(n, block_text(n)) for n in nodes if n.text and not n.apart and (n.article or not marked)]
-    varying = [text for node, text in blocks if text and node_key(node, text) not in template]
-    return "\n\n".join(varying or [text for _, text in blocks if text and marked])
+    blocks = [(node_key(n, text), text) for n in nodes if n.text and not n.apart and (n.article or not marked) and (text := block_text(n))]
+    varying = [i for i, (key, _) in enumerate(blocks) if key not in template]
+    texts = [text for _, text in blocks]
+    region = texts[varying[0] : varying[-1] + 1] if varying else []
+    if marked and 2 * len(region) < len(texts):
+        region = texts
+    return "\n\n".join(region)
 
 
 def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trees = []
         for page in batch["html"]:
-            root, nodes = read_blocks(page.as_py())
-            trees.append(outline(root, marks_article(nodes)))
+            nodes = read_blocks(page.as_py())[1]
+            trees.append(outline(nodes, marks_article(nodes)))
         yield pa.RecordBatch.from_arrays(
-            [batch["host"], pa.array(map(json.dumps, trees), pa.string()), pa.array([sorted(text_keys(t)) for t in trees], pa.list_(pa.int64()))],
+            [batch["host"], pa.array(map(write_outline, trees), pa.string()), pa.array([sorted(text_keys(t)) for t in trees], pa.list_(pa.int64()))],
             names=["host", "tree", "keys"],
         )
 
@@ -55,12 +62,12 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         host, place, key = [], [], []
         for name, tree, model, shared in zip(*(batch[c].to_pylist() for c in ("host", "tree", "model", "shared")), strict=True):
             shared = set(shared)
-            for where, text in aligned(json.loads(model), json.loads(tree)):
+            for where, text in aligned(read_outline(model), read_outline(tree)):
                 if text in shared:
                     host.append(name)
                     place.append(where)
                     key.append(text)
-        yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(place, pa.string()), pa.array(key, pa.int64())],
+        yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(place, pa.int64()), pa.array(key, pa.int64())],
                                          names=["host", "place", "key"])
 
 
@@ -82,7 +89,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     held = F.size(F.array_intersect("keys", "shared"))
     models = trees.join(shared, "host").groupBy("host").agg(F.max(F.struct(held.alias("held"), "tree"))["tree"].alias("model"))
     models = bounded_broadcast(models.join(shared, "host"), BROADCAST_HOSTS)
-    places = trees.join(models, "host").select("host", "tree", "model", "shared").mapInArrow(_matched, "host string, place string, key long")
+    places = trees.join(models, "host").select("host", "tree", "model", "shared").mapInArrow(_matched, "host string, place long, key long")
     counted = places.groupBy("host", "place", "key").agg(F.count("*").alias("n"))
     return counted.join(shared, "host").where(on_most).groupBy("host").agg(F.collect_set("key").alias("template"))
 

@@ -270,9 +270,10 @@ def test_names_of_wrappers_leave_the_article(page, tag):
 
 
 def test_alignment_skips_what_a_page_lacks():
-    tree = lambda html: html_tree.outline(html_tree.read_blocks(html)[0])
+    tree = lambda html: html_tree.outline(html_tree.read_blocks(html)[1])
     a, b = tree("<div>x</div><ul><li>1<li>2</ul><p>end</p>"), tree("<ul><li>1</ul><p>end</p>")
-    assert [place for place, _ in html_tree.aligned(a, b)] == ["/1.0/0.0", "/2.0"]
+    below = html_tree.place_below
+    assert {place for place, _ in html_tree.aligned(a, b)} == {below(below(0, 1, 0), 0, 0), below(0, 2, 0)}
 
 
 def test_classifiers_on_held_out_documents(spark):
