@@ -8,16 +8,14 @@ side is collected to the driver, and memory per task is bounded whatever the
 table sizes.  The final top k per question merges at most
 ``shards x k`` candidates.
 
-The approximate search partitions items into cells by spherical k-means (an
-inverted-file index) and scores each question only against the items of the
-cells it probes, with the same blocked kernel per cell.
+Spherical k-means divides item vectors into the cells of an inverted-file index.
+The approximate search has a module of its own, ``neighbours``.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -35,8 +33,6 @@ ITEMS_PER_SHARD = 20_000
 QUERIES_PER_BLOCK = 4_096
 # At most this many doubles in one chunk of the score matrix (32 MiB).
 SCORE_CHUNK = 1 << 22
-# Cells of an index, so that its centres stay small enough for the driver and every task.
-MOST_CELLS = 4_096
 # Groups up to this number have their sizes broadcast, some 100 bytes each; beyond it the join shuffles.
 BROADCAST_GROUPS = 1_000_000
 
@@ -69,7 +65,7 @@ def usable_questions(questions: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _unit_rows(vecs: Sequence) -> np.ndarray:
+def unit_rows(vecs: Sequence) -> np.ndarray:
     m = np.vstack([np.asarray(v, dtype=np.float64) for v in vecs])
     n = np.linalg.norm(m, axis=1, keepdims=True)
     n[n == 0] = 1.0
@@ -80,9 +76,9 @@ def _top_k_scores(items: pd.DataFrame, queries: pd.DataFrame, k: int, decimals:
     """Top ``k`` items per query by cosine, ties by smaller item id."""
     if items.empty or queries.empty:
         return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "item_id": [], "score": []})
-    x = _unit_rows(items["vec"].to_numpy())
+    x = unit_rows(items["vec"].to_numpy())
     ids = items["item_id"].to_numpy()
-    q = _unit_rows(queries["vec"].to_numpy())
+    q = unit_rows(queries["vec"].to_numpy())
     qids = queries["query_id"].to_numpy()
     kk = min(k, len(x))
     chunk = max(1, SCORE_CHUNK // max(1, len(x)))
@@ -209,7 +205,7 @@ def vector_search(questions: DataFrame, items: DataFrame, k: int = 10, stored_it
 
 
 # ---------------------------------------------------------------------------
-# Spherical k-means and the inverted-file index
+# Spherical k-means
 # ---------------------------------------------------------------------------
 
 
@@ -322,170 +318,6 @@ def ivf_centroids(items: DataFrame, k: int = 40, max_rounds: int = 25) -> DataFr
     return spark.createDataFrame(rows, "cell int, n_members long, centroid array<double>")
 
 
-def _cells_udf(centroids: np.ndarray, n_probe: int, spark):
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(centroids)
-
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = shared.value
-        for batch in batches:
-            if batch.empty:
-                continue
-            q = _unit_rows(batch["vec"].to_numpy())
-            sims = q @ c.T
-            order = np.argsort(-sims, axis=1, kind="stable")[:, :n_probe]
-            out = batch.loc[batch.index.repeat(order.shape[1])].copy()
-            out["cell"] = order.reshape(-1).astype(np.int32)
-            yield out
-
-    return probe
-
-
-def train_ivf(items: DataFrame, n_cells: int | None = None, rounds: int = 10) -> tuple[DataFrame, np.ndarray]:
-    """Partition items into cells; returns ``(items with cell, centroids)``.
-
-    Seeds are the items with the smallest hash of their key, a deterministic
-    spread sample; ``n_cells`` defaults to the square root of the item count,
-    up to ``MOST_CELLS``.
-    """
-    unit, n = _training_input(items)
-    k = max(1, min(n, n_cells or min(MOST_CELLS, round(math.sqrt(n)))))
-    seeds = unit.orderBy(F.xxhash64("search_id"), "search_id").limit(k).collect()
-    init = np.vstack([np.asarray(r["vec"], dtype=np.float64) for r in seeds])
-    centroids, _, _ = spherical_kmeans(unit, init, rounds)
-    # Training is done; later reads of the cells recompute the unit vectors.
-    unit.unpersist()
-    spark = items.sparkSession
-    shared = spark.sparkContext.broadcast(centroids)
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = shared.value
-        for batch in batches:
-            if batch.empty:
-                continue
-            batch = batch.copy()
-            batch["cell"] = _assign(_unit_rows(batch["vec"].to_numpy()), c).astype(np.int32)
-            yield batch
-
-    cells = unit.mapInPandas(assign, "search_id string, vec array<double>, cell int")
-    return cells, centroids
-
-
-def probe_recall(
-    questions: DataFrame, cells: DataFrame, centroids: np.ndarray, k: int, sample: int = 256
-) -> list[float]:
-    """Recall of the exact top ``k`` reached when probing 1, 2, ... K cells.
-
-    Measured on a deterministic sample of at most ``sample`` questions (the
-    smallest hashes of their ids): for each, the cells of its exact top ``k``
-    items are ranked by the question's similarity to their centroids.  Only
-    ``sample x k`` cell ranks reach the driver.
-    """
-    spark = questions.sparkSession
-    held_out = questions.orderBy(F.xxhash64("question_id"), "question_id").limit(sample)
-    exact = blocked_top_k(
-        cells.select(F.col("search_id").alias("item_id"), "vec"),
-        held_out.select(F.col("question_id").alias("query_id"), F.col("embedding").alias("vec")),
-        k,
-    )
-    shared = spark.sparkContext.broadcast(centroids)
-
-    def cell_rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        c = shared.value
-        for batch in batches:
-            if batch.empty:
-                continue
-            q = _unit_rows(batch["vec"].to_numpy())
-            order = np.argsort(-(q @ c.T), axis=1, kind="stable")
-            ranks = np.empty_like(order)
-            rows = np.arange(order.shape[0])[:, None]
-            ranks[rows, order] = np.arange(order.shape[1])[None, :]
-            cell = batch["cell"].to_numpy()
-            yield pd.DataFrame({"r": ranks[np.arange(len(cell)), cell].astype(np.int32)})
-
-    hits = (
-        exact.join(cells.select(F.col("search_id").alias("item_id"), "cell"), "item_id")
-        .join(held_out.select(F.col("question_id").alias("query_id"), F.col("embedding").alias("vec")), "query_id")
-        .mapInPandas(cell_rank, "r int")
-        .groupBy("r")
-        .count()
-        .collect()
-    )
-    n_q = max(1, held_out.count())
-    per_rank = np.zeros(len(centroids))
-    for row in hits:
-        per_rank[row["r"]] += row["count"]
-    expected = n_q * k
-    return list(np.cumsum(per_rank) / expected)
-
-
-@dataclass
-class IvfIndex:
-    """A partitioned vector index: items with their cell, the cell centroids,
-    how many cells a question probes, and the recall measured when choosing it."""
-
-    cells: DataFrame
-    centroids: np.ndarray
-    n_probe: int
-    estimated_recall: float | None
-
-
-def build_ivf_index(
-    items: DataFrame,
-    calibration_questions: DataFrame | None = None,
-    k: int = 10,
-    n_cells: int | None = None,
-    n_probe: int | None = None,
-    target_recall: float = 0.95,
-) -> IvfIndex:
-    """Train cells and choose the probe count.
-
-    Without ``n_probe`` the count is the smallest whose recall, measured
-    against exact search on a held-out sample of ``calibration_questions``,
-    reaches ``target_recall``.
-    """
-    cells, centroids = train_ivf(items, n_cells)
-    estimate = None
-    if n_probe is None:
-        if calibration_questions is None:
-            n_probe = len(centroids)
-        else:
-            curve = probe_recall(calibration_questions, cells, centroids, k)
-            n_probe = next((i + 1 for i, r in enumerate(curve) if r >= target_recall), len(centroids))
-            estimate = float(curve[n_probe - 1])
-    return IvfIndex(cells, centroids, n_probe, estimate)
-
-
-def search_ivf(index: IvfIndex, questions: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` items per question among the items of its ``n_probe`` nearest cells."""
-    spark = questions.sparkSession
-    probes = questions.select(F.col("question_id").alias("query_id"), F.col("embedding").alias("vec")).mapInPandas(
-        _cells_udf(index.centroids, index.n_probe, spark), "query_id long, vec array<float>, cell int"
-    )
-    res = blocked_top_k(index.cells.select(F.col("search_id").alias("item_id"), "vec", "cell"), probes, k, ["cell"])
-    return res.select(
-        F.col("query_id").alias("question_id"), F.col("rank").cast("int"), F.col("item_id").alias("search_id"), "score"
-    )
-
-
-def vector_search_ann(
-    questions: DataFrame,
-    items: DataFrame,
-    k: int = 10,
-    n_cells: int | None = None,
-    n_probe: int | None = None,
-    target_recall: float = 0.95,
-) -> DataFrame:
-    """Approximate top ``k`` items per question from an inverted-file index.
-
-    Each question is scored only against the items of the cells it probes;
-    scores of returned pairs are exact cosines.  See :func:`build_ivf_index`
-    for how the probe count is chosen.
-    """
-    index = build_ivf_index(items, questions, k, n_cells, n_probe, target_recall)
-    return search_ivf(index, questions, k)
-
-
 def recall_at_k(approx: DataFrame, exact: DataFrame) -> DataFrame:
     """Mean over questions of the share of the exact result found by the approximate one."""
     e = exact.select("question_id", "search_id").withColumn("_e", F.lit(1))

@@ -9,20 +9,16 @@ tables, index snapshots, stream checkpoints) write below the session's
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.keys import content_hash
-from docweave.operators import changes, content, folder, freshness, items, keywords, retrieval, search, vectors
+from docweave.operators import changes, content, folder, freshness, items, keywords, neighbours, retrieval, search, vectors
 from docweave.plans import layers
 from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Fixed decision time used by the assistant jobs: 2026-03-20 00:00 UTC.
 DECISION_NOW_MS = 1_773_964_800_000
 # Versions compared by the net-change job.
@@ -335,17 +331,14 @@ def vector_search(spark, root):
 
 
 def vector_search_ann(spark, root):
-    """Approximate search; the index's cells, probe count and measured recall go to a report table."""
+    """Approximate search; a report table has its recall over one question in twenty, by a hash of the id."""
     q, it = _search_inputs(spark, root)
-    index = search.build_ivf_index(it, q, k=10)
-    report = spark.createDataFrame(
-        [(len(index.centroids), index.n_probe, index.estimated_recall)],
-        "n_cells int, n_probe int, estimated_recall double",
-    )
-    report.write.mode("overwrite").parquet(f"{new_run_dir(spark, 'ann')}/report")
-    log.info("approximate index: %d cells, %d probed, recall %.3f on held-out questions",
-             len(index.centroids), index.n_probe, index.estimated_recall or float("nan"))
-    return search.search_ivf(index, q, k=10)
+    run = new_run_dir(spark, "ann")
+    neighbours.build_graph(it).write.parquet(f"{run}/graph")
+    found = neighbours.search_graph(spark.read.parquet(f"{run}/graph"), q, k=10).checkpoint()
+    compared = q.where(F.pmod(F.xxhash64("question_id"), F.lit(20)) == 0).checkpoint()
+    search.recall_report(compared, found, search.vector_search(compared, it, k=10)).write.parquet(f"{run}/report")
+    return found
 
 
 def index_recall(spark, root):

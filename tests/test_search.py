@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from docweave.operators import changes, search, vectors
+from docweave.operators import changes, neighbours, search, vectors
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +67,7 @@ def test_blocking_does_not_change_results(inputs):
 def test_ann_recall_and_shape(inputs):
     q, items = inputs
     exact = search.vector_search(q, items, k=10)
-    approx = search.vector_search_ann(q, items, k=10)
+    approx = neighbours.search_graph(neighbours.build_graph(items).checkpoint(), q, k=10)
     recall = search.recall_at_k(approx, exact).first()
     assert recall.recall >= 0.9
     n_items = items.count()
@@ -161,3 +161,28 @@ def test_ties_break_by_smaller_id(spark):
             (-round(float(qv @ np.asarray(v) / (np.linalg.norm(qv) * np.linalg.norm(v))), 12), i) for i, v in items
         )
         assert [i for _, i in sorted(by_q[qid])] == [i for _, i in scored[:7]]
+
+
+def test_walks_score_few_items_and_find_most():
+    rng = np.random.default_rng(8)
+    scored = {}
+    for n in (300, 3000):
+        x, asked = (search.unit_rows(list(rng.normal(size=(size, 24)))) for size in (n, 60))
+        places, cosine, tried = neighbours.walk(x, neighbours.join_neighbours(x), asked, round(neighbours.KEPT * n**0.5))
+        exact = np.argsort(-(asked @ x.T), axis=1)[:, :10]
+        assert np.mean([len(set(a[:10]) & set(b)) / 10 for a, b in zip(places, exact)]) >= 0.9
+        np.testing.assert_allclose(cosine[:, 0], [asked[i] @ x[places[i, 0]] for i in range(60)])
+        scored[n] = tried.mean()
+    assert scored[3000] < 5 * scored[300] and scored[3000] < 1000
+
+
+def test_graph_search_with_equal_vectors_and_few_items(spark):
+    # Made-up vectors: half of them are one and the same.
+    rng = np.random.default_rng(9)
+    rows = [(f"id{i:03d}", [1.0] * 8 if i % 2 else [float(v) for v in rng.normal(size=8)]) for i in range(200)]
+    questions = spark.createDataFrame([(1, [1.0] * 8), (2, [-1.0] * 8)], "question_id long, embedding array<double>")
+    for n, shard in ((200, 50), (3, 50), (1, 50), (0, 50)):
+        items = spark.createDataFrame(rows[:n], "search_id string, embedding array<double>")
+        got = neighbours.search_graph(neighbours.build_graph(items, shard).checkpoint(), questions, 5).collect()
+        assert len(got) == len({(r.question_id, r.search_id) for r in got}) == 2 * min(n, 5)
+        assert n < 200 or {round(r.score, 6) for r in got if r.question_id == 1} == {1.0}
