@@ -8,7 +8,7 @@ per collection is then picked with a map-side ``max_by``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.text import snake_case, ws_trim
@@ -56,6 +56,47 @@ def freshness_history(status: DataFrame) -> DataFrame:
     )
 
 
+def blocked_periods(status: DataFrame, part: str = "day") -> DataFrame:
+    """Runs of successive blocked polls: ``collection_id, blocked_from, last_blocked_at, freed_at, n_polls``.
+
+    ``freed_at`` is the collection's next poll, or null while the run is open.  A collection
+    polled very often is worked on in parts of time: runs that end inside a part are done
+    there, and only what touches a part's edges, at most three rows, is put together after.
+    """
+    polls = freshness_history(status).withColumn("part", F.date_trunc(part, "polled_at"))
+    inside = Window.partitionBy("collection_id", "part").orderBy("polled_at")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = polls.withColumns({
+        # Free polls so far: the same number for all polls of one blocked run, and for the free poll before it.
+        "run": F.count_if(~F.col("blocked")).over(so_far), "next": F.lead("polled_at").over(inside), "at_start": F.row_number().over(inside) == 1,
+    })
+    blocked = F.col("blocked")
+    runs = numbered.groupBy("collection_id", "part", "run").agg(
+        F.min(F.when(blocked, F.col("polled_at"))).alias("blocked_from"),
+        F.max(F.when(blocked, F.col("polled_at"))).alias("last_blocked_at"),
+        F.max_by("next", "polled_at").alias("freed_at"),
+        F.count_if(blocked).alias("n_polls"),
+        F.min(F.when(~blocked & F.col("at_start"), F.col("polled_at"))).alias("free_at"),
+    )
+    fields = ["collection_id", "blocked_from", "last_blocked_at", "freed_at", "n_polls"]
+    closed = (F.col("run") > 0) & F.col("freed_at").isNotNull()
+    whole = runs.where(closed & (F.col("n_polls") > 0)).select(*fields)
+    # What is left: runs open at an edge of their part, and free polls that begin a part.
+    edges = runs.where(~closed & (F.col("n_polls") > 0)).select(*fields, (F.col("run") > 0).alias("begins"), F.col("blocked_from").alias("at"))
+    free = runs.where("free_at is not null").select(
+        "collection_id", F.lit(True).alias("begins"), F.col("free_at").alias("at"), F.lit(0).cast("long").alias("n_polls"))
+    along = Window.partitionBy("collection_id").orderBy("at")
+    ended = F.lag(F.col("freed_at").isNotNull(), 1, True).over(along)
+    joined = edges.unionByName(free, allowMissingColumns=True).withColumns({
+        "new": (F.col("begins") | ended).cast("int"), "after": F.when(F.lead("n_polls").over(along) == 0, F.lead("at").over(along)),
+    }).withColumn("run", F.sum("new").over(along))
+    merged = joined.where("n_polls > 0").groupBy("collection_id", "run").agg(
+        F.min("blocked_from").alias("blocked_from"), F.max("last_blocked_at").alias("last_blocked_at"),
+        F.max_by(F.coalesce("freed_at", "after"), "at").alias("freed_at"), F.sum("n_polls").alias("n_polls"),
+    )
+    return whole.unionByName(merged.select(*fields))
+
+
 def source_freshness(status: DataFrame) -> DataFrame:
     """Per collection, from its latest poll: file-source count and freshness."""
     return (
@@ -249,6 +290,17 @@ SELECT collection_id, polled_at, freshness_ms, freshness_ms IS NULL AS blocked F
 """
 
 
+BLOCKED_PERIODS_SQL = f"""
+WITH h AS (
+  SELECT *, lead(polled_at) OVER w AS next, count(*) FILTER (WHERE NOT blocked) OVER w AS run
+  FROM ({FRESHNESS_HISTORY_SQL}) WINDOW w AS (PARTITION BY collection_id ORDER BY polled_at)
+)
+SELECT collection_id, min(polled_at) AS blocked_from, max(polled_at) AS last_blocked_at,
+       arg_max(struct_pack(next), polled_at).next AS freed_at, count(*) AS n_polls
+FROM h WHERE blocked GROUP BY collection_id, run
+"""
+
+
 def sync_decision_sql(now_ms: int, interval_ms: int = DEFAULT_INTERVAL_MS) -> str:
     return f"""
 WITH f AS ({SOURCE_FRESHNESS_SQL})

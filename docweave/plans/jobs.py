@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.keys import content_hash
-from docweave.operators import changes, content, folder, freshness, items, keywords, neighbours, retrieval, search, vectors
+from docweave.operators import changes, content, folder, freshness, items, keywords, neighbours, passages, retrieval, search, vectors
 from docweave.plans import layers
 from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index
 from docweave.session import new_run_dir
@@ -288,6 +288,10 @@ def freshness_history(spark, root):
     return freshness.freshness_history(_t(spark, root, "source_status"))
 
 
+def blocked_periods(spark, root):
+    return freshness.blocked_periods(_t(spark, root, "source_status"))
+
+
 def source_health(spark, root):
     return freshness.source_health(_t(spark, root, "source_status"))
 
@@ -388,10 +392,21 @@ def file_passages(spark, root):
     return retrieval.file_passages(_t(spark, root, "landing_files"))
 
 
+def passage_updates(spark, root):
+    """Passages to embed, keep or drop; stored vectors of the earlier versions are carried over to the current ones."""
+    run = new_run_dir(spark, "passages")
+    passages.passage_updates(_t(spark, root, "landing_files")).write.parquet(f"{run}/updates")
+    updates = spark.read.parquet(f"{run}/updates")
+    earlier = updates.where("change != 'embed'").select("doc_uri", "text")
+    retrieval.embed_with(retrieval.HASHED_TERMS, earlier).write.parquet(f"{run}/before")
+    passages.refresh_vectors(updates, spark.read.parquet(f"{run}/before")).write.parquet(f"{run}/now")
+    return updates
+
+
 def knowledge_corpus(spark, root):
-    passages = retrieval.file_passages(_t(spark, root, "landing_files"))
+    from_files = retrieval.file_passages(_t(spark, root, "landing_files"))
     index = items.index_rows(_gold(spark, root))
-    return retrieval.knowledge_corpus(passages, index)
+    return retrieval.knowledge_corpus(from_files, index)
 
 
 def embed_text(spark, root):
@@ -408,8 +423,8 @@ def retrieve_context(spark, root):
     """Contexts from the folder's passages and a stored index, whose vectors are used as they are."""
     index_dir = new_run_dir(spark, "index")
     build_index(_gold(spark, root), index_dir)
-    passages = retrieval.embed_with(retrieval.HASHED_TERMS, retrieval.file_passages(_t(spark, root, "landing_files")))
-    corpus = retrieval.knowledge_corpus(passages, read_snapshot(spark, index_dir), ("embedding",))
+    from_files = retrieval.embed_with(retrieval.HASHED_TERMS, retrieval.file_passages(_t(spark, root, "landing_files")))
+    corpus = retrieval.knowledge_corpus(from_files, read_snapshot(spark, index_dir), ("embedding",))
     return retrieval.retrieve_context(_t(spark, root, "questions"), _t(spark, root, "assistants"), corpus, k=5)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff
-from docweave.operators import changes, folder, freshness, items, keywords, retrieval, search, vectors
+from docweave.operators import changes, folder, freshness, items, keywords, passages, retrieval, search, vectors
 from docweave.plans import jobs
 
 CASES = [
@@ -45,6 +45,8 @@ CASES = [
     ("file_passages", jobs.file_passages, retrieval.file_passages_sql()),
     ("knowledge_corpus", jobs.knowledge_corpus, retrieval.knowledge_corpus_sql()),
     ("keyword_search", jobs.keyword_search, keywords.keyword_search_sql(changes.index_sync_sql())),
+    ("passage_updates", jobs.passage_updates, passages.passage_updates_sql()),
+    ("blocked_periods", jobs.blocked_periods, freshness.BLOCKED_PERIODS_SQL),
     ("embedding_drift", jobs.embedding_drift, vectors.EMBEDDING_DRIFT_SQL),
 ]
 
@@ -52,7 +54,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "file_index", "parsed_items", "index_build", "item_key_collisions", "document_stats", "parse_outcomes",
     "latest_file_versions", "folder_inventory", "index_sync", "source_freshness", "latest_vectors", "vector_quality",
     "question_triage", "reembed_queue", "index_coverage", "assistant_sync", "duplicate_contents", "net_changes",
-    "parse_backlog", "fetch_content", "file_passages", "embedding_drift", "keyword_search",
+    "parse_backlog", "fetch_content", "file_passages", "embedding_drift", "keyword_search", "passage_updates", "blocked_periods",
 }]
 
 
