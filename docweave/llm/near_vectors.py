@@ -24,6 +24,8 @@ from docweave.session import ship_package
 SAMPLE = 20_000
 #: One centre for this many vectors, and at most this many centres (they are sent to every task).
 VECTORS_PER_CELL, MOST_CELLS = 2_000, 1_024
+#: Cells are trained for this many vector lengths, the commonest; vectors of any other length share one cell.
+MOST_SIZES = 64
 ROUNDS = 12
 BLOCK = 2_048
 
@@ -68,7 +70,10 @@ def _visits(centres: dict[int, np.ndarray], similarity: float):
             size = batch["size"].to_numpy()
             for one in np.unique(size):
                 at = np.flatnonzero(size == one)
-                part, c = batch.take(pa.array(at)), centres[int(one)]
+                part, c = batch.take(pa.array(at)), centres.get(int(one))
+                if c is None:  # a rare length: all its vectors share one cell
+                    yield part.append_column("cell", pa.array(np.zeros(len(at)), pa.int32())).append_column("home", pa.array(np.ones(len(at), bool)))
+                    continue
                 cos = _matrix(part["packed"]) @ c.T
                 home = cos.argmax(axis=1)
                 # Distance to the plane between two centres: a vector beyond it is at least that far away.
@@ -148,10 +153,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         .checkpoint()
     )
     centres = {}
-    for size, total in classes.groupBy("size").count().orderBy(F.desc("count")).limit(MOST_CELLS).collect():
+    for size, total in classes.groupBy("size").count().orderBy(F.desc("count")).limit(MOST_SIZES).collect():
         few = classes.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(SAMPLE).select("packed").toArrow()
         centres[size] = train_cells(_matrix(few["packed"]), min(MOST_CELLS, math.ceil(total / VECTORS_PER_CELL)))
-    visits = classes.where(F.col("size").isin(list(centres))).mapInArrow(
+    visits = classes.select("id", "n", "packed", "size").mapInArrow(
         _visits(centres, similarity), f"id {kind}, n long, packed binary, size int, cell int, home boolean"
     ).checkpoint()
     shares = visits.groupBy("size", "cell").agg(

@@ -126,6 +126,13 @@ def test_shares_beyond_a_limit_go_to_the_others(spark):
     assert got == {"a": 30.0, "b": pytest.approx(1980 * 2 / 3), "c": pytest.approx(1980 / 3), None: 0.0}
 
 
+def test_vectors_of_rare_lengths_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "MOST_SIZES", 1)
+    rows = [(i, [1.0, float(i), 2.0]) for i in range(5)] + [(10, [1.0, 1.0]), (11, [1.0, 1.01]), (12, [1.0, -1.0]), (13, [3.0])]
+    got = near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got if r.vec_id >= 10} == {10: (1, 10), 11: (1, 10), 12: (0, 12), 13: (0, 13)}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(40, 8))
