@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from docweave.functions.mime import detect_mime
+from docweave.functions.mime import detect_mime, is_image_bytes
 from docweave.operators.items import file_index, parse_outcomes
 from docweave.plans import index
 from docweave.sources.tables import read_table, stream_table
@@ -114,3 +114,22 @@ def test_a_later_question_without_a_vector_has_no_answer(spark, tmp_path):
             "append").parquet(str(tmp_path / "q"))
         monitors.search_stream(spark.readStream.schema(schema).parquet(str(tmp_path / "q")), items, str(tmp_path / "a"), str(tmp_path / "c"))
         assert monitors.read_answers(spark, str(tmp_path / "a")).count() == 1 - i
+
+
+def test_text_types_behind_long_beginnings(spark):
+    rows = [
+        ("<!-- " + "note " * 900 + "-->\n<html><p>x</p></html>", "text/html"),
+        (",".join(f"column {i}" for i in range(900)) + "\r\n1,2,3\n", "text/csv"),
+        ("words " * 900 + "\n# Heading\n", "text/markdown"),
+        (" " * 5000 + "<?xml version='1.0'?><a/>", "text/xml"),
+        ("one, two, three\nwords", "text/plain"),
+        ("<!-- " * 30_000, "text/plain"),
+    ]
+    df = spark.createDataFrame([(t.encode(), kind) for t, kind in rows], "content binary, kind string")
+    assert [(r.found, r.kind) for r in df.select(detect_mime("content")["mime_type"].alias("found"), "kind").collect() if r.found != r.kind] == []
+
+
+def test_images_to_parse_begin_with_their_root(spark):
+    texts = ["<svg/>", "\ufeff<?xml version='1.0'?>\n <svg>", "<!-- x --><svg/>", "<!DOCTYPE svg><svg/>", "<p><svg/></p>"]
+    df = spark.createDataFrame([(t.encode(),) for t in texts], "content binary").select(is_image_bytes("content"))
+    assert [r[0] for r in df.collect()] == [True, True, False, False, False]
