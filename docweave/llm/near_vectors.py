@@ -71,15 +71,14 @@ def _visits(centres: dict[int, np.ndarray], similarity: float):
             for one in np.unique(size):
                 at = np.flatnonzero(size == one)
                 part, c = batch.take(pa.array(at)), centres.get(int(one))
-                if c is None:  # a rare length: all its vectors share one cell
-                    yield part.append_column("cell", pa.array(np.zeros(len(at)), pa.int32())).append_column("home", pa.array(np.ones(len(at), bool)))
-                    continue
-                cos = _matrix(part["packed"]) @ c.T
-                home = cos.argmax(axis=1)
-                # Distance to the plane between two centres: a vector beyond it is at least that far away.
-                gaps = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 0))[home]
-                behind = cos[np.arange(len(home)), home][:, None] - cos
-                row, cell = np.nonzero((behind <= reach * gaps) | (np.arange(len(c)) == home[:, None]))
+                row, cell, home = np.arange(len(at)), np.zeros(len(at), int), np.zeros(len(at), int)
+                if c is not None:  # A length without centres has one cell.
+                    cos = _matrix(part["packed"]) @ c.T
+                    home = cos.argmax(axis=1)
+                    # Distance to the plane between two centres: a vector beyond it is at least that far away.
+                    gaps = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 0))[home]
+                    behind = cos[np.arange(len(home)), home][:, None] - cos
+                    row, cell = np.nonzero((behind <= reach * gaps) | (np.arange(len(c)) == home[:, None]))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(pa.array(row)), part["n"].take(pa.array(row)), part["packed"].take(pa.array(row)),
                      pa.array(size[at][row], pa.int32()), pa.array(cell, pa.int32()), pa.array(cell == home[row])],
