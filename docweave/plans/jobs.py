@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.keys import content_hash
-from docweave.operators import changes, content, folder, freshness, items, keywords, neighbours, passages, retrieval, search, vectors
+from docweave.operators import (
+    changes, content, diversity, folder, freshness, items, keywords, neighbours, passages, retrieval, search, vectors,
+)
 from docweave.plans import layers
-from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index
+from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index, sync_new_files
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
@@ -222,7 +224,7 @@ def change_summary(spark, root):
 def index_sync(spark, root):
     """Create the index from the gold change feed and bring it to the newest commit."""
     index_dir = new_run_dir(spark, "index")
-    sync_index(_t(spark, root, "gold_changes"), index_dir)
+    sync_new_files(_t(spark, root, "gold_changes"), index_dir)
     return read_snapshot(spark, index_dir).select("search_id", "id", "text", "path", "content_hash")
 
 
@@ -372,6 +374,11 @@ def question_context(spark, root):
     return search.question_context(_scoped(spark, root, 5))
 
 
+def diverse_context(spark, root):
+    found = _scoped(spark, root, diversity.CANDIDATES)
+    return diversity.diverse_context(found, vectors.model_vectors(_t(spark, root, "item_vectors")))
+
+
 def collection_coverage(spark, root):
     return search.collection_coverage(
         _t(spark, root, "assistants"),
