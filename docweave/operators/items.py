@@ -136,6 +136,26 @@ def document_stats(silver: DataFrame) -> DataFrame:
     )
 
 
+def file_texts(silver: DataFrame) -> DataFrame:
+    """The whole text of each parsed file, for people and models that need more than its fragments.
+
+    The cleaned texts of a file's elements are joined in reading order; pages serve only
+    where no element has text, since they repeat it.  Of several parser results for one
+    file the longest text counts, then the smallest.  A file without text has a null
+    ``text`` and no items.
+    """
+    def texts(items_: str) -> Column:
+        return F.filter(F.transform(F.coalesce(items_, F.array()), lambda x: clean_text(x["content"])), lambda t: t.isNotNull())
+
+    own = with_item_arrays(silver).select("content_hash", "path", texts("elements").alias("e"), texts("pages").alias("p"))
+    chosen = own.select("content_hash", "path", F.when(F.size("e") > 0, F.col("e")).otherwise(F.col("p")).alias("texts"))
+    joined = chosen.select("content_hash", "path", F.size("texts").alias("n_items"), F.array_join("texts", "\n\n").alias("text"))
+    best = F.min(F.when(F.col("n_items") > 0, F.struct((-F.char_length("text")).alias("order"), "text", "n_items")))
+    return joined.groupBy("content_hash", "path").agg(best.alias("best")).select(
+        "content_hash", "path", "best.text", F.coalesce("best.n_items", F.lit(0)).alias("n_items")
+    )
+
+
 def item_key_collisions(gold: DataFrame) -> DataFrame:
     """Search keys held by several gold rows, with the row the index keeps."""
     return (
@@ -182,6 +202,7 @@ __all__ = [
     "PARTS",
     "document_stats",
     "file_index",
+    "file_texts",
     "index_rows",
     "item_key_collisions",
     "parse_outcomes",
@@ -240,7 +261,7 @@ _GOLD_SQL = """
 WITH typed AS ({items}), cleaned AS (
   SELECT *, nullif(trim(regexp_replace(content, '{ws}+\\n', chr(10), 'g'), {chars}), '') AS text FROM typed
 )
-SELECT rid, part, content_hash, path, converted_content, id, type, page_id, page_number,
+SELECT rid, part, pos, content_hash, path, converted_content, id, type, page_id, page_number,
        lower(sha256(concat_ws('|', content_hash, coalesce(CAST(id AS VARCHAR), '_'), coalesce(type, '_'),
               coalesce(CAST(page_id AS VARCHAR), '_'), coalesce(CAST(page_number AS VARCHAR), '_')))) AS search_id,
        text
@@ -298,6 +319,18 @@ SELECT keys.content_hash, keys.path,
 FROM keys LEFT JOIN per ON keys.content_hash = per.content_hash AND keys.path = per.path
 """
 
+FILE_TEXTS_SQL = f"""
+WITH g AS ({_gold_sql()}),
+per AS (SELECT rid, content_hash, path, part, string_agg(text, chr(10) || chr(10) ORDER BY pos) AS text, count(*) AS n_items
+        FROM g GROUP BY ALL),
+own AS (SELECT * FROM per QUALIFY part = min(part) OVER (PARTITION BY rid)),
+best AS (SELECT * FROM own
+         QUALIFY row_number() OVER (PARTITION BY content_hash, path ORDER BY length(text) DESC, text, n_items) = 1)
+SELECT k.content_hash, k.path, best.text, CAST(coalesce(best.n_items, 0) AS INTEGER) AS n_items
+FROM (SELECT DISTINCT content_hash, path FROM parsed_files) k
+LEFT JOIN best ON k.content_hash = best.content_hash AND k.path = best.path
+"""
+
 PARSE_OUTCOMES_SQL = f"""
 WITH src AS (SELECT row_number() OVER () AS rid, content_hash, path, parsed FROM parsed_files),
 it AS ({_items_sql()}),

@@ -418,6 +418,21 @@ def question_context(scoped: DataFrame) -> DataFrame:
     )
 
 
+def file_demand(scoped: DataFrame, questions: DataFrame, index: DataFrame) -> DataFrame:
+    """Per indexed file, how many questions it helps to answer, and when the last of them was asked.
+
+    ``scoped`` are the results of a scoped search.  ``n_first`` counts the questions whose
+    best result lies in the file.  Files that no question found have counts of 0.
+    """
+    asked = latest_questions(questions).select("question_id", "asked_at")
+    per_question = scoped.groupBy("path", "question_id").agg(F.min("rank").alias("best")).join(asked, "question_id")
+    found = per_question.groupBy("path").agg(
+        F.count("*").alias("n_questions"), F.count_if(F.col("best") == 1).alias("n_first"), F.max("asked_at").alias("last_asked_at")
+    )
+    counts = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_questions", "n_first")}
+    return index.select("path").distinct().join(found, "path", "left").withColumns(counts)
+
+
 def collection_coverage(assistants: DataFrame, index: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per wanted collection: index items and files in its volume, and how many are searchable."""
     has_vec = vectors.select("search_id", F.lit(True).alias("_v"))
@@ -525,6 +540,17 @@ def scoped_search_only_sql(index_sql: str, k: int = 10) -> str:
     return f"SELECT question_id, rank, search_id, path, score FROM ({scoped_search_sql(index_sql, k)})"
 
 
+def file_demand_sql(index_sql: str) -> str:
+    return f"""
+WITH r AS ({scoped_search_sql(index_sql)}),
+p AS (SELECT path, question_id, min(rank) AS best FROM r GROUP BY path, question_id),
+d AS (SELECT p.path, count(*) AS n_questions, count(*) FILTER (WHERE best = 1) AS n_first, max(q.asked_at) AS last_asked_at
+      FROM p JOIN ({LATEST_QUESTIONS_SQL}) q ON p.question_id = q.question_id GROUP BY p.path)
+SELECT i.path, coalesce(d.n_questions, 0) AS n_questions, coalesce(d.n_first, 0) AS n_first, d.last_asked_at
+FROM (SELECT DISTINCT path FROM ({index_sql})) i LEFT JOIN d ON i.path = d.path
+"""
+
+
 def question_context_sql(index_sql: str) -> str:
     return f"""
 SELECT question_id, collection_id, CAST(count(*) AS INTEGER) AS n_passages,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions.keys import content_hash
 from docweave.operators import (
-    changes, content, diversity, folder, freshness, items, keywords, neighbours, passages, retrieval, search, vectors,
+    changes, content, diversity, folder, freshness, history, items, keywords, neighbours, passages, retrieval, search, vectors,
 )
 from docweave.plans import layers
 from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index, sync_new_files
@@ -184,6 +184,10 @@ def document_stats(spark, root):
     return items.document_stats(_parsed(spark, root))
 
 
+def file_texts(spark, root):
+    return items.file_texts(_parsed(spark, root))
+
+
 def item_key_collisions(spark, root):
     return items.item_key_collisions(_gold(spark, root))
 
@@ -374,6 +378,16 @@ def question_context(spark, root):
     return search.question_context(_scoped(spark, root, 5))
 
 
+def file_demand(spark, root):
+    index = changes.index_as_of(_t(spark, root, "gold_changes"))
+    return search.file_demand(_scoped(spark, root, 10), _t(spark, root, "questions"), index)
+
+
+def context_as_asked(spark, root):
+    """The context each question could be given when it was asked, to audit past answers."""
+    return history.context_as_asked(*(_t(spark, root, name) for name in ("questions", "assistants", "gold_changes")))
+
+
 def diverse_context(spark, root):
     found = _scoped(spark, root, diversity.CANDIDATES)
     return diversity.diverse_context(found, vectors.model_vectors(_t(spark, root, "item_vectors")))

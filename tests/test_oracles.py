@@ -47,6 +47,8 @@ CASES = [
     ("keyword_search", jobs.keyword_search, keywords.keyword_search_sql(changes.index_sync_sql())),
     ("passage_updates", jobs.passage_updates, passages.passage_updates_sql()),
     ("blocked_periods", jobs.blocked_periods, freshness.BLOCKED_PERIODS_SQL),
+    ("file_texts", jobs.file_texts, items.FILE_TEXTS_SQL),
+    ("file_demand", jobs.file_demand, search.file_demand_sql(changes.index_sync_sql())),
     ("embedding_drift", jobs.embedding_drift, vectors.EMBEDDING_DRIFT_SQL),
 ]
 
@@ -55,6 +57,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "latest_file_versions", "folder_inventory", "index_sync", "source_freshness", "latest_vectors", "vector_quality",
     "question_triage", "reembed_queue", "index_coverage", "assistant_sync", "duplicate_contents", "net_changes",
     "parse_backlog", "fetch_content", "file_passages", "embedding_drift", "keyword_search", "passage_updates", "blocked_periods",
+    "file_texts", "file_demand",
 }]
 
 
