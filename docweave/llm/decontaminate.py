@@ -66,6 +66,16 @@ def pieces(item: str, rate: float) -> tuple[int, list[tuple[int, str]]]:
     return budget, [(a, item[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
 
 
+def _spelt(c: str) -> bool:
+    """Whether words of this character's script are set apart: letters with case, and digits."""
+    return c.isdigit() or c.lower() != c.upper()
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of ``text`` neither starts nor ends inside a word."""
+    return not any(0 < at < len(text) and _spelt(text[at - 1]) and _spelt(text[at]) for at in (start, end))
+
+
 def find_items(text: str, items: list[str], budgets: list[int], automaton: ahocorasick.Automaton) -> list[tuple[int, int, int, int]]:
     """``(item, start, end, edits)`` for every place of a folded text that holds an item, none overlapping for one item."""
     found, seen = [], {}
@@ -73,8 +83,8 @@ def find_items(text: str, items: list[str], budgets: list[int], automaton: ahoco
         for item, offset, length in places:
             start = last + 1 - length - offset
             size, budget = len(items[item]), budgets[item]
-            # Pieces of one occurrence point to nearly the same start, which is looked at once.
-            if seen.get(item, -size) >= start - budget:
+            # Pieces of one occurrence point to nearly the same start; the next one starts where it ends.
+            if item in seen and start < seen[item] - budget:
                 continue
             low = max(0, start - budget)
             if start >= 0 and text.startswith(items[item], start):
@@ -82,9 +92,9 @@ def find_items(text: str, items: list[str], budgets: list[int], automaton: ahoco
             else:
                 near = edits(items[item], text[low : start + size + budget], budget)
                 match = near and (near[0], low + near[1])
-            if match:
+            if match and (budget or whole_words(text, match[1] - size, match[1])):
                 found.append((item, max(0, match[1] - size), match[1], match[0]))
-                seen[item] = match[1] - 1
+                seen[item] = match[1]
     return found
 
 
@@ -123,7 +133,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     Case and the kind of white space do not matter.  ``start`` and ``end`` are
     code points; the start is exact when there are no edits.  An item may differ by
-    ``rate`` edits per character, so a very short one must occur as it is.  Documents
+    ``rate`` edits per character, so a very short one must occur as it is, in whole words.  Documents
     free of items have no row.  Null and blank items are not looked for, null texts
     hold nothing, and repeated documents or items give repeated rows.  Benchmarks of any
     size are searched for in portions, each in one pass over the documents.

@@ -131,7 +131,8 @@ def mix_sources(
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = _thresholds(sized, source_targets(sizes, weights, most))
     added = ("size", "source_size", "target", "copies", "taken")
-    copies = (F.col("_times") + (F.col("_hash") < F.col("_below")).cast("long")).cast("int")
+    # Blank documents of a source at its limit may lie below the threshold, too.
+    copies = F.least(F.col("_times") + (F.col("_hash") < F.col("_below")).cast("long"), F.lit(most)).cast("int")
     return (
         docs.drop(*added)
         .withColumns({"size": word_count(text_col), "_hash": hashed})

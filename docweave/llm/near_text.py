@@ -23,13 +23,17 @@ from pyspark.sql import functions as F
 from docweave.llm.graph import components
 from docweave.llm.sketches import likeliest_similarity, registers
 from docweave.llm.words import runs, shingle_sets, text_buffers
+from docweave.plans.joins import bounded_broadcast
 from docweave.session import ship_package
 
-#: 32 bands of 4 registers: a pair of similarity 0.8 shares no band once in 20 million times.
-BANDS, BAND_WIDTH = 32, 4
+#: 32 bands of 6 registers: a pair of similarity 0.8 shares no band once in some 35,000 times, and unrelated
+#: texts of one length share a given band once in some 6 billion times.
+BANDS, BAND_WIDTH = 32, 6
 REGISTERS = BANDS * BAND_WIDTH
 #: The estimate's standard error is below 0.04, so this margin is over five of them.
 ESTIMATE_MARGIN = 0.2
+# Up to this many ids of documents with a candidate are broadcast to pick their texts, 8 bytes each for whole numbers.
+BROADCAST_IDS = 1_000_000
 # Shingles of one block of a band whose members are compared among themselves.
 BLOCK_SHINGLES = 1 << 20
 
@@ -183,9 +187,6 @@ def _class_links(texts: DataFrame, classes: DataFrame, shingle: int, percent: in
         return classes.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                               F.col("sketch").alias(f"sketch_{name}"))
 
-    def text(name: str) -> DataFrame:
-        return texts.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-
     plausible = (
         met.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
         .join(side("a"), "a").join(side("b"), "b")
@@ -193,6 +194,13 @@ def _class_links(texts: DataFrame, classes: DataFrame, shingle: int, percent: in
         .mapInArrow(_plausible(percent / 100 - ESTIMATE_MARGIN), ends)
         .checkpoint()
     )
+    # Only texts with a candidate are moved.
+    wanted = bounded_broadcast(plausible.select(F.explode(F.array("a", "b")).alias("id")).distinct(), BROADCAST_IDS)
+    compared = texts.join(wanted, "id", "left_semi")
+
+    def text(name: str) -> DataFrame:
+        return compared.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+
     links = (
         plausible.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirmed(shingle, percent), ends).checkpoint()
     )

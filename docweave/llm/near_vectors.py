@@ -2,9 +2,11 @@
 
 Equal vectors form a class first.  Cells are trained on a bounded sample and only
 organise the work: every class is indexed in the cell of its nearest centre and also
-visits each cell in which a vector within the angle could have its nearest centre, so
-no similar pair is missed however the cells lie.  Inside a cell the products are taken
-block by block; a block gives counts and the links that join its groups, never pairs.
+visits the cells of the next ones, so the work grows with the vectors and not with
+their square.  Similar vectors share their nearest centres but for rare cases; where none
+may be missed, a class can visit every cell that could hold a partner instead.  Inside a
+cell the products are taken block by block; a block gives counts and the links that join
+its groups, never pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ SAMPLE = 20_000
 VECTORS_PER_CELL, MOST_CELLS = 2_000, 1_024
 #: Cells are trained for this many vector lengths, the commonest; vectors of any other length share one cell.
 MOST_SIZES = 64
+#: Cells a vector visits, nearest first.  A pair is found when either vector visits the other's own cell.
+NEAR_CELLS = 3
 ROUNDS = 12
 BLOCK = 2_048
 
@@ -61,8 +65,8 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.binary())], names=["id", "packed"])
 
 
-def _visits(centres: dict[int, np.ndarray], similarity: float):
-    """Every vector with the cells it visits; ``home`` marks the cell of its nearest centre."""
+def _visits(centres: dict[int, np.ndarray], similarity: float, near_cells: int | None):
+    """Every vector with each ``cell`` it visits, its ``own`` one and, if their number is bounded, ``all`` of them."""
     reach = math.sqrt(max(0.0, 1 - similarity**2)) + 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,18 +75,23 @@ def _visits(centres: dict[int, np.ndarray], similarity: float):
             for one in np.unique(size):
                 at = np.flatnonzero(size == one)
                 part, c = batch.take(pa.array(at)), centres.get(int(one))
-                row, cell, home = np.arange(len(at)), np.zeros(len(at), int), np.zeros(len(at), int)
+                row, cell, home, visited = np.arange(len(at)), np.zeros(len(at), int), np.zeros(len(at), int), None
                 if c is not None:  # A length without centres has one cell.
                     cos = _matrix(part["packed"]) @ c.T
                     home = cos.argmax(axis=1)
-                    # Distance to the plane between two centres: a vector beyond it is at least that far away.
-                    gaps = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 0))[home]
-                    behind = cos[np.arange(len(home)), home][:, None] - cos
-                    row, cell = np.nonzero((behind <= reach * gaps) | (np.arange(len(c)) == home[:, None]))
+                    if near_cells and near_cells < len(c):
+                        visited = np.argsort(-cos, axis=1, kind="stable")[:, :near_cells]
+                        row, cell = np.repeat(row, near_cells), visited.ravel()
+                    else:
+                        # Distance to the plane between two centres: a vector beyond it is at least that far away.
+                        gaps = np.sqrt(np.maximum(2 - 2 * (c @ c.T), 0))[home]
+                        behind = cos[np.arange(len(home)), home][:, None] - cos
+                        row, cell = np.nonzero((behind <= reach * gaps) | (np.arange(len(c)) == home[:, None]))
+                seen = pa.array([None] * len(row) if visited is None else list(visited[row].astype(np.int32)), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [part["id"].take(pa.array(row)), part["n"].take(pa.array(row)), part["packed"].take(pa.array(row)),
-                     pa.array(size[at][row], pa.int32()), pa.array(cell, pa.int32()), pa.array(cell == home[row])],
-                    names=["id", "n", "packed", "size", "cell", "home"],
+                     pa.array(size[at][row], pa.int32()), pa.array(cell, pa.int32()), pa.array(home[row], pa.int32()), seen],
+                    names=["id", "n", "packed", "size", "cell", "own", "all"],
                 )
 
     return run
@@ -91,8 +100,10 @@ def _visits(centres: dict[int, np.ndarray], similarity: float):
 def _block_links(similarity: float):
     """Compare the visitors of one block with its residents.
 
-    Each visitor gets one row with the vectors it links to there (``n_links``) and the
-    smallest id of its group in the block, which is enough to join the groups later.
+    Each linked vector gets one row with its links counted here (``n_links``) and the
+    smallest id of its group in the block, which is enough to join the groups later.  A
+    link counts for the visitor, and for the resident too unless that one visits the
+    visitor's own cell and counts it there.
     """
 
     def run(block: pa.Table) -> pa.Table:
@@ -106,6 +117,13 @@ def _block_links(similarity: float):
         near = x[visitors] @ x[residents].T >= similarity
         near &= own_id[visitors][:, None] != own_id[residents][None, :]
         counts = near @ weight[residents]
+        if block["all"].null_count:  # Without a bound on visits, linked vectors visit each other.
+            unreturned = np.zeros(len(residents), np.int64)
+        else:
+            own = block["own"].to_numpy()[visitors]
+            seen = block["all"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[residents]
+            returned = (own[:, None, None] == seen[None, :, :]).any(axis=2)
+            unreturned = (near & ~returned).T @ weight[visitors]
         v, r = np.nonzero(near)
         lowest = rank.copy()
         while True:
@@ -117,7 +135,7 @@ def _block_links(similarity: float):
         order = np.argsort(rank)
         linked = np.unique(np.concatenate([visitors[v], residents[r]]))
         n = np.zeros(len(ids), np.int64)
-        n[visitors] = counts
+        n[visitors], n[residents] = counts, unreturned
         take = pa.array(linked)
         return pa.table({"id": ids.take(take), "n_links": pa.array(n[linked]),
                          "joined": ids.take(pa.array(order[lowest[linked]]))})
@@ -126,12 +144,14 @@ def _block_links(similarity: float):
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                           similarity: float = 0.95) -> DataFrame:
+                           similarity: float = 0.95, near_cells: int | None = NEAR_CELLS) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Vectors of one size are linked when their cosine, in double precision, is at least
     ``similarity``.  ``n_links`` counts the other rows linked directly, ``component_id``
-    is the smallest id reachable, and the vector bearing it is kept.
+    is the smallest id reachable, and the vector bearing it is kept.  Every link reported
+    is one; in large tables a few may be missed, unless ``near_cells`` is None, which
+    compares all vectors that could be similar and takes longer.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with
     nothing and are kept, as are rows without an id, whose ``component_id`` is null.
@@ -156,21 +176,22 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         few = classes.where(F.col("size") == size).orderBy(F.xxhash64("id")).limit(SAMPLE).select("packed").toArrow()
         centres[size] = train_cells(_matrix(few["packed"]), min(MOST_CELLS, math.ceil(total / VECTORS_PER_CELL)))
     visits = classes.select("id", "n", "packed", "size").mapInArrow(
-        _visits(centres, similarity), f"id {kind}, n long, packed binary, size int, cell int, home boolean"
+        _visits(centres, similarity, near_cells), f"id {kind}, n long, packed binary, size int, cell int, own int, all array<int>"
     ).checkpoint()
+    home = F.col("cell") == F.col("own")
     shares = visits.groupBy("size", "cell").agg(
-        F.ceil(F.count_if("home") / BLOCK).cast("int").alias("homes"), F.ceil(F.count("*") / BLOCK).cast("int").alias("guests")
+        F.ceil(F.count_if(home) / BLOCK).cast("int").alias("homes"), F.ceil(F.count("*") / BLOCK).cast("int").alias("guests")
     ).where("homes > 0")
     placed = visits.join(F.broadcast(shares), ["size", "cell"])
     draw = F.xxhash64("id")
     # Residents of a block meet every block of visitors and the other way round.
-    residents = placed.where("home").select(
+    residents = placed.where(home).select(
         "*", F.lit(True).alias("resident"), F.pmod(draw, "homes").alias("i"), F.explode(F.sequence(F.lit(0), F.col("guests") - 1)).alias("j")
     )
     guests = placed.select(
         "*", F.lit(False).alias("resident"), F.explode(F.sequence(F.lit(0), F.col("homes") - 1)).alias("i"), F.pmod(draw, "guests").alias("j")
     )
-    columns = ["size", "cell", F.col("i").cast("long"), F.col("j").cast("long"), "id", "n", "packed", "resident"]
+    columns = ["size", "cell", F.col("i").cast("long"), F.col("j").cast("long"), "id", "n", "packed", "own", "all", "resident"]
     found = (
         residents.select(*columns).unionByName(guests.select(*columns))
         .groupBy("size", "cell", "i", "j")

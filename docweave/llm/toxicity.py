@@ -170,17 +170,19 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, categories: Mapping[st
                 rows, columns = finder.present(data, at[first : last + 1])
                 ends = np.searchsorted(rows, np.arange(last - first + 1))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["y"].slice(first, last - first),
+                    [batch["y"].slice(first, last - first), batch["fold"].slice(first, last - first),
                      pa.array([columns[a:b].astype(np.int32) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.list_(pa.int32()))],
-                    names=["y", "features"],
+                    names=["y", "fold", "features"],
                 )
 
-    sample = labelled.select("text", "y").mapInArrow(found, "y array<int>, features array<int>").toArrow()
+    # Copies of a text share a fold, so that none is judged by a model that has seen it.
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
+    sample = labelled.select("text", "y", fold).mapInArrow(found, "y array<int>, fold int, features array<int>").toArrow()
     counts = np.array([len(x) for x in sample["features"]], np.int64)
     columns = np.array([c for x in sample["features"].to_pylist() for c in x], np.int64)
     y = np.array(sample["y"].to_pylist(), float).reshape(-1, n)
     chain = spark.sparkContext.broadcast(
-        fit_chain(features, np.repeat(np.arange(len(y)), counts), columns, y, np.arange(len(y)) % FOLDS)
+        fit_chain(features, np.repeat(np.arange(len(y)), counts), columns, y, sample["fold"].to_numpy())
     )
 
     chances = [f"p_{c}" for c in categories]

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from docweave.llm import (
-    chat, credentials, decontaminate, html_tree, mixing, near_text, near_vectors, page_text, quality, repeats, toxicity,
+    chat, credentials, decontaminate, html_tree, mixing, near_text, near_vectors, page_text, quality, repeats, sketches, toxicity,
 )
 from pyspark.sql import functions as F
 
@@ -183,6 +183,47 @@ def test_parts_far_apart_in_one_scope(spark):
     assert found(1) == [secret, address] and found(2) == []
 
 
+def test_links_across_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "VECTORS_PER_CELL", 40)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(600, 16))
+    x = np.vstack([base, base[:300] + rng.normal(size=(300, 16)) * 0.2, base[:5]])
+    u = x / np.linalg.norm(x, axis=1)[:, None]
+    near = u @ u.T >= 0.95
+    np.fill_diagonal(near, False)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    want = near.sum(axis=1)
+    got = {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(df).collect()}
+    assert all(got[i] <= n for i, n in enumerate(want)) and sum(got.values()) >= 0.95 * want.sum() > 300
+    assert sum(got.values()) % 2 == 0  # Both ends of a link count it.
+    got = {r.vec_id: r.n_links for r in near_vectors.near_duplicate_vectors(df, near_cells=None).collect()}
+    assert [got[i] for i in range(len(x))] == want.tolist()
+
+
+def test_unrelated_texts_share_no_band():
+    rng = np.random.default_rng(4)
+    sets = rng.integers(0, 2**63, size=(1500, 300), dtype=np.uint64)
+    sketch = sketches.registers(sets.ravel(), np.arange(0, sets.size + 1, 300), near_text.REGISTERS)
+    bands = sketch.reshape(len(sets), near_text.BANDS, near_text.BAND_WIDTH)
+    shared = sum(len(sets) - len(np.unique(bands[:, i], axis=0)) for i in range(near_text.BANDS))
+    assert shared == 0  # 36 million comparisons of bands
+
+
+def test_blank_documents_keep_to_the_limit(spark):
+    rows = [(i, "" if i % 2 else "a b", "small") for i in range(40)] + [(100 + i, "word " * 50, "large") for i in range(9)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 5)).collect()
+    assert max(r.copies for r in got) == 3
+
+
+def test_short_items_are_whole_words_and_may_repeat(spark):
+    item = "a much longer item with room for an edit or two"
+    docs = [(1, "her eyes"), (2, "Yes, yes"), (3, item * 2), (4, "oui")]
+    bench = spark.createDataFrame([(1, "yes"), (2, item)], "item_id long, text string")
+    got = decontaminate.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    size = len(item)
+    assert sorted(map(tuple, got)) == [(2, 1, 0, 3, 0), (2, 1, 5, 8, 0), (3, 2, 0, size, 0), (3, 2, size, 2 * size, 0)]
+
+
 def test_benchmark_items_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards quietly box"
     edited = item.replace("lazy", "lzy").replace("seven", "sevem")
