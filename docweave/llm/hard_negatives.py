@@ -5,7 +5,8 @@ For each pair of siblings the split stores the least and greatest distance from
 point to the vectors below the other.  A search looks for inner products inside a
 window.  With one more component that gives all vectors the same length, such a window
 is a ring around the question, and siblings whose distances miss the ring are left out.
-What remains is compared exactly, leaf by leaf.
+What remains is compared exactly, leaf by leaf.  Leaves are packed into blocks, so that
+a question travels once per block and not once per leaf.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from docweave.session import ship_package
 #: The split points are drawn from about this many vectors; all vectors are placed below them.
 SAMPLE = 20_000
 FANOUT, LEAF_ROWS, LEAST_SAMPLED = 16, 1_000, 8
-#: One task compares about so many vectors with so many questions.
-BLOCK = 2_048
+#: One task compares at most about so many vectors with so many questions.
+BLOCK, LEAST_BLOCK = 16_384, 2_048
+#: So many questions look for their leaves at once, and at most so many scores are held at once.
+SEARCHED, SCORES = 512, 1 << 22
 #: Components are scaled by this and rounded down, so that scores are whole numbers.
 SCALE = 256
 #: Inner products are exact in double precision up to here.
@@ -108,6 +111,20 @@ def leaves_in_ring(tree: list[Split], x: np.ndarray, inner: np.ndarray, outer: n
     return tuple(np.concatenate(part) for part in zip(*found, strict=True)) if found else (np.zeros(0, int),) * 2
 
 
+def pack_leaves(sizes: list[int], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first block of each leaf and over how many it is dealt, for blocks of about ``most`` vectors.
+
+    Small leaves share a block with the next ones; a leaf above ``most`` has blocks of its own.
+    """
+    first, parts, block, held = np.zeros(len(sizes), np.int64), np.ones(len(sizes), np.int64), 0, 0
+    for leaf, size in enumerate(sizes):
+        if held and held + size > most:
+            block, held = block + 1, 0
+        first[leaf], parts[leaf] = block, max(1, -(-size // most))
+        block, held = block + parts[leaf] - 1, held + size
+    return first, parts
+
+
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Usable vectors as whole numbers, with their squared length."""
     for batch in batches:
@@ -188,6 +205,11 @@ class Tree:
             split.high = -split.low
         for r in found.to_pylist():
             splits[r["place"]].low[r["i"], r["j"]], splits[r["place"]].high[r["i"], r["j"]] = r["low"], r["high"]
+        # One row per leaf, as many as the sample has vectors at most.
+        sizes = [0] * (1 - min(child for split in splits for child in split.children))
+        for r in self.rows.groupBy("leaf").count().toArrow().to_pylist():
+            sizes[r["leaf"]] = r["count"]
+        self.first, self.parts = pack_leaves(sizes, min(BLOCK, max(LEAST_BLOCK, n // 64)))
 
     def best(self, asked: DataFrame, windows: DataFrame, same_label: bool, k: int) -> DataFrame:
         """For each of ``windows(id, slot, least, most)`` the ``k`` rows with the highest scores in it.
@@ -205,51 +227,69 @@ class Tree:
         return _top(near.unionByName(far), k).checkpoint()
 
     def _visit(self, asked: DataFrame, windows: DataFrame, same_label: bool, k: int, at_home: bool) -> DataFrame:
-        listed = windows.groupBy("id").agg(F.collect_list(F.struct("slot", "least", "most")).alias("windows"))
-        form = f"id {self.kind}, label {self.label}, packed binary, windows array<struct<slot:{self.kind},least:long,most:long>>"
-        asked = asked.join(listed, "id")
-        if at_home:
-            visits = asked.select("leaf", "id", "label", "packed", "windows").checkpoint()
-        else:
-            visits = asked.mapInArrow(self._leaves(), f"leaf int, {form}").checkpoint()
-        # One row per leaf.
-        sizes = self.rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).join(
-            visits.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("sets")), "leaf")
-        sizes = F.broadcast(sizes)
+        visits = self.visits(asked, windows, at_home).checkpoint()
+        # One row per block.
+        sets = F.broadcast(visits.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("sets")))
+        places = zip(range(len(self.first)), self.first.tolist(), self.parts.tolist())
+        places = F.broadcast(self.spark.createDataFrame(list(places), "leaf int, first int, parts int"))
         draw = F.xxhash64("id")
-        items = self.rows.select("leaf", "id", "label", "packed").join(sizes, "leaf").withColumns(
-            {"block": F.pmod(draw, "blocks").cast("int"), "set": F.explode(F.sequence(F.lit(0), F.col("sets") - 1))})
-        visits = visits.join(sizes, "leaf").withColumns(
-            {"set": F.pmod(draw, "sets").cast("int"), "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
-        place = ["leaf", "block", "set"]
+        items = self.rows.join(places, "leaf").withColumn("block", (F.col("first") + F.pmod(draw, "parts")).cast("int"))
+        items = items.join(sets, "block").select(
+            "block", F.explode(F.sequence(F.lit(0), F.col("sets") - 1)).alias("set"), "leaf", "id", "label", "packed")
+        visits = visits.join(sets, "block").withColumn("set", F.pmod(draw, "sets").cast("int")).drop("sets")
         items = items.toDF(*items.columns)  # Both sides come from the same rows; new columns tell them apart.
-        found = items.groupBy(*place).cogroup(visits.groupBy(*place)).applyInArrow(
+        found = items.groupBy("block", "set").cogroup(visits.groupBy("block", "set")).applyInArrow(
             _compare(self.size, same_label, k), f"id {self.kind}, slot {self.kind}, item {self.kind}, score long")
         return _top(found, k).checkpoint()
 
-    def _leaves(self):
-        """Each question once per leaf, but for its own, in which the ring of its windows may hold vectors."""
-        size, longest, known = self.size, self.longest, self.spark.sparkContext.broadcast(self.splits)
-        slack = 1e-6 * np.sqrt(longest) + 1e-9
+    def visits(self, asked: DataFrame, windows: DataFrame, at_home: bool) -> DataFrame:
+        """Each question once per block that has leaves for it, with these ``leaves``.
+
+        They are its own leaf, or all others in which the ring of its windows may hold vectors.
+        """
+        listed = windows.groupBy("id").agg(F.collect_list(F.struct("slot", "least", "most")).alias("windows"))
+        form = f"id {self.kind}, label {self.label}, packed binary, windows array<struct<slot:{self.kind},least:long,most:long>>"
+        size, longest, known = self.size, self.longest, self.spark.sparkContext.broadcast((self.splits, self.first, self.parts))
+        slack, searched, most = 1e-6 * np.sqrt(longest) + 1e-9, SEARCHED, BLOCK
+
+        def in_ring(batch: pa.RecordBatch, splits: list[Split]) -> tuple[np.ndarray, np.ndarray]:
+            x = np.c_[_matrix(batch["packed"], size), np.zeros(batch.num_rows)]
+            reach = longest + np.square(x).sum(axis=1)
+            windows = batch["windows"].to_pylist()
+            lowest = np.array([min(w["least"] for w in each) for each in windows], float)
+            highest = np.array([max(w["most"] for w in each) for each in windows], float)
+            inner, outer = (np.sqrt(np.maximum(reach - 2 * s, 0)) for s in (highest, lowest))
+            row, leaf = leaves_in_ring(splits, x, inner - slack, outer + slack)
+            away = leaf != batch["leaf"].to_numpy()[row]
+            return row[away], leaf[away]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            splits, first, parts = known.value
             for whole in batches:
-                for first in range(0, whole.num_rows, BLOCK):
-                    batch = whole.slice(first, BLOCK)
-                    x = np.c_[_matrix(batch["packed"], size), np.zeros(batch.num_rows)]
-                    reach = longest + np.square(x).sum(axis=1)
-                    windows = batch["windows"].to_pylist()
-                    least = np.array([min(w["least"] for w in each) for each in windows], float)
-                    most = np.array([max(w["most"] for w in each) for each in windows], float)
-                    inner, outer = (np.sqrt(np.maximum(reach - 2 * s, 0)) for s in (most, least))
-                    row, leaf = leaves_in_ring(known.value, x, inner - slack, outer + slack)
-                    away = leaf != batch["leaf"].to_numpy()[row]
-                    part = batch.take(pa.array(row[away]))
-                    names = ["id", "label", "packed", "windows"]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(leaf[away], pa.int32()), *(part[name] for name in names)], names=["leaf", *names])
-
-        return run
+                for start in range(0, whole.num_rows, searched):
+                    batch = whole.slice(start, searched)
+                    row, leaf = (np.arange(batch.num_rows), batch["leaf"].to_numpy()) if at_home else in_ring(batch, splits)
+                    times = parts[leaf]
+                    part = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    row, leaf = np.repeat(row, times), np.repeat(leaf, times)
+                    block = first[leaf] + part
+                    order = np.lexsort((leaf, block, row))
+                    row, leaf, block = row[order], leaf[order], block[order]
+                    new = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (block[1:] != block[:-1])][: len(row)])
+                    ends = np.r_[new, len(row)]
+                    for at in range(0, len(new), most):
+                        here = new[at : at + most]
+                        bounds = ends[at : at + len(here) + 1]
+                        leaves = pa.ListArray.from_arrays(
+                            pa.array(bounds - bounds[0], pa.int32()), pa.array(leaf[bounds[0] : bounds[-1]], pa.int32()))
+                        asked = batch.take(pa.array(row[here]))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(block[here], pa.int32()), leaves, *(asked[c] for c in ("id", "label", "packed", "windows"))],
+                            names=["block", "leaves", "id", "label", "packed", "windows"])
+
+        tasks = -(-asked.count() // SEARCHED) or 1
+        return asked.join(listed, "id").select("leaf", "id", "label", "packed", "windows").repartition(tasks).mapInArrow(
+            run, f"block int, leaves array<int>, {form}")
 
 
 def _top(found: DataFrame, k: int) -> DataFrame:
@@ -261,22 +301,43 @@ def _compare(size: int, same_label: bool, k: int):
     """Score the questions of one block with its vectors; at most ``k`` rows per window leave it."""
 
     def run(items: pa.Table, asked: pa.Table) -> pa.Table:
-        items = items.take(pc.sort_indices(items["id"]))
-        ids, labels = (items[c].to_numpy() for c in ("id", "label"))
-        scores = _matrix(asked["packed"], size) @ _matrix(items["packed"], size).T if len(items) and len(asked) else []
+        kind = items["id"].type
         out = {"id": [], "slot": [], "item": [], "score": []}
-        for row, (own, label, windows) in zip(scores, zip(*(asked[c].to_pylist() for c in ("id", "label", "windows")), strict=True)):
-            allowed = ((labels == label) == same_label) & (ids != own)
+        if len(items) and len(asked):
+            items = items.take(pc.sort_indices(items["leaf"]))
+            ids, labels = (items[c].to_numpy() for c in ("id", "label"))
+            place = np.argsort(pc.sort_indices(items["id"]).to_numpy())
+            leaves, starts = np.unique(items["leaf"].to_numpy(), return_index=True)
+            x, ends = _matrix(items["packed"], size), np.r_[starts[1:], len(items)]
+            step = max(1, SCORES // len(items))
+            for first in range(0, len(asked), step):
+                _search(asked.slice(first, step), ids, place, labels, x, list(zip(leaves, starts, ends)), out)
+        return pa.table({name: pa.array(values, pa.int64() if name == "score" else kind) for name, values in out.items()})
+
+    def _search(asked: pa.Table, ids: np.ndarray, place: np.ndarray, labels: np.ndarray, x: np.ndarray, leaves: list[tuple],
+                out: dict) -> None:
+        questions, listed = _matrix(asked["packed"], size), asked["leaves"].combine_chunks()
+        asker = np.repeat(np.arange(len(asked)), pc.list_value_length(listed).to_numpy())
+        wanted = listed.flatten().to_numpy()
+        scores = np.full((len(asked), len(x)), -np.inf)
+        for leaf, start, end in leaves:
+            rows = asker[wanted == leaf]
+            scores[rows, start:end] = questions[rows] @ x[start:end].T
+        for row, own, label, windows in zip(scores, *(asked[c].to_pylist() for c in ("id", "label", "windows")), strict=True):
+            least, most = min(w["least"] for w in windows), max(w["most"] for w in windows)
+            near = np.flatnonzero((row >= least) & (row <= most) & ((labels == label) == same_label) & (ids != own))
+            found = row[near]
             for window in windows:
-                at = np.flatnonzero(allowed & (row >= window["least"]) & (row <= window["most"]))
+                inside = (found >= window["least"]) & (found <= window["most"])
+                at, score = near[inside], found[inside]
                 if len(at) > k:
-                    at = at[row[at] >= np.partition(row[at], -k)[-k]]
-                at = at[np.argsort(-row[at], kind="stable")[:k]]
-                out["id"] += [own] * len(at)
-                out["slot"] += [window["slot"]] * len(at)
-                out["item"] += ids[at].tolist()
-                out["score"] += row[at].astype(np.int64).tolist()
-        return pa.table({name: pa.array(values, pa.int64() if name == "score" else items["id"].type) for name, values in out.items()})
+                    best = score >= np.partition(score, -k)[-k]
+                    at, score = at[best], score[best]
+                order = np.lexsort((place[at], -score))[:k]
+                out["id"] += [own] * len(order)
+                out["slot"] += [window["slot"]] * len(order)
+                out["item"] += ids[at[order]].tolist()
+                out["score"] += score[order].astype(np.int64).tolist()
 
     return run
 

@@ -188,5 +188,26 @@ def test_siblings_outside_the_ring_are_left_out():
     assert len(row) < len(asked) * len(set(leaf)) / 2
 
 
+def test_questions_travel_once_per_block_of_leaves(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LEAST_BLOCK", 500)
+    x = np.random.default_rng(5).normal(size=(2_000, 8))
+    rows = spark.createDataFrame([(i, v.tolist(), i % 3) for i, v in enumerate(x)], "id long, vector array<double>, label int")
+    tree = hard_negatives.Tree(rows, "id", "vector", "label", leaf_rows=20)
+    asked = tree.rows.where("id % 100 = 0")
+    everything = asked.selectExpr("id", "id slot", f"{-hard_negatives.MOST} least", f"{hard_negatives.MOST} most")
+    visits = tree.visits(asked, everything, at_home=False).collect()
+    leaves = {r.leaf for r in tree.rows.select("leaf").distinct().collect()}
+    own = {r.id: r.leaf for r in asked.collect()}
+    assert len(visits) <= len(own) * 8 < len(own) * len(leaves) / 8
+    for i, leaf in own.items():
+        found = [other for v in visits if v.id == i for other in v.leaves]
+        assert len(found) == len(set(found)) and set(found) == leaves - {leaf}
+
+
+def test_large_leaves_are_dealt_over_blocks_of_their_own():
+    first, parts = hard_negatives.pack_leaves([3, 4, 2, 25, 1, 0, 9, 1], 10)
+    assert first.tolist() == [0, 0, 0, 1, 4, 4, 4, 5] and parts.tolist() == [1, 1, 1, 3, 1, 1, 1, 1]
+
+
 def test_hard_negatives_of_an_empty_table(vectors):
     assert hard_negatives.mine_hard_negatives(vectors.limit(0), F.lit(True)).count() == 0
