@@ -31,8 +31,8 @@ from docweave.session import ship_package
 # Upper bounds on what one scoring task holds in memory.
 ITEMS_PER_SHARD = 20_000
 QUERIES_PER_BLOCK = 4_096
-# At most this many doubles in one chunk of the score matrix (32 MiB).
-SCORE_CHUNK = 1 << 22
+# At most this many doubles in one chunk of the score matrix (8 MiB); ranking makes a few copies of it.
+SCORE_CHUNK = 1 << 20
 # Groups up to this number have their sizes broadcast, some 100 bytes each; beyond it the join shuffles.
 BROADCAST_GROUPS = 1_000_000
 
@@ -66,10 +66,14 @@ def usable_questions(questions: DataFrame) -> DataFrame:
 
 
 def unit_rows(vecs: Sequence) -> np.ndarray:
-    m = np.vstack([np.asarray(v, dtype=np.float64) for v in vecs])
-    n = np.linalg.norm(m, axis=1, keepdims=True)
-    n[n == 0] = 1.0
-    return m / n
+    """The vectors divided by their lengths, made in place, as a shard's matrix is large."""
+    m = np.vstack(list(vecs), dtype=np.float64)
+    for start in range(0, len(m), 1_024):
+        part = m[start : start + 1_024]
+        n = np.linalg.norm(part, axis=1, keepdims=True)
+        n[n == 0] = 1.0
+        part /= n
+    return m
 
 
 def _top_k_scores(items: pd.DataFrame, queries: pd.DataFrame, k: int, decimals: int | None = None) -> pd.DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -186,3 +188,12 @@ def test_graph_search_with_equal_vectors_and_few_items(spark):
         got = neighbours.search_graph(neighbours.build_graph(items, shard).checkpoint(), questions, 5).collect()
         assert len(got) == len({(r.question_id, r.search_id) for r in got}) == 2 * min(n, 5)
         assert n < 200 or {round(r.score, 6) for r in got if r.question_id == 1} == {1.0}
+
+
+def test_scaling_vectors_needs_little_more_than_the_result():
+    vectors = list(np.random.default_rng(1).normal(size=(5_000, 256)).astype(np.float32))
+    tracemalloc.start()
+    units = search.unit_rows(vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(np.linalg.norm(units, axis=1), 1) and peak < 1.5 * units.nbytes
