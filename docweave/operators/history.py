@@ -150,7 +150,7 @@ def context_as_asked(questions: DataFrame, assistants: DataFrame, changes: DataF
     found = blocked_top_k(
         embed_with(encoder, periods).select(F.col("search_id").alias("item_id"), "scope", vec("since", "until")),
         embed_with(encoder, scoped).select("query_id", "scope", vec("version")),
-        k, ["scope"], decimals=9, score=_valid_scores,
+        k, ["scope"], items_per_shard=20_000, queries_per_block=4_096, decimals=9, score=_valid_scores,
     )
     hits = (
         found.withColumnRenamed("item_id", "search_id").join(asked.select("query_id", "version"), "query_id").join(periods, "search_id")

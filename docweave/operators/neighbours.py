@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.operators.search import ITEMS_PER_SHARD, blocked_top_k, unit_rows
+from docweave.operators.search import blocked_top_k, unit_rows
 from docweave.session import ship_package
 
 #: Each item is joined to so many of its nearest ones, and to at most as many that are joined to it.
@@ -21,6 +21,8 @@ DEGREE = 16
 #: A walk keeps this many times the square root of the shard's size as its best items so far, and at least ``LEAST_KEPT``.
 KEPT, LEAST_KEPT = 1.5, 24
 ENTRIES = 16
+#: Items that one graph joins.
+ITEMS_PER_SHARD = 20_000
 #: Rows of a shard that are compared with all others at once.
 CHUNK = 1_024
 GRAPH = "shard int, place int, search_id string, vec array<float>, near array<int>"

@@ -6,7 +6,8 @@ one cogroup task that scores its questions against its items with NumPy and
 keeps only its top k per question.  No question-item pair is ever a row, no
 side is collected to the driver, and memory per task is bounded whatever the
 table sizes.  The final top k per question merges at most
-``shards x k`` candidates.
+``shards x k`` candidates.  Scores are computed in single precision first;
+what may be among the best is scored again in double precision.
 
 Spherical k-means divides item vectors into the cells of an inverted-file index.
 The approximate search has a module of its own, ``neighbours``.
@@ -29,15 +30,17 @@ from docweave.plans.joins import bounded_broadcast
 from docweave.session import ship_package
 
 # Upper bounds on what one scoring task holds in memory.
-ITEMS_PER_SHARD = 20_000
-QUERIES_PER_BLOCK = 4_096
-# At most this many doubles in one chunk of the score matrix (8 MiB); ranking makes a few copies of it.
-SCORE_CHUNK = 1 << 20
+ITEMS_PER_SHARD = 131_072
+QUERIES_PER_BLOCK = 32_768
+# A search without groups is dealt to at least so many shards and blocks, so that it keeps several cores busy.
+LEAST_SHARDS, LEAST_BLOCKS = 2, 8
+# At most this many scores in one chunk of the score matrix, for so many queries at once.
+SCORE_CHUNK, QUERIES_AT_ONCE = 1 << 20, 256
+# Cosines in single precision are less than half of this off.
+MARGIN = np.float32(5e-5)
 # Groups up to this number have their sizes broadcast, some 100 bytes each; beyond it the join shuffles.
 BROADCAST_GROUPS = 1_000_000
 
-CANDIDATE_SCHEMA = "query_id long, item_id string, score double"
-
 
 # ---------------------------------------------------------------------------
 # Inputs
@@ -76,34 +79,107 @@ def unit_rows(vecs: Sequence) -> np.ndarray:
     return m
 
 
+def single_units(vecs: np.ndarray) -> np.ndarray:
+    """The vectors divided by their lengths, in single precision."""
+    return np.concatenate([unit_rows(vecs[n : n + 1_024]).astype(np.float32) for n in range(0, len(vecs), 1_024)])
+
+
+def surplus_copies(x: np.ndarray, k: int) -> np.ndarray:
+    """Marks rows that equal at least ``k`` earlier ones, so that no list of the ``k`` best needs them."""
+    weights = np.random.default_rng(0).normal(size=x.shape[1])
+    keys = np.concatenate([(x[n : n + 1_024] * weights).sum(axis=1) for n in range(0, len(x), 1_024)])
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    late = np.flatnonzero(pd.Series(group).groupby(group).cumcount().to_numpy() >= k)
+    marked = np.zeros(len(x), bool)
+    for n in range(0, len(late), 1_024):
+        part = late[n : n + 1_024]
+        marked[part] = (x[part] == x[first[group[part]]]).all(axis=1)
+    return marked
+
+
+class BestItems:
+    """The ``k`` best items of each query, compared part by part.
+
+    ``x`` and ``q`` are unit vectors in single precision.  ``floor`` is a score that a query's
+    ``k`` best items reach for certain, so what lies below it is dropped at once.
+    """
+
+    def __init__(self, x: np.ndarray, q: np.ndarray, k: int):
+        self.x, self.q, self.k = x, q, k
+        self.floor = np.full(len(q), -2, np.float32)
+        self.found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
+        self.held, self.limit = 0, SCORE_CHUNK
+        # Used again for every chunk, since fresh memory costs as much time as the product.
+        self.scores, self.high = np.empty(SCORE_CHUNK, np.float32), np.empty(SCORE_CHUNK, bool)
+
+    def compare(self, rows: np.ndarray, places: np.ndarray) -> None:
+        """Score the queries ``rows`` against the items ``places``."""
+        width = SCORE_CHUNK // QUERIES_AT_ONCE
+        for n in range(0, len(places), width):
+            part = places[n : n + width]
+            x, step = self.x[part], SCORE_CHUNK // len(part)
+            for m in range(0, len(rows), step):
+                self._add(rows[m : m + step], part, x)
+
+    def _add(self, rows: np.ndarray, places: np.ndarray, x: np.ndarray) -> None:
+        scores, high = (held[: len(rows) * len(x)].reshape(len(rows), len(x)) for held in (self.scores, self.high))
+        np.matmul(self.q[rows], x.T, out=scores)
+        if len(places) >= self.k:
+            new = np.flatnonzero(self.floor[rows] == -2)
+            if len(new):
+                self.floor[rows[new]] = np.partition(scores[new], -self.k, axis=1)[:, -self.k] - MARGIN
+        np.greater_equal(scores, self.floor[rows][:, None], out=high)
+        row, column = np.divmod(np.flatnonzero(high), len(places))
+        self.found.append((rows[row], places[column], scores[row, column]))
+        self.held += len(row)
+        if self.held > self.limit:
+            self._cut()
+
+    def _cut(self) -> None:
+        """Raise the floors by what was found and drop what lies below them."""
+        rows, places, scores = (np.concatenate(part) for part in zip(*self.found))
+        order = np.lexsort((-scores, rows))
+        rows, places, scores = rows[order], places[order], scores[order]
+        last = np.flatnonzero(np.arange(len(rows)) - np.searchsorted(rows, rows) == self.k - 1)
+        self.floor[rows[last]] = np.maximum(self.floor[rows[last]], scores[last] - MARGIN)
+        kept = scores >= self.floor[rows]
+        self.found = [(rows[kept], places[kept], scores[kept])]
+        self.held = len(self.found[0][0])
+        self.limit = max(SCORE_CHUNK, 2 * self.held)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Queries and items among which the best are, by query."""
+        self._cut()
+        return self.found[0][:2]
+
+
+def exact_best(
+    rows: np.ndarray, places: np.ndarray, items: pd.DataFrame, queries: pd.DataFrame, k: int, decimals: int | None
+) -> pd.DataFrame:
+    """The ``k`` best of the given pairs per query by cosine in double precision, ties by the items' order."""
+    asked, vecs, scores = queries["vec"].to_numpy(), items["vec"].to_numpy(), np.empty(len(rows))
+    for n in range(0, len(rows), 4_096):
+        part = slice(n, n + 4_096)
+        near, back = np.unique(rows[part], return_inverse=True)
+        scores[part] = np.einsum("ij,ij->i", unit_rows(asked[near])[back], unit_rows(vecs[places[part]]))
+    scores = scores if decimals is None else scores.round(decimals)
+    order = np.lexsort((places, -scores, rows))
+    rows, places, scores = rows[order], places[order], scores[order]
+    best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+    return pd.DataFrame({"query_id": queries["query_id"].to_numpy()[rows[best]],
+                         "item_id": items["item_id"].to_numpy()[places[best]], "score": scores[best]})
+
+
 def _top_k_scores(items: pd.DataFrame, queries: pd.DataFrame, k: int, decimals: int | None = None) -> pd.DataFrame:
     """Top ``k`` items per query by cosine, ties by smaller item id."""
     if items.empty or queries.empty:
-        return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "item_id": [], "score": []})
-    x = unit_rows(items["vec"].to_numpy())
-    ids = items["item_id"].to_numpy()
-    q = unit_rows(queries["vec"].to_numpy())
-    qids = queries["query_id"].to_numpy()
-    kk = min(k, len(x))
-    chunk = max(1, SCORE_CHUNK // max(1, len(x)))
-    out_q, out_i, out_s = [], [], []
-    for start in range(0, len(q), chunk):
-        scores = q[start : start + chunk] @ x.T
-        if decimals is not None:
-            scores = scores.round(decimals)
-        if kk < scores.shape[1]:
-            part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-        else:
-            part = np.tile(np.arange(scores.shape[1]), (scores.shape[0], 1))
-        for r in range(scores.shape[0]):
-            row = scores[r]
-            threshold = row[part[r]].min()
-            cand = np.nonzero(row >= threshold)[0]
-            best = sorted(cand, key=lambda j: (-row[j], ids[j]))[:kk]
-            out_q.extend([qids[start + r]] * len(best))
-            out_i.extend(ids[best])
-            out_s.extend(row[best])
-    return pd.DataFrame({"query_id": np.asarray(out_q, dtype=np.int64), "item_id": out_i, "score": out_s})
+        return pd.DataFrame({"query_id": queries["query_id"][:0], "item_id": items["item_id"][:0], "score": 0.0})
+    items = items.sort_values("item_id")
+    x, q = single_units(items["vec"].to_numpy()), single_units(queries["vec"].to_numpy())
+    places, best = np.flatnonzero(~surplus_copies(x, k)), BestItems(x, q, k)
+    for n in range(0, len(q), QUERIES_AT_ONCE):
+        best.compare(np.arange(n, min(n + QUERIES_AT_ONCE, len(q))), places)
+    return exact_best(*best.pairs(), items, queries, k, decimals)
 
 
 def blocked_top_k(
@@ -119,7 +195,7 @@ def blocked_top_k(
 ) -> DataFrame:
     """Top ``k`` items per query by cosine similarity, within matching groups.
 
-    ``items`` has ``item_id`` (string) and ``vec``; ``queries`` has
+    ``items`` has ``item_id`` (a string or number) and ``vec``; ``queries`` has
     ``query_id`` (long) and ``vec``; both carry ``group_cols`` (a query is
     scored only against items of its own group values, and may appear in
     several groups).  Returns ``query_id, rank, item_id, score`` with ranks
@@ -135,7 +211,7 @@ def blocked_top_k(
     if not stored_items:
         items = items.checkpoint(eager=True)
     queries = queries.checkpoint(eager=True)
-    spark = items.sparkSession
+    spark, kind = items.sparkSession, items.schema["item_id"].dataType.simpleString()
     group_cols = list(group_cols)
     keyed = bool(group_cols)
     if not keyed:
@@ -157,8 +233,9 @@ def blocked_top_k(
     else:
         one = plan.first()
         if one is None:
-            return spark.createDataFrame([], "query_id long, rank int, item_id string, score double")
-        items, queries = (df.withColumns({c: F.lit(one[c]) for c in ("_p", "_b")}) for df in (items, queries))
+            return spark.createDataFrame([], f"query_id long, rank int, item_id {kind}, score double")
+        parts = {"_p": max(one["_p"], LEAST_SHARDS), "_b": max(one["_b"], LEAST_BLOCKS)}
+        items, queries = (df.withColumns({c: F.lit(n) for c, n in parts.items()}) for df in (items, queries))
     keys = group_cols + ["_shard", "_block"]
     sharded = (
         items.withColumn("_shard", F.pmod(F.xxhash64("item_id"), F.col("_p")).cast("int"))
@@ -174,7 +251,9 @@ def blocked_top_k(
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         return score(left, right, k, decimals)
 
-    candidates = sharded.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInPandas(compare, CANDIDATE_SCHEMA)
+    candidates = sharded.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInPandas(
+        compare, f"query_id long, item_id {kind}, score double"
+    )
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("item_id"))
     # One shuffle serves both the removal of repeats and the ranking.
     return (
@@ -185,6 +264,14 @@ def blocked_top_k(
     )
 
 
+def numbered(items: DataFrame) -> DataFrame:
+    """``items`` with ``place``, a short number that grows with the key ``search_id``.
+
+    Long lists of results take much less room under numbers than under keys.
+    """
+    return items.orderBy("search_id").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+
+
 # ---------------------------------------------------------------------------
 # Exact search
 # ---------------------------------------------------------------------------

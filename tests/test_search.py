@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from docweave.operators import changes, neighbours, search, vectors
@@ -197,3 +199,35 @@ def test_scaling_vectors_needs_little_more_than_the_result():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert np.allclose(np.linalg.norm(units, axis=1), 1) and peak < 1.5 * units.nbytes
+
+
+def test_questions_are_scored_together_not_one_by_one():
+    rng = np.random.default_rng(4)
+    items = pd.DataFrame({"item_id": [f"i{n:04d}" for n in range(2_000)], "vec": list(rng.normal(size=(2_000, 16)))})
+    calls = {}
+    for n in (200, 2_000):
+        asked = pd.DataFrame({"query_id": range(n), "vec": list(rng.normal(size=(n, 16)))})
+        calls[n] = 0
+
+        def count(frame, event, arg, n=n):
+            calls[n] += event == "call"
+
+        sys.setprofile(count)
+        try:
+            found = search._top_k_scores(items, asked, 10)
+        finally:
+            sys.setprofile(None)
+        exact = np.sort(search.unit_rows(asked["vec"]) @ search.unit_rows(items["vec"]).T, axis=1)[:, :-11:-1]
+        np.testing.assert_allclose(found["score"].to_numpy().reshape(n, 10), exact, atol=1e-12)
+    assert calls[2_000] < 4 * calls[200]
+
+
+def test_many_copies_of_an_item_leave_the_smallest_ids():
+    # Made-up vectors: most of them are one and the same.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3_000, 8))
+    x[200:] = x[0]
+    items = pd.DataFrame({"item_id": [f"i{n:04d}" for n in range(3_000)], "vec": list(x)})
+    found = search._top_k_scores(items.sample(frac=1, random_state=1), pd.DataFrame({"query_id": [1], "vec": [x[0]]}), 4, 9)
+    assert list(found["item_id"]) == ["i0000", "i0200", "i0201", "i0202"]
+    assert search.surplus_copies(x.astype(np.float32), 4).sum() == 2_797
