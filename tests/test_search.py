@@ -231,3 +231,26 @@ def test_many_copies_of_an_item_leave_the_smallest_ids():
     found = search._top_k_scores(items.sample(frac=1, random_state=1), pd.DataFrame({"query_id": [1], "vec": [x[0]]}), 4, 9)
     assert list(found["item_id"]) == ["i0000", "i0200", "i0201", "i0202"]
     assert search.surplus_copies(x.astype(np.float32), 4).sum() == 2_797
+
+
+def test_questions_visit_a_shrinking_share_of_the_cells(spark):
+    rng = np.random.default_rng(6)
+    asked = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(rng.normal(size=(100, 12)))], "question_id long, embedding array<double>")
+    scored = {}
+    for n in (1_000, 10_000):
+        x = rng.normal(size=(n, 12)).astype(np.float32)
+        items = spark.createDataFrame(pd.DataFrame({"search_id": [f"i{i:05d}" for i in range(n)], "embedding": x.tolist()}))
+        graph = neighbours.build_graph(items, 500).checkpoint()
+        found = neighbours.search_graph(graph, asked, 10)
+        assert search.recall_at_k(found, search.vector_search(asked, items)).first().recall >= 0.9
+        assert {r["count"] for r in found.groupBy("question_id").count().collect()} == {10}
+        heads = graph.where("search_id is null").orderBy("shard").toPandas()
+        sizes = graph.where("search_id is not null").groupBy("shard").count().toPandas().set_index("shard")["count"]
+        sizes = sizes.reindex(heads["shard"], fill_value=0).to_numpy()
+        centres = np.vstack(heads["vec"]).astype(np.float32)
+        q = search.single_units(np.array([r.embedding for r in asked.collect()]))
+        rows = graph.where("search_id is not null")
+        cells = neighbours.cells_needed(rows, asked.toDF("query_id", "vec"), centres, 10)
+        far = neighbours.reach(q, centres, sizes, cells, 10)
+        scored[n] = ((q @ centres.T >= far[:, None]) @ sizes).mean()
+    assert scored[10_000] < 5 * scored[1_000]
