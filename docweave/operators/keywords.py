@@ -4,18 +4,17 @@ Items are ranked by BM25.  As in vector search, items are dealt into shards and
 questions into blocks; a task builds the word lists of its shard, adds up the scores
 of one question after the other and keeps the best.  A word that most items and
 questions share therefore costs time in proportion, but never becomes rows.
+Words travel as 64-bit hashes and items under short numbers.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.operators.search import LATEST_QUESTIONS_SQL, blocked_top_k, latest_questions
+from docweave.operators.search import LATEST_QUESTIONS_SQL, blocked_top_k, latest_questions, numbered
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 #: How soon repeats of a word stop counting, and how much an item's length matters.
@@ -30,42 +29,64 @@ def words(text: str | Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def _hashed(text: str) -> Column:
+    return F.transform(words(text), lambda word: F.xxhash64(word))
+
+
 def _word_scores(mean_length: float):
-    """Scores of one block's questions, as maps of words to weights, for one shard's items, as lists of words."""
+    """Scores of one block's questions, as lists of words and weights, for one shard's items, as lists of words."""
 
     def run(items: pd.DataFrame, questions: pd.DataFrame, k: int, decimals: int | None) -> pd.DataFrame:
-        asked = [dict(weights) for weights in questions["vec"]]
-        wanted = set().union(*asked)
-        items = items.sort_values("item_id")
-        lengths = np.array([len(found) for found in items["vec"]], float)
-        damped = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length)
-        lists: dict[str, tuple[list[int], list[int]]] = {}
-        for at, found in enumerate(items["vec"]):
-            for word, times in Counter(w for w in found if w in wanted).items():
-                where, counts = lists.setdefault(word, ([], []))
-                where.append(at)
-                counts.append(times)
-        shares = {}
-        for word, (where, counts) in lists.items():
-            at, times = np.array(where), np.array(counts, float)
-            shares[word] = at, (SATURATION + 1) * times / (times + damped[at])
-        ids, out = items["item_id"].to_list(), []
-        for question, weights in zip(questions["query_id"], asked):
-            scores = np.zeros(len(items))
-            for word in sorted(weights.keys() & shares.keys()):
-                at, share = shares[word]
-                scores[at] += weights[word] * share
-            scores = scores if decimals is None else scores.round(decimals)
-            best = np.flatnonzero(scores > 0)
-            if len(best) > k:
-                best = best[scores[best] >= np.partition(scores[best], -k)[-k]]
-            best = best[np.argsort(-scores[best], kind="stable")[:k]]
-            out += [(question, ids[at], scores[at]) for at in best]
-        return pd.DataFrame(out, columns=["query_id", "item_id", "score"])
+        out = []
+        if len(items) and len(questions):
+            items = items.sort_values("item_id")
+            ids, lengths = items["item_id"].to_numpy(), items["vec"].map(len).to_numpy()
+            damped = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / mean_length)
+            asked = [np.array([(pair["word"], pair["weight"]) for pair in pairs], "i8,f8") for pairs in questions["vec"]]
+            wanted = np.unique(np.concatenate([pairs["f0"] for pairs in asked]))
+            # How often each wanted word is in each item, by word and then item.
+            found, holder = np.concatenate(items["vec"].to_list()), np.repeat(np.arange(len(items)), lengths)
+            word = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
+            hit = wanted[word] == found
+            pairs, times = np.unique(word[hit] * len(items) + holder[hit], return_counts=True)
+            word, at = np.divmod(pairs, len(items))
+            share = (SATURATION + 1) * times / (times + damped[at])
+            first = np.searchsorted(word, np.arange(len(wanted) + 1))
+            for question, weights in zip(questions["query_id"], asked):
+                lists = [(slice(first[w], first[w + 1]), weight) for w, weight in zip(np.searchsorted(wanted, weights["f0"]), weights["f1"])]
+                places = np.concatenate([at[part] for part, _ in lists])
+                parts = np.concatenate([share[part] * weight for part, weight in lists])
+                if len(places) * 8 < len(items):
+                    places, back = np.unique(places, return_inverse=True)
+                    scores = np.bincount(back, parts, len(places))
+                else:
+                    places, scores = np.arange(len(items)), np.bincount(places, parts, len(items))
+                scores = scores if decimals is None else scores.round(decimals)
+                best = np.flatnonzero(scores > 0)
+                if len(best) > k:
+                    best = best[scores[best] >= np.partition(scores[best], -k)[-k]]
+                best = best[np.argsort(-scores[best], kind="stable")[:k]]
+                out.append((np.full(len(best), question), ids[places[best]], scores[best]))
+        columns = [np.concatenate(part) for part in zip(*out)] or [[], [], []]
+        return pd.DataFrame(dict(zip(("query_id", "item_id", "score"), columns)))
 
     return run
 
 
+def rank_by_words(questions: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """``question_id, rank, place, score`` of the ``k`` items with ``place, text`` that match each question's words best."""
+    items = items.select(F.col("place").alias("item_id"), _hashed("text").alias("vec")).checkpoint()
+    n, mean = items.agg(F.count("*"), F.avg(F.size("vec"))).first()
+    asked = latest_questions(questions).select(F.col("question_id").alias("query_id"), F.explode(F.array_distinct(_hashed("text"))).alias("word"))
+    holding = items.select(F.explode(F.array_distinct("vec")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    weight = F.log(1 + (n - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    # A question's words are few, so its list is small.
+    weighed = asked.join(holding, "word").groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("word", weight.alias("weight")))).alias("vec"))
+    found = blocked_top_k(items, weighed, k, decimals=9, stored_items=True, score=_word_scores(mean or 1.0))
+    return found.withColumnsRenamed({"query_id": "question_id", "item_id": "place"})
+
+
 def keyword_search(questions: DataFrame, index: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` index items that match the words of each question best, by BM25.
 
@@ -74,18 +95,9 @@ def keyword_search(questions: DataFrame, index: DataFrame, k: int = 10) -> DataF
     items that hold them.  Scores are rounded to nine decimals and above 0; ties go to the
     smaller ``search_id``.  A question without words, or none that an item has, has no rows.
     """
-    items = index.select(F.col("search_id").alias("item_id"), words("text").alias("vec")).checkpoint()
-    n, mean = items.agg(F.count("*"), F.avg(F.size("vec"))).first()
-    asked = latest_questions(questions).select(F.col("question_id").alias("query_id"), F.explode(F.array_distinct(words("text"))).alias("word"))
-    holding = items.select(F.explode(F.array_distinct("vec")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    weight = F.log(1 + (n - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    # A question's words are few, so its map is small.
-    weighed = asked.join(holding, "word").groupBy("query_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("word", weight.alias("weight")))).alias("vec"))
-    found = blocked_top_k(items, weighed, k, decimals=9, stored_items=True, score=_word_scores(mean or 1.0))
+    items = numbered(index.select("search_id", "path", "text"))
     return (
-        found.withColumnsRenamed({"query_id": "question_id", "item_id": "search_id"})
-        .join(index.select("search_id", "path"), "search_id")
+        rank_by_words(questions, items, k).join(items.select("place", "search_id", "path"), "place")
         .select("question_id", F.col("rank").cast("int").alias("rank"), "search_id", "path", "score")
     )
 
@@ -93,10 +105,10 @@ def keyword_search(questions: DataFrame, index: DataFrame, k: int = 10) -> DataF
 def merge_rankings(by_words: DataFrame, by_vectors: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` items per question that rank highest in two lists together.
 
-    Both have ``question_id, rank, search_id, path``.  An item scores ``1 / (60 + rank)`` in
-    each list that holds it, so a question with one empty list is answered from the other.
+    Both have ``question_id, rank, search_id`` and, if wanted, ``path``.  An item scores ``1 / (60 + rank)``
+    in each list that holds it, so a question with one empty list is answered from the other.
     """
-    key = ["question_id", "search_id", "path"]
+    key = [c for c in ("question_id", "search_id", "path") if c in by_words.columns]
     both = by_words.select(*key, F.col("rank").alias("keyword_rank")).join(
         by_vectors.select(*key, F.col("rank").alias("vector_rank")), key, "full_outer")
     parts = [F.coalesce(1 / (RANK_OFFSET + F.col(c)), F.lit(0.0)) for c in ("keyword_rank", "vector_rank")]
@@ -104,7 +116,7 @@ def merge_rankings(by_words: DataFrame, by_vectors: DataFrame, k: int = 10) -> D
     return (
         both.withColumn("score", F.round(parts[0] + parts[1], 12))
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        .select("question_id", "rank", "search_id", "path", "score", "keyword_rank", "vector_rank")
+        .select("question_id", "rank", *key[1:], "score", "keyword_rank", "vector_rank")
     )
 
 

@@ -17,7 +17,7 @@ from docweave.operators import (
     changes, content, diversity, folder, freshness, history, items, keywords, neighbours, passages, retrieval, search, vectors,
 )
 from docweave.plans import layers
-from docweave.plans.index import build_index, prune_index, read_snapshot, search_index, sync_index, sync_new_files
+from docweave.plans.index import build_index, prune_index, read_snapshot, search_both_ways, search_index, sync_index, sync_new_files
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
@@ -248,10 +248,7 @@ def hybrid_search(spark, root):
     """Sync an index, search it by words and by its stored vectors, and merge both rankings."""
     index_dir, questions = new_run_dir(spark, "index"), _t(spark, root, "questions")
     sync_index(_t(spark, root, "gold_changes"), index_dir, encoder=retrieval.TRIGRAMS)
-    return keywords.merge_rankings(
-        keywords.keyword_search(questions, read_snapshot(spark, index_dir), keywords.MERGED_DEPTH),
-        search_index(questions, index_dir, retrieval.TRIGRAMS, keywords.MERGED_DEPTH),
-    )
+    return search_both_ways(questions, index_dir, retrieval.TRIGRAMS)
 
 
 def net_changes(spark, root):

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from docweave.operators import changes, freshness, items, search
+from docweave.operators import changes, freshness, items, keywords, search
 from docweave.plans import index, jobs
 from docweave.plans.index import read_snapshot
 from docweave.operators.retrieval import TRIGRAMS
@@ -48,6 +48,21 @@ def test_search_uses_the_stored_vectors(spark, tmp_path):
         index.search_index(questions, folder)
 
 
+def test_both_searches_merge_under_short_numbers(spark, tmp_path):
+    gold = spark.createDataFrame([(k, f"p/{k}", t, 1, "h") for k, t in TEXTS.items()],
+                                 "search_id string, path string, text string, id long, content_hash string")
+    questions = spark.createDataFrame(ASKED, "question_id long, collection_id long, asked_at timestamp, text string")
+    folder = str(tmp_path / "index")
+    index.build_index(gold, folder, encoder=TRIGRAMS)
+    by_words = keywords.keyword_search(questions, read_snapshot(spark, folder), 3)
+    want = keywords.merge_rankings(by_words, index.search_index(questions, folder, TRIGRAMS, 3), 2)
+    got = index.search_both_ways(questions, folder, TRIGRAMS, 2, 3)
+    assert got.columns == want.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+    # The long lists that are merged hold no keys or paths.
+    ranked = keywords.rank_by_words(questions, search.numbered(read_snapshot(spark, folder)), 3)
+    assert dict(ranked.dtypes) == {"question_id": "bigint", "rank": "int", "place": "bigint", "score": "double"}
+
+
 def test_pruned_index_equals_one_built_from_current_files(spark, tmp_path):
     # Made-up items: k1 overwritten, k2 with a surviving copy, k3 untouched, k4 deleted.
     rows = [("k1", "p1", "one", 1, "old"), ("k2", "p1", "two", 1, "old"), ("k2", "p2", "two", 1, "h2"),
